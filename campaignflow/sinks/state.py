@@ -58,9 +58,12 @@ class PublishedState:
         latest = self._latest(state_key)
         return None if latest is None else latest["run_date"]
 
-    def stage(self, parts: dict[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
-        """Write each table to a fresh run folder (not yet visible) and return them read back."""
-        run_id = uuid.uuid4().hex
+    def stage(self, parts: dict[str, DataFrame], run_id: str | None = None) -> tuple[str, dict[str, DataFrame]]:
+        """Write each table to a run folder (not yet visible) and return them read back.
+
+        Without ``run_id`` a fresh folder is used; passing an earlier ``run_id`` adds tables to it.
+        """
+        run_id = run_id or uuid.uuid4().hex
         written = {}
         for name, df in parts.items():
             path = os.path.join(self.root, run_id, name)
