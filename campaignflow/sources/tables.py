@@ -67,6 +67,24 @@ TABLE_SCHEMAS = {
 WAREHOUSE_TABLES = list(TABLE_SCHEMAS)
 
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a ``name type, ...`` schema text, in order (no Spark session needed)."""
+    names = []
+    depth = 0
+    token = ""
+    for ch in ddl + ",":
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(token.strip().split()[0].strip("`"))
+            token = ""
+        else:
+            token += ch
+    return names
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a required column or stores it with another type."""
 
