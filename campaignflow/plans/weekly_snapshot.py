@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import within_days
@@ -121,6 +121,23 @@ def merge_bb_group(responses: DataFrame, snapshot: DataFrame, products: Sequence
     )
 
 
+def count_changed(responses: DataFrame, snapshot: DataFrame, products: Sequence[str]) -> int:
+    """Response rows whose broadband group the merge changes (NULL and a value count as different).
+
+    Only rows that can match (listed product, all keys present) are joined, and only the key
+    and group columns are read.
+    """
+    src = bb_group_source(snapshot).dropDuplicates()
+    keys_present = F.lit(True)
+    for k in MERGE_KEYS:
+        keys_present = keys_present & F.col(k).isNotNull()
+    part = responses.filter(keys_present & F.col("product_name").isin(list(products))).select(
+        *MERGE_KEYS, F.col("x_attr_5").alias("__old")
+    )
+    joined = part.join(src, MERGE_KEYS, "inner")
+    return joined.filter(~F.col("x_attr_5").eqNullSafe(F.col("__old"))).count()
+
+
 def _check_products(products: Sequence[str]) -> None:
     unlisted = [p for p in products if p not in LISTED_PRODUCTS]
     if unlisted:
@@ -174,12 +191,10 @@ def run_weekly_snapshot(
     if after_step:
         after_step("snapshot")
     with audit.step("merge", "campaign_response") as step:
-        merged = merge_bb_group(current, written, products, changed_col="__changed")
-        observed = Observation("merge")
-        merged = merged.observe(observed, F.count_if("__changed").alias("changed")).drop("__changed")
+        merged = merge_bb_group(current, written, products)
         run_id, staged = responses.state.stage({VersionedTable.PART: merged})
         table = staged[VersionedTable.PART]
-        changed = observed.get["changed"]
+        changed = count_changed(current, written, products)
         if after_step:
             after_step("merge")
         responses.state.publish(responses.key, run_id, [VersionedTable.PART], run_date)

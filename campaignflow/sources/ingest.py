@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import archive_date_from_name
@@ -27,14 +27,12 @@ def collapse_repeats(responses: DataFrame, key: str = "response_id") -> DataFram
 def ingest_responses(spark: SparkSession, warehouse: str, out_root: str) -> tuple[DataFrame, int]:
     """Load the response table with its schema checked, collapse repeats and write it cleaned.
 
-    Returns the cleaned table as written and the number of repeated copies removed; the count
-    is observed while the table is written, without a second pass over the input.
+    Returns the cleaned table as written and the number of repeated copies removed. Both row
+    counts come from Parquet footers, so they cost no pass over the rows.
     """
     raw = read_table(spark, warehouse, "campaign_response")
-    seen = Observation("ingest_input")
-    counted = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    cleaned = replace_table(collapse_repeats(counted), os.path.join(out_root, "campaign_response"))
-    input_rows = seen.get["rows"]
+    input_rows = raw.count()
+    cleaned = replace_table(collapse_repeats(raw), os.path.join(out_root, "campaign_response"))
     output_rows = cleaned.count()
     removed = input_rows - output_rows
     spark.createDataFrame(
