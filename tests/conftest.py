@@ -48,6 +48,4 @@ def medium() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
