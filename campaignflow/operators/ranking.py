@@ -35,17 +35,22 @@ def bottom_k_per_group(
     order: Sequence[Column | str],
     position: str | None = None,
     hist: DataFrame | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Each group's first ``k`` rows by ``order`` (``limits`` holds the group columns and ``k``).
 
     ``bucket`` must never decrease along ``order`` within a group. With ``position`` set, kept
-    rows are numbered 1..k in order. Groups missing from ``limits`` keep nothing.
+    rows are numbered 1..k in order. Groups missing from ``limits`` keep nothing. Set
+    ``few_groups`` when ``limits`` is bounded by a small fixed table (such as the sampling
+    rules): the per-group tables are then broadcast instead of shuffled.
     """
     g = list(group)
     hist = hist if hist is not None else bucket_histogram(df, g, bucket)
     # Derived per-group tables are left to adaptive execution, which broadcasts them once their
     # measured size is known to be small.
     lim = limits.select(*g, F.col("k").cast("long").alias("__k"))
+    if few_groups:
+        lim = F.broadcast(lim)
     running = Window.partitionBy(*g).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
     buckets = (
         hist.join(lim, g)
@@ -54,6 +59,8 @@ def bottom_k_per_group(
     )
     # Per group: the last bucket needed; every bucket up to it is kept.
     edge = buckets.groupBy(*g).agg(F.max(bucket).alias("__edge"))
+    if few_groups:
+        edge = F.broadcast(edge)
     pre = df.join(edge, g).filter(F.col(bucket) <= F.col("__edge"))
     offsets = buckets.select(*g, bucket, "__before", "__n", "__k")
     kept = pre.join(offsets, g + [bucket])

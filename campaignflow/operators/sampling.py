@@ -65,7 +65,7 @@ def quota_plan(counts: DataFrame, rules: DataFrame) -> DataFrame:
     ``ceil(rate * quota of key - 1)``, 0 when that rule has no candidates or the rate is NULL.
     Each rule uses its own rate, and gaps in the keys are allowed.
     """
-    base = counts.join(rules.select("rule_key", "rate"), "rule_key", "left")
+    base = counts.join(checked_broadcast(rules.select("rule_key", "rate")), "rule_key", "left")
     odd = base.filter(F.col("rule_key") % 2 == 1).withColumn("quota", percent_quota("candidates", "rate"))
     with_prev = lookup_previous_key(
         odd.select("rule_key", "quota").unionByName(
@@ -121,6 +121,18 @@ def sample_plan(
     return plan, eligible, hist
 
 
+def draw_sample(eligible: DataFrame, hist: DataFrame, plan: DataFrame, id_col: str = "response_id") -> DataFrame:
+    """The ``sampled`` first eligible rows of each stratum in hash order (plan from :func:`sample_plan`).
+
+    The plan has one row per sampling rule, so its per-stratum tables are broadcast.
+    """
+    limits = plan.select("rule_key", F.col("sampled").alias("k"))
+    picked = bottom_k_per_group(
+        eligible, ["rule_key"], limits, "__b", [F.col("__h"), F.col(id_col)], hist=hist, few_groups=True
+    )
+    return picked.drop("__h", "__b")
+
+
 def stratified_sample(
     tagged: DataFrame, rules: DataFrame, excluded: DataFrame, seed: int, id_col: str = "response_id", key: str = "account_key"
 ):
@@ -130,9 +142,7 @@ def stratified_sample(
     eligible. Returns ``(sample, plan)``; the sample keeps the tagged rows' columns.
     """
     plan, eligible, hist = sample_plan(tagged, rules, excluded, seed, id_col, key)
-    limits = plan.select("rule_key", F.col("sampled").alias("k"))
-    picked = bottom_k_per_group(eligible, ["rule_key"], limits, "__b", [F.col("__h"), F.col(id_col)], hist=hist)
-    return picked.drop("__h", "__b"), plan
+    return draw_sample(eligible, hist, plan, id_col), plan
 
 
 def draw_positions(spark: SparkSession, plan_rows: list, seed: int) -> DataFrame:
@@ -158,7 +168,9 @@ def draw_positions(spark: SparkSession, plan_rows: list, seed: int) -> DataFrame
     limits = spark.createDataFrame(
         [(r, min(q, n)) for r, n, q in plan_rows], "rule_key bigint, k bigint"
     )
-    picked = bottom_k_per_group(hashed, ["rule_key"], limits, "__b", [F.col("__h"), F.col("position")], position="slot")
+    picked = bottom_k_per_group(
+        hashed, ["rule_key"], limits, "__b", [F.col("__h"), F.col("position")], position="slot", few_groups=True
+    )
     return picked.select("rule_key", F.col("slot").cast("long"), "position")
 
 
@@ -175,6 +187,7 @@ __all__ = [
     "quota_plan",
     "roll_exclusions",
     "sample_plan",
+    "draw_sample",
     "stratified_sample",
     "with_sample_hash",
 ]

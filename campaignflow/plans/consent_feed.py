@@ -28,7 +28,7 @@ from campaignflow.operators.columns import conform_layout
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AUDIT_COLUMNS, AuditLog
 from campaignflow.sinks.feed import export_feed, feed_name, read_feed
-from campaignflow.sinks.tables import append_history, create_history_table, expire_history, replace_table
+from campaignflow.sinks.tables import append_history, create_history_table, expire_history_counted, replace_table
 from campaignflow.sources.tables import read_table
 
 PROCEDURE = "consent_feed"
@@ -123,7 +123,8 @@ class ConsentFeed:
             with audit.step("history", self.history_table) as s:
                 enter("history")
                 append_history(extract, self.history_table, HISTORY_PARTITION, load_date)
-                s.row_count = self.history().filter(F.col(HISTORY_PARTITION) == F.lit(load_date)).count()
+                # The partition now holds exactly the extract's rows; its count comes from footers.
+                s.row_count = extract.count()
                 s.message = f"load date {load_date}"
         if "export" in steps:
             path = os.path.join(self.feed_dir, feed_name(FEED_PREFIX, run_ts))
@@ -137,9 +138,8 @@ class ConsentFeed:
         if "retention" in steps:
             with audit.step("retention", self.history_table) as s:
                 enter("retention")
-                before = self.history().count()
-                dropped = expire_history(self.spark, self.history_table, HISTORY_PARTITION)
-                s.row_count = before - self.history().count() if dropped else 0
+                dropped, removed = expire_history_counted(self.spark, self.history_table, HISTORY_PARTITION)
+                s.row_count = removed
                 s.message = f"dropped load date {dropped}" if dropped else "nothing dropped"
             out["dropped"] = dropped
         return out

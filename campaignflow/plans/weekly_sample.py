@@ -31,8 +31,9 @@ from campaignflow.operators.sampling import (
     assign_strata,
     draw_positions,
     quota_plan,
+    draw_sample,
     roll_exclusions,
-    stratified_sample,
+    sample_plan,
 )
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
@@ -164,9 +165,12 @@ def run_weekly_sample(
         keyed = tagged.withColumn(
             EXCLUSION_KEY, F.when(F.col("account_key").isNotNull(), F.struct("product_name", "account_key"))
         )
-        sample, plan = stratified_sample(keyed, product_rules, excluded, seed, key=EXCLUSION_KEY)
-        sample = sample.drop(EXCLUSION_KEY)
-        run_id, written = state.stage({"sample": sample_layout(sample, run_ts), "plan": plan})
+        plan, eligible, hist = sample_plan(keyed, product_rules, excluded, seed, key=EXCLUSION_KEY)
+        # The plan (one row per rule) is written first and read back, so the draw reuses it.
+        run_id, written = state.stage({"plan": plan})
+        sample = draw_sample(eligible, hist, written["plan"]).drop(EXCLUSION_KEY)
+        _, more = state.stage({"sample": sample_layout(sample, run_ts)}, run_id)
+        written.update(more)
         rows = written["sample"]
         later = {_part(p): roll_exclusions(rows.filter(F.col("product_name") == p)) for p in products}
         later["cursor"] = advance_cursor(state.cursor(state_key))
@@ -287,7 +291,7 @@ def trim_to_quota(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     plan = quota_plan(counts, rules)
     limits = plan.select("rule_key", F.least("quota", "candidates").alias("k"))
     bucketed = numeric_bucket(tagged, ["rule_key"], "response_id", "__b")
-    kept = bottom_k_per_group(bucketed, ["rule_key"], limits, "__b", ["response_id"], position="position")
+    kept = bottom_k_per_group(bucketed, ["rule_key"], limits, "__b", ["response_id"], position="position", few_groups=True)
     return kept.select("rule_key", F.col("position").cast("long"), "response_id", "account_key")
 
 

@@ -28,13 +28,19 @@ class PublishedState:
         self.root = root
         self.initial = dict(initial or {})
         self.manifest = os.path.join(root, "_published")
+        self._seen: dict[str, object] = {}
 
     def _latest(self, state_key: str):
-        if not path_exists(self.spark, self.manifest):
-            return None
-        m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-        rows = m.filter(F.col("state_key") == state_key).orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The newest manifest row of ``state_key``; remembered until this object publishes."""
+        if state_key in self._seen:
+            return self._seen[state_key]
+        latest = None
+        if path_exists(self.spark, self.manifest):
+            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
+            rows = m.filter(F.col("state_key") == state_key).orderBy(F.col("seq").desc()).limit(1).collect()
+            latest = rows[0] if rows else None
+        self._seen[state_key] = latest
+        return latest
 
     def next_seq(self, state_key: str) -> int:
         latest = self._latest(state_key)
@@ -76,6 +82,7 @@ class PublishedState:
         seq = self.next_seq(state_key)
         row = (state_key, seq, run_id, run_date, dt.datetime.now(), ",".join(parts))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        self._seen.pop(state_key, None)
         return seq
 
 

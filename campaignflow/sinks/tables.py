@@ -120,3 +120,19 @@ def expire_history(
     victim = values[drop_position - 1]
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{victim}')")
     return victim
+
+
+def expire_history_counted(
+    spark: SparkSession, table: str, partition: str = "load_date", max_partitions: int = 3, drop_position: int = 2
+) -> tuple[str | None, int]:
+    """:func:`expire_history`, also returning the number of rows the dropped partition held.
+
+    The rows are counted from the one partition (pruned scan) just before it is dropped.
+    """
+    values = list_partitions(spark, table, partition)
+    if len(values) <= max_partitions:
+        return None, 0
+    victim = values[drop_position - 1]
+    removed = spark.table(table).filter(F.col(partition) == F.lit(victim).cast("date")).count()
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{victim}')")
+    return victim, removed
