@@ -130,16 +130,32 @@ def flag_keys(
 def tag_snapshot(facts: DataFrame, catalog: DataFrame, snapshot_date: dt.date, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Pair every fact with each catalog row whose trimmed name has the date at characters 23-28.
 
-    No matching catalog row gives no rows; two matching rows double them. Written as an equi-join
-    of the wanted suffix against the catalog's suffix, with the (fixed, small) catalog broadcast.
+    No matching catalog row gives no rows; two matching rows double them. The matching catalog
+    rows are read first (the catalog is a fixed-size table, checked against ``max_rows``), and
+    each becomes a pair of literal columns on the facts -- a union of projections, no join.
     """
     suffix = suffix_of(snapshot_date)
-    cat = catalog.select(
-        "table_name", "created_date", F.substring(F.trim(F.col("table_name")), 23, 6).alias("__suffix")
-    ).filter(F.col("__suffix") == F.lit(suffix))
-    cat = checked_broadcast(cat, max_rows)
-    tagged = facts.withColumn("__want", F.lit(suffix))
-    return tagged.join(cat, tagged["__want"] == cat["__suffix"], "inner").drop("__want", "__suffix")
+    cat = catalog.select("table_name", "created_date").filter(
+        F.substring(F.trim(F.col("table_name")), 23, 6) == F.lit(suffix)
+    )
+    if not fits_broadcast(cat, max_rows):
+        raise ValueError(f"more than {max_rows} catalog rows carry {suffix}")
+    name_type = dict(catalog.dtypes)["table_name"]
+    date_type = dict(catalog.dtypes)["created_date"]
+    tagged = None
+    for row in cat.collect():
+        one = facts.withColumns(
+            {
+                "table_name": F.lit(row["table_name"]).cast(name_type),
+                "created_date": F.lit(row["created_date"]).cast(date_type),
+            }
+        )
+        tagged = one if tagged is None else tagged.unionByName(one)
+    if tagged is None:
+        tagged = facts.withColumns(
+            {"table_name": F.lit(None).cast(name_type), "created_date": F.lit(None).cast(date_type)}
+        ).limit(0)
+    return tagged
 
 
 def lookup_previous_key(df: DataFrame, key: str, value: str, out: str, default=0) -> DataFrame:
