@@ -37,3 +37,11 @@ def remove_all(text: Column, *tokens: str) -> Column:
 def null_if_empty(text: Column) -> Column:
     """Empty text as NULL."""
     return F.nullif(text, F.lit(""))
+
+
+def backfill_when(value: Column, fallback: Column, condition: Column) -> Column:
+    """``fallback`` where ``value`` is NULL and ``condition`` holds; otherwise ``value`` unchanged.
+
+    Only NULL counts as missing here: a placeholder such as ``NONE`` is kept.
+    """
+    return F.when(value.isNull() & condition, fallback).otherwise(value)

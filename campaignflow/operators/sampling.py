@@ -174,6 +174,49 @@ def draw_positions(spark: SparkSession, plan_rows: list, seed: int) -> DataFrame
     return picked.select("rule_key", F.col("slot").cast("long"), "position")
 
 
+# Strata with fewer candidates than this take every pool position up to their size.
+SMALL_STRATUM = 700
+
+
+def pick_by_position(
+    numbered: DataFrame, pool: DataFrame, plan_rows: list, threshold: int = SMALL_STRATUM
+) -> DataFrame:
+    """Replay a stored position pool onto numbered stratum rows.
+
+    ``numbered`` holds ``rule_key`` and ``position`` (1-based within the stratum); ``pool`` holds
+    distinct ``position`` values with their draw order ``slot``; ``plan_rows`` is one
+    (rule_key, candidates, quota, size_rank) per rule -- a list bounded by the rule table.
+    Strata under ``threshold`` candidates take the pool positions up to their size, trimmed to
+    the quota in slot order. Larger strata take, in size-rank order, consecutive slices of the
+    pool: slots after the running total of the earlier large strata's quotas. Slices never
+    overlap. Both cases are equi-joins on (rule, position).
+    """
+    small = [(r, q) for r, n, q, _ in plan_rows if n < threshold]
+    large = sorted([(rank, r, q) for r, n, q, rank in plan_rows if n >= threshold])
+    spark = numbered.sparkSession
+    picks = []
+    if small:
+        limits = F.broadcast(spark.createDataFrame(small, "rule_key bigint, k bigint"))
+        hits = numbered.join(limits, "rule_key").join(pool, "position")
+        ranked = hits.withColumn("__n", F.row_number().over(Window.partitionBy("rule_key").orderBy("slot")))
+        picks.append(ranked.filter(F.col("__n") <= F.col("k")).drop("__n", "k"))
+    if large:
+        owner = F.lit(None).cast("long")
+        offset = 0
+        for _, rule_key, quota in large:
+            cond = (F.col("slot") > offset) & (F.col("slot") <= offset + quota)
+            owner = F.when(cond, F.lit(rule_key)).otherwise(owner)
+            offset += quota
+        owned = pool.withColumn("rule_key", owner).filter(F.col("rule_key").isNotNull())
+        picks.append(numbered.join(owned, ["rule_key", "position"]))
+    if not picks:
+        return numbered.join(pool, "position").limit(0)
+    out = picks[0]
+    for p in picks[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def roll_exclusions(sample: DataFrame, key: str = "account_key") -> DataFrame:
     """The next exclusion list: the distinct non-NULL accounts just sampled (one run's memory)."""
     return sample.select(key).filter(F.col(key).isNotNull()).distinct()
@@ -184,6 +227,7 @@ __all__ = [
     "bucket_histogram",
     "draw_positions",
     "percent_quota",
+    "pick_by_position",
     "quota_plan",
     "roll_exclusions",
     "sample_plan",

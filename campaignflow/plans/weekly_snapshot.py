@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import within_days
+from campaignflow.functions.text import backfill_when
 from campaignflow.operators.changes import merge_update
 from campaignflow.operators.columns import select_by_pattern
 from campaignflow.operators.joins import enrich_left, suffix_of, tag_snapshot, week_window
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
 from campaignflow.sinks.state import VersionedTable
-from campaignflow.sinks.tables import replace_table
+from campaignflow.sinks.tables import replace_table, write_list_partitioned
 from campaignflow.sources.tables import RESPONSE_SCHEMA, read_table, table_path
 
 # Products the snapshot table is split over, exactly as the responses store them.
@@ -103,9 +104,7 @@ def bb_group_source(snapshot: DataFrame) -> DataFrame:
     The group is taken from the account's current group when the response has none and the
     account's broadband service is live (``L``); a ``NONE`` value is not treated as missing.
     """
-    value = F.when(F.col("x_attr_5").isNull() & (F.col("bb_status") == "L"), F.col("bb_group_curr")).otherwise(
-        F.col("x_attr_5")
-    )
+    value = backfill_when(F.col("x_attr_5"), F.col("bb_group_curr"), F.col("bb_status") == "L")
     return snapshot.select(*MERGE_KEYS, value.alias("x_attr_5"))
 
 
@@ -178,7 +177,8 @@ def run_weekly_snapshot(
         )
         if not snapshot.limit(1).collect():
             raise EmptyWeek(f"no responses for {list(products)} launched {first} to {last} (archive {suffix_of(last)})")
-        written = replace_table(snapshot, snapshot_path, ["product_name"])
+        # Staged rows carry only listed products (checked above), so the value check is not repeated.
+        written = write_list_partitioned(snapshot, snapshot_path, "product_name", LISTED_PRODUCTS, check=False)
         counts = written.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("ext_account_key").isNull()).alias("no_account"),

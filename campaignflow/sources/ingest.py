@@ -65,6 +65,23 @@ def ingest_snapshots(spark: SparkSession, warehouse: str, out_root: str) -> tupl
     return written, quarantine
 
 
+def scan_snapshot_family(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Weekly archives stored as one table per week, read as one table.
+
+    ``paths`` maps each archive name (ending in its date as ``ddMMyy``) to its location; each
+    table gets its name as ``snapshot_name``, and tables missing a column get NULLs for it.
+    """
+    frames = [
+        spark.read.parquet(path).withColumn("snapshot_name", F.lit(name)) for name, path in sorted(paths.items())
+    ]
+    if not frames:
+        raise ValueError("no archive tables given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.withColumn("snapshot_date", archive_date_from_name(F.col("snapshot_name")))
+
+
 def snapshot_family_ingest_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """All archive rows with their archive date."""
     return ingest_snapshots(spark, warehouse, new_run_dir(spark, "snapshot_ingest"))[0]

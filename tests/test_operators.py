@@ -246,3 +246,30 @@ def test_retention_drops_one_partition_per_run(spark, loads, left):
     assert values[0] == str(days[0])
     assert dropped == (str(days[1]) if loads > 3 else None)
     assert spark.table(name).count() == left
+
+
+def test_position_replay_matches_its_definition(spark):
+    from campaignflow.operators.sampling import pick_by_position
+
+    sizes = {1: 699, 2: 700, 3: 900, 4: 1200}
+    quotas = {1: 50, 2: 30, 3: 20, 4: 40}
+    ranks = {1: 1, 2: 2, 3: 3, 4: 4}
+    numbered = spark.createDataFrame(
+        [(r, p, r * 100000 + p) for r, n in sizes.items() for p in range(1, n + 1)], "rule_key long, position long, rid long"
+    )
+    drawn = [((i * 7919) % 1300) + 1 for i in range(1, 400)]
+    positions = list(dict.fromkeys(drawn))
+    pool = spark.createDataFrame([(s + 1, p) for s, p in enumerate(positions)], "slot long, position long")
+    plan = [(r, sizes[r], quotas[r], ranks[r]) for r in sizes]
+    got = sorted((r.rule_key, r.position) for r in pick_by_position(numbered, pool, plan).collect())
+    want = [(1, p) for p in [p for p in positions if p <= 699][:50]]
+    offset = 0
+    for r in (2, 3, 4):
+        for slot in range(offset + 1, offset + quotas[r] + 1):
+            p = positions[slot - 1]
+            if p <= sizes[r]:
+                want.append((r, p))
+        offset += quotas[r]
+    assert got == sorted(want)
+    large = [p for r, p in got if r != 1]
+    assert len(large) == len(set(zip([r for r, _ in got if r != 1], large)))

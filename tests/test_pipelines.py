@@ -178,3 +178,18 @@ def test_propensity_scores_rank_conversions(spark, medium):
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
     assert auc >= 0.62
+
+
+def test_snapshot_family_from_weekly_tables(spark, small):
+    from campaignflow.sources.ingest import scan_snapshot_family
+
+    snaps = read_table(spark, small, "account_snapshots")
+    names = [r[0] for r in snaps.select("snapshot_name").distinct().collect()][:3]
+    root = fresh("weekly-tables")
+    paths = {}
+    for i, name in enumerate(names):
+        paths[name] = os.path.join(root, f"week_{i}")
+        snaps.filter(F.col("snapshot_name") == name).drop("snapshot_name").write.parquet(paths[name])
+    family = scan_snapshot_family(spark, paths)
+    assert family.count() == snaps.filter(F.col("snapshot_name").isin(names)).count()
+    assert family.filter(F.col("snapshot_date").isNull()).count() == 0 or any(not n[-6:].isdigit() for n in names)
