@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import archive_suffix, parse_archive_suffix
+from campaignflow.operators.aggregates import latest_row
 from campaignflow.operators.joins import checked_broadcast, snapshot_as_of, suffix_of
 from campaignflow.plans.weekly_snapshot import DEFAULT_PRODUCT, EmptyWeek, read_cursor, stage_week
 from campaignflow.operators.joins import week_window
@@ -82,7 +83,7 @@ def latest_archive_name(staged: DataFrame, first: dt.date, last: dt.date) -> Dat
     Ties go to the smallest name. Fails, naming the week, when nothing was staged.
     """
     pairs = staged.select("table_name", "created_date").distinct()
-    top = pairs.orderBy(F.col("created_date").desc(), F.col("table_name")).limit(1)
+    top = latest_row(pairs, "created_date", [F.col("table_name")])
     if not top.collect():
         raise EmptyWeek(f"no responses staged for the week {first} to {last} (archive {suffix_of(last)})")
     return top.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import week_end_sunday
+from campaignflow.operators.aggregates import string_agg, summarize
 from campaignflow.operators.joins import checked_broadcast, flag_keys
 from campaignflow.operators.ranking import first_rows, number_rows
 from campaignflow.plans.weekly_snapshot import LISTED_PRODUCTS
@@ -37,14 +38,17 @@ def _responses(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def table_summary(responses: DataFrame) -> DataFrame:
     """One row: rows, distinct responses, NULL accounts, converted rows and time range."""
-    return responses.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("response_id").alias("responses"),
-        F.count_if(F.col("account_key").isNull()).alias("null_accounts"),
-        F.count_if(F.col("conversion") == CONVERTED).alias("converted"),
-        F.min("launch_ts").alias("first_launch"),
-        F.max("launch_ts").alias("last_launch"),
-        F.max("load_ts").alias("last_load"),
+    return summarize(
+        responses,
+        {
+            "rows": F.count(F.lit(1)),
+            "responses": F.count_distinct("response_id"),
+            "null_accounts": F.count_if(F.col("account_key").isNull()),
+            "converted": F.count_if(F.col("conversion") == CONVERTED),
+            "first_launch": F.min("launch_ts"),
+            "last_launch": F.max("launch_ts"),
+            "last_load": F.max("load_ts"),
+        },
     )
 
 
@@ -147,13 +151,8 @@ def promotion_line_coverage(extract: DataFrame, promotions: DataFrame) -> DataFr
 
 def account_campaign_list(responses: DataFrame) -> DataFrame:
     """Per account: number of distinct campaigns and their ids in ascending order, comma-joined."""
-    pairs = responses.filter(F.col("account_key").isNotNull()).select("account_key", "campaign_id").distinct()
-    agg = pairs.groupBy("account_key").agg(F.sort_array(F.collect_list("campaign_id")).alias("__ids"))
-    return agg.select(
-        "account_key",
-        F.size("__ids").cast("long").alias("campaigns"),
-        F.array_join(F.transform("__ids", lambda x: x.cast("string")), ",").alias("campaign_list"),
-    )
+    listed = string_agg(responses.filter(F.col("account_key").isNotNull()), ["account_key"], "campaign_id", ",", out="campaign_list")
+    return listed.select("account_key", F.col("__count").alias("campaigns"), "campaign_list")
 
 
 def product_pair_affinity(responses: DataFrame, products: Sequence[str] = tuple(LISTED_PRODUCTS)) -> DataFrame:
