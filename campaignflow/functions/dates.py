@@ -31,9 +31,16 @@ def week_end_sunday(day: Column) -> Column:
     return F.next_day(F.date_sub(day, 1), "Sun")
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, the same whatever the session time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def day_start(day: dt.date) -> Column:
     """Midnight at the start of ``day`` as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime.combine(day, dt.time()))
 
 
 def within_days(ts: Column, first: dt.date, last: dt.date) -> Column:

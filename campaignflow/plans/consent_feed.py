@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignflow.functions.dates import ntz_literal
 from campaignflow.operators.columns import conform_layout
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AUDIT_COLUMNS, AuditLog
@@ -54,7 +55,7 @@ HISTORY_PARTITION = "load_date"
 
 def consent_extract(consent: DataFrame, outcome: str, run_ts: dt.datetime) -> DataFrame:
     """Consent responses with ``outcome`` (exact match) in the 33-column feed layout."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     rows = consent.filter(F.col("outcome_code") == outcome)
     return conform_layout(
         rows,

@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignflow.functions.dates import within_days
+from campaignflow.functions.dates import ntz_literal, within_days
 from campaignflow.operators.columns import conform_layout
 from campaignflow.operators.joins import week_window
 from campaignflow.operators.ranking import bottom_k_per_group, numeric_bucket
@@ -67,7 +67,7 @@ class StopRequested(RuntimeError):
 
 def sample_layout(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Map sampled response rows onto the sample table layout."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     return conform_layout(
         rows,
         SAMPLE_LAYOUT,

@@ -193,3 +193,13 @@ def test_snapshot_family_from_weekly_tables(spark, small):
     family = scan_snapshot_family(spark, paths)
     assert family.count() == snaps.filter(F.col("snapshot_name").isin(names)).count()
     assert family.filter(F.col("snapshot_date").isNull()).count() == 0 or any(not n[-6:].isdigit() for n in names)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(weekly_sample.weekly_stratified_sample_job(spark, small), small, weekly_sample.WEEKLY_STRATIFIED_SAMPLE_SQL)
+        assert_same_rows(consent_feed.consent_feed_extract_job(spark, small), small, consent_feed.CONSENT_FEED_EXTRACT_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
