@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignflow.functions.dates import archive_suffix
-
 # Largest row count a dimension may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 250_000
 # Shuffle partitions that rows with a NULL join key are spread over.
@@ -44,7 +42,8 @@ def _with_spread(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str] |
     return df.withColumn(_SPREAD, F.when(any_null, salt).otherwise(F.lit(0)))
 
 
-def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keyed(df: DataFrame) -> DataFrame:
+    """Add the salt column with 0, the value every row with a full key carries."""
     return df.withColumn(_SPREAD, F.lit(0))
 
 
@@ -59,13 +58,11 @@ def enrich_left(
 
     A column name present on both sides is an error, as in an unqualified select list.
     """
-    clash = (set(facts.columns) & set(attributes.columns)) - {fact_key} if fact_key == attribute_key else (
-        set(facts.columns) & set(attributes.columns)
-    )
+    clash = set(facts.columns) & set(attributes.columns)
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
     left = _with_spread(facts, [fact_key], spread_by)
-    right = _keyed(attributes, [attribute_key])
+    right = _keyed(attributes)
     cond = (left[fact_key] == right[attribute_key]) & (left[_SPREAD] == right[_SPREAD])
     joined = left.join(right, cond, "left")
     return joined.select(*[left[c] for c in facts.columns], *[right[c] for c in attributes.columns])
@@ -211,7 +208,6 @@ def suffix_of(day: dt.date) -> str:
 
 
 __all__ = [
-    "archive_suffix",
     "checked_broadcast",
     "enrich_left",
     "exclude_keys",
