@@ -91,28 +91,41 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 WEEKLY_GROUP_SCHEMA = "product_name string, week_end date, account_key bigint, responses bigint, converted bigint"
 
 
+WEEKLY_RESULT_SCHEMA = "product_name string, week_end date, responses bigint, accounts bigint, converted bigint"
+
+
 def stream_weekly_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Per product and week: distinct responses, accounts and conversions, kept up to date per batch.
+    """Per product and week: distinct responses, accounts and conversions, updated per batch.
 
     Distinct responses are counted per (product, week, account) by a streaming aggregation in
-    update mode; each batch's changed groups are stored under the batch id, and the current
-    value of a group is its most recent one. Accounts are the non-NULL account groups.
+    update mode; each batch stores its changed groups under the batch id. The batch then
+    recomputes the result rows of just the (product, week) pairs it touched and stores them under
+    the same batch id, so the result table is current after every batch: a pair's value is its
+    row from the latest batch that touched it. A replayed batch overwrites its own folders.
     """
-    out = os.path.join(root, "group_updates")
+    updates_out = os.path.join(root, "group_updates")
+    result_out = os.path.join(root, "weekly_counts")
     deduped = dedupe_responses(stream)
     groups = deduped.groupBy(
         "product_name", week_end_sunday(F.to_date("launch_ts")).alias("week_end"), "account_key"
     ).agg(F.count(F.lit(1)).alias("responses"), F.count_if(F.col("conversion") == CONVERTED).alias("converted"))
-    run_to_end(groups.writeStream.outputMode("update").foreachBatch(batch_writer(out)), os.path.join(root, "_checkpoint"))
-    return weekly_counts_from_updates(read_batches(spark, out, WEEKLY_GROUP_SCHEMA))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(updates_out, f"batch_id={batch_id}"))
+        touched = batch.select("product_name", "week_end").distinct()
+        history = read_batches(spark, updates_out, WEEKLY_GROUP_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        cond = history["product_name"].eqNullSafe(touched["product_name"]) & (history["week_end"] == touched["week_end"])
+        rolled = weekly_counts_from_updates(history.join(touched, cond, "left_semi"))
+        rolled.write.mode("overwrite").parquet(os.path.join(result_out, f"batch_id={batch_id}"))
+
+    run_to_end(groups.writeStream.outputMode("update").foreachBatch(write), os.path.join(root, "_checkpoint"))
+    return current_weekly_counts(read_batches(spark, result_out, WEEKLY_RESULT_SCHEMA))
 
 
 def weekly_counts_from_updates(updates: DataFrame) -> DataFrame:
     """Latest value of each (product, week, account) group, rolled up per product and week."""
     keys = ["product_name", "week_end", "account_key"]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct("responses", "converted"), "batch_id").alias("__v")
-    )
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct("responses", "converted"), "batch_id").alias("__v"))
     return latest.groupBy("product_name", "week_end").agg(
         F.sum("__v.responses").cast("long").alias("responses"),
         F.count("account_key").alias("accounts"),
@@ -120,6 +133,14 @@ def weekly_counts_from_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def current_weekly_counts(results: DataFrame) -> DataFrame:
+    """The result table as of the last batch: each pair's row from the latest batch touching it."""
+    latest = results.groupBy("product_name", "week_end").agg(
+        F.max_by(F.struct("responses", "accounts", "converted"), "batch_id").alias("__v")
+    )
+    return latest.select("product_name", "week_end", "__v.responses", "__v.accounts", "__v.converted")
+
+
 LATE_COUNT_SCHEMA = "week_end date, on_time bigint, late bigint"
 
 
