@@ -152,9 +152,13 @@ def run_weekly_snapshot(
     products: Sequence[str] = (DEFAULT_PRODUCT,),
     audit: AuditLog | None = None,
     after_step: Callable[[str], None] | None = None,
+    merge: bool = True,
 ) -> dict:
     """One weekly snapshot run; returns the written snapshot, the published responses and counts.
 
+    With ``merge=False`` only the snapshot is written (and audited); the response table is left
+    as it is.
+
     ``responses`` is the response table to merge into; its new version is published only after
     the snapshot is written and the merge is complete. ``after_step`` is called with the name of
     each finished step (``"snapshot"``, ``"merge"``), e.g. to report progress.
@@ -190,6 +194,8 @@ def run_weekly_snapshot(
                       snapshot_rows=counts["rows"], no_account=counts["no_account"], backfilled=counts["backfilled"])
     if after_step:
         after_step("snapshot")
+    if not merge:
+        return result
     with audit.step("merge", "campaign_response") as step:
         merged = merge_bb_group(current, written, products)
         run_id, staged = responses.state.stage({VersionedTable.PART: merged})
@@ -215,7 +221,7 @@ def _run(spark: SparkSession, warehouse: str, **kwargs) -> dict:
 
 def weekly_campaign_snapshot_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """The week's snapshot for Broadband, as written to the snapshot table."""
-    return _run(spark, warehouse)["snapshot"]
+    return _run(spark, warehouse, merge=False)["snapshot"]
 
 
 def response_bb_group_merge_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -262,7 +268,7 @@ def weekly_snapshot_all_products_job(spark: SparkSession, warehouse: str) -> Dat
     """
     root = new_run_dir(spark, "weekly_snapshot_all_products")
     r = run_weekly_snapshot(
-        spark, warehouse, root, _response_table(spark, warehouse, root), products=LISTED_PRODUCTS
+        spark, warehouse, root, _response_table(spark, warehouse, root), products=LISTED_PRODUCTS, merge=False
     )
     report = unlisted_product_report(read_table(spark, warehouse, "campaign_response"), r["first"], r["last"])
     replace_table(report, os.path.join(root, "unlisted_products"))
