@@ -203,3 +203,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small):
         assert_same_rows(consent_feed.consent_feed_extract_job(spark, small), small, consent_feed.CONSENT_FEED_EXTRACT_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_catchup_keeps_rows_and_touches_one_product(spark, small):
+    dates = [weekly_snapshot.CATCHUP_START + dt.timedelta(days=7 * k) for k in range(3)] + [dt.date(2030, 1, 7)]
+    table, done, failed = weekly_snapshot.snapshot_catchup(spark, small, fresh("catchup"), dates)
+    original = read_table(spark, small, "campaign_response")
+    assert done == dates[:3] and failed == dates[3]
+    assert table.count() == original.count()
+    others = F.coalesce(F.col("product_name") != "Broadband", F.lit(True))
+    assert table.filter(others).exceptAll(original.filter(others)).count() == 0
