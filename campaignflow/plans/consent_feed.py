@@ -107,6 +107,7 @@ class ConsentFeed:
         """Run the feed's steps in order; returns what each step produced."""
         audit = self.new_audit()
         out: dict = {}
+        extract_rows = None
 
         def enter(name: str) -> None:
             if before_step:
@@ -116,7 +117,7 @@ class ConsentFeed:
             with audit.step("extract", self.extract_path) as s:
                 enter("extract")
                 extract = replace_table(consent_extract(consent, outcome, run_ts), self.extract_path)
-                s.row_count = extract.count()
+                s.row_count = extract_rows = extract.count()
                 s.message = f"outcome {outcome}"
             out["extract"] = extract
         extract = self.spark.read.schema(FEED_LAYOUT).parquet(self.extract_path)
@@ -124,8 +125,8 @@ class ConsentFeed:
             with audit.step("history", self.history_table) as s:
                 enter("history")
                 append_history(extract, self.history_table, HISTORY_PARTITION, load_date)
-                # The partition now holds exactly the extract's rows; its count comes from footers.
-                s.row_count = extract.count()
+                # The partition now holds exactly the extract's rows.
+                s.row_count = extract_rows if extract_rows is not None else extract.count()
                 s.message = f"load date {load_date}"
         if "export" in steps:
             path = os.path.join(self.feed_dir, feed_name(FEED_PREFIX, run_ts))
