@@ -9,8 +9,8 @@ term's offset in the phrase; what is left is compared word by word.
 * Test items with the same id count once; so do repeated documents with the same id.
 * Empty tables give an empty result, or documents without hits.
 
-All steps are DataFrame expressions and joins. Joins with the small term tables are broadcast by
-Spark only while their files are below its broadcast threshold.
+All steps are DataFrame expressions and joins. Term tables are broadcast after a check of their rows;
+larger ones are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignflow.llm.storage import read_corpus_table, staged
+from campaignflow.operators.joins import checked_broadcast, fits_broadcast
 
 PHRASE_WORDS = 13
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -52,7 +53,8 @@ def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     terms = staged(terms, "terms")
     wanted = staged(terms.select("term").distinct(), "vocabulary")
-    counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").count()
+    tokens = docs.select(F.explode(words_of(F.col("text"))).alias("term"))
+    counts = tokens.join(checked_broadcast(wanted), "term").groupBy("term").count()
     ranked = terms.join(staged(counts, "counts"), "term", "left")
     phrase = Window.partitionBy("phrase_id")
     return (
@@ -69,20 +71,22 @@ def build_index(docs: DataFrame, terms: DataFrame, phrase_words: int = PHRASE_WO
     Terms that lead a phrase (place 1) keep the words around them, ``before`` of them in front, so
     that a match can be compared without the document.
     """
-    wanted = terms.groupBy("term").agg(F.min("place").alias("place"))
+    wanted = staged(terms.groupBy("term").agg(F.min("place").alias("place")), "search_terms")
     worded = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     before = F.least(F.col("at"), F.lit(phrase_words - 1))
     around = F.slice("words", F.col("at") - before + 1, before + phrase_words)
-    return (
-        worded.select("doc_id", "words", F.posexplode("words").alias("at", "term"))
-        .join(wanted, "term")
-        .select("term", "doc_id", "at", F.when(F.col("place") == 1, around).alias("around"), before.alias("before"))
-    )
+    tokens = worded.select("doc_id", "words", F.posexplode("words").alias("at", "term"))
+    if fits_broadcast(wanted):
+        listed = tokens.join(F.broadcast(wanted), "term").withColumn("around", around)
+    else:  # the surroundings are cut out first, so that no word travels with its whole document
+        listed = tokens.select("doc_id", "at", "term", around.alias("around")).join(wanted, "term")
+    kept = F.when(F.col("place") == 1, F.col("around")).alias("around")
+    return listed.select("term", "doc_id", "at", kept, before.alias("before"))
 
 
 def _starts(index: DataFrame, terms: DataFrame, place: int) -> DataFrame:
     """Where a phrase would start in a document, given one of its terms."""
-    listed = index.join(terms.where(F.col("place") == place).drop("place"), "term")
+    listed = index.join(checked_broadcast(terms.where(F.col("place") == place).drop("place")), "term")
     return listed.withColumn("start", F.col("at") - F.col("offset")).where("start >= 0")
 
 
