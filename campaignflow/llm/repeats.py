@@ -35,7 +35,8 @@ REACH = LENGTH - GRAM
 BUCKET_ROWS = 8192
 #: Occurrences of one anchor that go to the same bucket.
 ANCHOR_ROWS = 4096
-_CHUNK = 1 << 19
+_CHUNK = 1 << 16
+_PIECES = 100_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -146,7 +147,9 @@ def _classes(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
     return numbers
 
 
-def first_windows(after: np.ndarray, before: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def first_windows(
+    after: np.ndarray, before: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each offset of a window's start before its anchor: the offset, its rows, and which are the first.
 
     ``after`` has LENGTH bytes from each anchor on, ``before`` the bytes in front of it, nearest first;
@@ -164,27 +167,42 @@ def first_windows(after: np.ndarray, before: np.ndarray, low: np.ndarray, high:
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+        rows: list[tuple[np.ndarray, ...]] = []
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             hashes, at, first, last = anchors((text.as_py() or "").encode("utf-8", "replace"))
-            if len(at):
-                place = (at << 12) | ((at - last) << 6) | (at - first)
-                ids = np.full(len(at), doc_id.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(place)], ["anchor", "doc_id", "place"])
+            rows.append((hashes, np.full(len(at), doc_id, np.int64), (at << 12) | ((at - last) << 6) | (at - first)))
+        if rows:
+            columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "place"])
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            text = row["text"].encode("utf-8", "replace")
-            places = np.array([p["place"] for p in row["places"]], np.int64)
-            at, low, high = places >> 12, (places >> 6) & 63, places & 63
-            pieces = [text[a - h : a - n + LENGTH] for a, n, h in zip(at.tolist(), low.tolist(), high.tolist(), strict=True)]
-            columns = [[p["bucket"] for p in row["places"]], [p["split"] for p in row["places"]]]
-            ids = np.full(len(at), row["doc_id"], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.bool_()), pa.array(ids), pa.array(places), pa.array(pieces, pa.binary())],
-                ["bucket", "split", "doc_id", "place", "piece"],
-            )
+        ids, texts, lists = batch.columns
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        place, bucket, split = lists.flatten().flatten()
+        places, start, done, pieces = place.to_numpy(), 0, 0, []
+        owners = np.repeat(ids.to_numpy(), np.diff(ends, prepend=0))
+        for text, end in zip(texts, ends.tolist(), strict=True):
+            data, own = text.as_py().encode("utf-8", "replace"), places[start:end]
+            cuts = (own >> 12) - (own & 63), (own >> 12) - ((own >> 6) & 63) + LENGTH
+            pieces += [data[a:b] for a, b in zip(*(c.tolist() for c in cuts), strict=True)]
+            start = end
+            if len(pieces) >= _PIECES or end == len(places):
+                part = slice(done, end)
+                columns = [bucket[part], split[part], pa.array(owners[part]), place[part], pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "split", "doc_id", "place", "piece"])
+                done, pieces = end, []
+
+
+def _equal_before(suffixes: HashedSuffixes, prefixes: HashedSuffixes, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each row the first row with the same bytes and windows, itself included; compared byte by byte."""
+    keys = suffixes.prefix[:, -1] * np.uint64(_BASE) ^ prefixes.prefix[:, -1]
+    keys = keys * np.uint64(_BASE) + (low * 64 + high).astype(np.uint64)
+    _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+    model = first[inverse]
+    same = (suffixes.rows[model] == suffixes.rows).all(axis=1) & (prefixes.rows[model] == prefixes.rows).all(axis=1)
+    return np.where(same & (low[model] == low) & (high[model] == high), model, np.arange(len(low)))
 
 
 def _compare_bucket(table: pa.Table) -> pa.Table:
@@ -200,8 +218,16 @@ def _compare_bucket(table: pa.Table) -> pa.Table:
         after[k, : len(own) - h] = own[h:]
         before[k, :h] = own[:h][::-1]
     nearest, farthest = np.full(len(at), LENGTH), np.full(len(at), -1)
+    suffixes, prefixes = HashedSuffixes(after), HashedSuffixes(before)
+    model = _equal_before(suffixes, prefixes, low, high)
+    copies = model != np.arange(len(at))
+    nearest[copies], farthest[copies] = low[copies], high[copies]
+    # Different surroundings of the same anchor are what is left to sort.
+    _, anchor, others = np.unique(np.where(copies, 0, suffixes.prefix[:, GRAM]), return_inverse=True, return_counts=True)
+    unsure = np.nonzero(~copies & ((others[anchor] > 1) | split))[0]
     kept: list[tuple[int, int, bytes]] = []
-    for offset, rows, first in first_windows(after, before, low, high):
+    for offset, rows, first in first_windows(after[unsure], before[unsure], low[unsure], high[unsure]):
+        rows = unsure[rows]
         repeats = rows[~first]
         nearest[repeats] = np.minimum(nearest[repeats], offset)
         farthest[repeats] = offset
