@@ -33,7 +33,7 @@ def merge_update(
     predicate every matching row must meet) take part in the join; all other rows pass through
     without being shuffled. ``changed_col`` adds a flag for rows whose values changed.
     """
-    src = source.select(*keys, *columns).dropDuplicates()
+    src = source.select(*keys, *columns).dropna(subset=list(keys)).dropDuplicates()
     conflict = src.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
     if conflict:
         shown = {k: conflict[0][k] for k in keys}

@@ -42,6 +42,11 @@ def _with_spread(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str] |
     return df.withColumn(_SPREAD, F.when(any_null, salt).otherwise(F.lit(0)))
 
 
+def _salted_match(left_key: Column, left_salt: Column, right_key: Column, right_salt: Column) -> Column:
+    """Equality of (key, salt) as one value, so that the shuffle hashes the salt too."""
+    return F.struct(left_key.alias("key"), left_salt.alias("salt")) == F.struct(right_key.alias("key"), right_salt.alias("salt"))
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     """Add the salt column with 0, the value every row with a full key carries."""
     return df.withColumn(_SPREAD, F.lit(0))
@@ -63,7 +68,7 @@ def enrich_left(
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
     left = _with_spread(facts, [fact_key], spread_by)
     right = _keyed(attributes)
-    cond = (left[fact_key] == right[attribute_key]) & (left[_SPREAD] == right[_SPREAD])
+    cond = _salted_match(left[fact_key], left[_SPREAD], right[attribute_key], right[_SPREAD])
     joined = left.join(right, cond, "left")
     return joined.select(*[left[c] for c in facts.columns], *[right[c] for c in attributes.columns])
 
@@ -97,7 +102,7 @@ def exclude_keys(
     keys = excluded.select(F.col(ek).alias("__excluded_key")).filter(F.col("__excluded_key").isNotNull()).distinct()
     left = _with_spread(df, [key], spread_by)
     right = keys.withColumn(_SPREAD, F.lit(0))
-    cond = (left[key] == right["__excluded_key"]) & (left[_SPREAD] == right[_SPREAD])
+    cond = _salted_match(left[key], left[_SPREAD], right["__excluded_key"], right[_SPREAD])
     return left.join(right, cond, "left_anti").drop(_SPREAD)
 
 
@@ -119,40 +124,31 @@ def flag_keys(
         .withColumn(flag, F.lit(True))
     )
     left = _with_spread(df, [key], spread_by)
-    cond = (left[key] == keys["__flag_key"]) & (left[_SPREAD] == keys[_SPREAD])
+    cond = _salted_match(left[key], left[_SPREAD], keys["__flag_key"], keys[_SPREAD])
     out = left.join(keys, cond, "left")
     return out.select(*[left[c] for c in df.columns], F.coalesce(keys[flag], F.lit(False)).alias(flag))
 
 
-def tag_snapshot(facts: DataFrame, catalog: DataFrame, snapshot_date: dt.date, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def tag_snapshot(facts: DataFrame, catalog: DataFrame, snapshot_date: dt.date) -> DataFrame:
     """Pair every fact with each catalog row whose trimmed name has the date at characters 23-28.
 
-    No matching catalog row gives no rows; two matching rows double them. The matching catalog
-    rows are read first (the catalog is a fixed-size table, checked against ``max_rows``), and
-    each becomes a pair of literal columns on the facts -- a union of projections, no join.
+    No matching catalog row gives no rows; two matching rows double them. The few catalog rows of one
+    date are read first and exploded from a literal array, so the facts are scanned once.
     """
-    suffix = suffix_of(snapshot_date)
-    cat = catalog.select("table_name", "created_date").filter(
-        F.substring(F.trim(F.col("table_name")), 23, 6) == F.lit(suffix)
+    types = dict(catalog.dtypes)
+    matching = catalog.select("table_name", "created_date").filter(
+        F.substring(F.trim(F.col("table_name")), 23, 6) == F.lit(suffix_of(snapshot_date))
     )
-    if not fits_broadcast(cat, max_rows):
-        raise ValueError(f"more than {max_rows} catalog rows carry {suffix}")
-    name_type = dict(catalog.dtypes)["table_name"]
-    date_type = dict(catalog.dtypes)["created_date"]
-    tagged = None
-    for row in cat.collect():
-        one = facts.withColumns(
-            {
-                "table_name": F.lit(row["table_name"]).cast(name_type),
-                "created_date": F.lit(row["created_date"]).cast(date_type),
-            }
+    names = [
+        F.struct(
+            F.lit(row["table_name"]).cast(types["table_name"]).alias("table_name"),
+            F.lit(row["created_date"]).cast(types["created_date"]).alias("created_date"),
         )
-        tagged = one if tagged is None else tagged.unionByName(one)
-    if tagged is None:
-        tagged = facts.withColumns(
-            {"table_name": F.lit(None).cast(name_type), "created_date": F.lit(None).cast(date_type)}
-        ).limit(0)
-    return tagged
+        for row in matching.collect()
+    ]
+    empty = F.array().cast(f"array<struct<table_name:{types['table_name']},created_date:{types['created_date']}>>")
+    tagged = facts.withColumn("__archive", F.explode(F.array(*names) if names else empty))
+    return tagged.withColumns({c: F.col(f"__archive.{c}") for c in ("table_name", "created_date")}).drop("__archive")
 
 
 def lookup_previous_key(df: DataFrame, key: str, value: str, out: str, default=0) -> DataFrame:

@@ -54,7 +54,7 @@ def with_sample_hash(tagged: DataFrame, seed: int, id_col: str = "response_id")
 
 def percent_quota(candidates, rate):
     """``ceil(candidates * rate / 100)`` in exact decimals; 0 when the rate is NULL."""
-    q = F.ceil(F.col(candidates).cast("decimal(20,0)") * F.col(rate) * F.lit(_PERCENT))
+    q = F.ceil(F.col(candidates).cast("decimal(16,0)") * F.col(rate) * F.lit(_PERCENT))
     return F.coalesce(q.cast("long"), F.lit(0).cast("long"))
 
 
@@ -62,20 +62,21 @@ def quota_plan(counts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule with candidates: candidates, size_rank and quota.
 
     ``counts`` holds ``rule_key`` and ``candidates``. Odd keys: percent of candidates. Even keys:
-    ``ceil(rate * quota of key - 1)``, 0 when that rule has no candidates or the rate is NULL.
+    ``ceil(rate * quota of key - 1)``, 0 when that rule belongs to another product or has no
+    candidates, or the rate is NULL.
     Each rule uses its own rate, and gaps in the keys are allowed.
     """
-    base = counts.join(checked_broadcast(rules.select("rule_key", "rate")), "rule_key", "left")
+    product = F.col("product") if "product" in rules.columns else F.lit(None).cast("string")
+    base = counts.join(checked_broadcast(rules.select("rule_key", "rate", product.alias("__product"))), "rule_key", "left")
     odd = base.filter(F.col("rule_key") % 2 == 1).withColumn("quota", percent_quota("candidates", "rate"))
+    sized = odd.select("rule_key", "quota", "__product").unionByName(
+        base.filter(F.col("rule_key") % 2 == 0).select("rule_key", F.lit(None).cast("long").alias("quota"), "__product")
+    )
     with_prev = lookup_previous_key(
-        odd.select("rule_key", "quota").unionByName(
-            base.filter(F.col("rule_key") % 2 == 0).select("rule_key", F.lit(None).cast("long").alias("quota"))
-        ),
-        "rule_key",
-        "quota",
-        "__prev_quota",
-        default=0,
+        sized.select("rule_key", "__product", F.struct("quota", "__product").alias("__own")), "rule_key", "__own", "__prev", default=None
     )
+    same_product = F.col("__prev.__product").eqNullSafe(F.col("__product"))
+    with_prev = with_prev.withColumn("__prev_quota", F.when(same_product, F.col("__prev.quota")))
     even = (
         base.filter(F.col("rule_key") % 2 == 0)
         .join(with_prev.select("rule_key", "__prev_quota"), "rule_key")
@@ -88,7 +89,7 @@ def quota_plan(counts: DataFrame, rules: DataFrame) -> DataFrame:
         )
         .drop("__prev_quota")
     )
-    plan = odd.unionByName(even).drop("rate")
+    plan = odd.unionByName(even).drop("rate", "__product")
     by_size = Window.orderBy("candidates", "rule_key")
     return plan.withColumn("size_rank", F.row_number().over(by_size)).select(
         "rule_key", "candidates", "size_rank", "quota"
@@ -174,47 +175,19 @@ def draw_positions(spark: SparkSession, plan_rows: list, seed: int) -> DataFrame
     return picked.select("rule_key", F.col("slot").cast("long"), "position")
 
 
-# Strata with fewer candidates than this take every pool position up to their size.
-SMALL_STRATUM = 700
-
+def pick_by_position(numbered: DataFrame, pool: DataFrame, plan_rows: list) -> DataFrame:
+    """Replay a stored position list onto numbered stratum rows.
 
-def pick_by_position(
-    numbered: DataFrame, pool: DataFrame, plan_rows: list, threshold: int = SMALL_STRATUM
-) -> DataFrame:
-    """Replay a stored position pool onto numbered stratum rows.
-
-    ``numbered`` holds ``rule_key`` and ``position`` (1-based within the stratum); ``pool`` holds
-    distinct ``position`` values with their draw order ``slot``; ``plan_rows`` is one
-    (rule_key, candidates, quota, size_rank) per rule -- a list bounded by the rule table.
-    Strata under ``threshold`` candidates take the pool positions up to their size, trimmed to
-    the quota in slot order. Larger strata take, in size-rank order, consecutive slices of the
-    pool: slots after the running total of the earlier large strata's quotas. Slices never
-    overlap. Both cases are equi-joins on (rule, position).
+    ``numbered`` holds ``rule_key`` and ``position`` (1-based within the stratum); ``pool`` holds each
+    rule's positions with their draw order ``slot``; ``plan_rows`` is one (rule_key, quota) per rule -- a
+    list bounded by the rule table. Every stratum, of whatever size, takes the rows at its positions in
+    slot order until its quota is reached; positions without a row are skipped.
     """
-    small = [(r, q) for r, n, q, _ in plan_rows if n < threshold]
-    large = sorted([(rank, r, q) for r, n, q, rank in plan_rows if n >= threshold])
-    spark = numbered.sparkSession
-    picks = []
-    if small:
-        limits = F.broadcast(spark.createDataFrame(small, "rule_key bigint, k bigint"))
-        hits = numbered.join(limits, "rule_key").join(pool, "position")
-        ranked = hits.withColumn("__n", F.row_number().over(Window.partitionBy("rule_key").orderBy("slot")))
-        picks.append(ranked.filter(F.col("__n") <= F.col("k")).drop("__n", "k"))
-    if large:
-        owner = F.lit(None).cast("long")
-        offset = 0
-        for _, rule_key, quota in large:
-            cond = (F.col("slot") > offset) & (F.col("slot") <= offset + quota)
-            owner = F.when(cond, F.lit(rule_key)).otherwise(owner)
-            offset += quota
-        owned = pool.withColumn("rule_key", owner).filter(F.col("rule_key").isNotNull())
-        picks.append(numbered.join(owned, ["rule_key", "position"]))
-    if not picks:
-        return numbered.join(pool, "position").limit(0)
-    out = picks[0]
-    for p in picks[1:]:
-        out = out.unionByName(p)
-    return out
+    limits = numbered.sparkSession.createDataFrame(plan_rows, "rule_key bigint, k bigint")
+    hits = numbered.join(pool, ["rule_key", "position"]).withColumn("__b", F.floor(F.col("slot") / 1024).cast("int"))
+    return bottom_k_per_group(hits, ["rule_key"], limits, "__b", [F.col("slot")], few_groups=True).select(
+        *numbered.columns, "slot"
+    )
 
 
 def roll_exclusions(sample: DataFrame, key: str = "account_key") -> DataFrame:

@@ -111,8 +111,9 @@ def late_response_report(responses: DataFrame) -> DataFrame:
 
 
 def row_digest(df: DataFrame, columns: Sequence[str]) -> F.Column:
-    """SHA-256 of a row's values (NULLs included), to compare whole rows cheaply."""
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of a row's values (NULLs included, times to the microsecond), to compare whole rows cheaply."""
+    texts = [F.col(c).cast("string").alias(c) for c in columns]
+    return F.sha2(F.to_json(F.struct(*texts), {"ignoreNullFields": "false"}), 256)
 
 
 def duplicate_response_report(responses: DataFrame) -> DataFrame:

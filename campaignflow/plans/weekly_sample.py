@@ -93,7 +93,7 @@ def default_run_ts(run_date: dt.date) -> dt.datetime:
 
 
 def _part(product: str) -> str:
-    return "exclusions_" + "".join(ch if ch.isalnum() else "_" for ch in product)
+    return "exclusions_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in product)
 
 
 class SampleState(PublishedState):

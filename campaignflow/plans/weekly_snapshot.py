@@ -296,7 +296,7 @@ def snapshot_catchup(
         try:
             run_weekly_snapshot(spark, warehouse, os.path.join(root, f"week_{run_date:%Y%m%d}"), table,
                                 run_date=run_date, products=(product,), audit=audit)
-        except (EmptyWeek, ValueError):
+        except Exception:  # the run's audit row holds the error text
             failed = run_date
             break
         done.append(run_date)

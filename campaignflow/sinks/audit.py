@@ -19,8 +19,6 @@ AUDIT_SCHEMA = (
 )
 AUDIT_COLUMNS = ["step", "table_name", "procedure_name", "status", "start_ts", "end_ts", "row_count", "message"]
 SUCCESS, FAILED = "SUCCESS", "FAILED"
-# Longest error text kept in an audit row.
-MESSAGE_LIMIT = 4000
 
 
 @dataclass
@@ -45,7 +43,7 @@ class AuditLog:
                row_count: int | None, message: str) -> None:
         self._seq += 1
         row = (self.run_id, self._seq, step, table_name, self.procedure, status, start, end, row_count,
-               (message or "")[:MESSAGE_LIMIT])
+               message or "")
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     @contextmanager

@@ -52,7 +52,7 @@ class PublishedState:
         if latest is None:
             return dict(self.initial)
         parts = latest["parts"].split(",") if latest["parts"] else []
-        found = {p: os.path.join(self.root, latest["run_id"], p) for p in parts}
+        found = {p.rpartition("/")[2]: os.path.join(self.root, p) for p in parts}
         return {**self.initial, **found}
 
     def read(self, state_key: str, part: str, schema=None) -> DataFrame:
@@ -78,8 +78,14 @@ class PublishedState:
         return run_id, written
 
     def publish(self, state_key: str, run_id: str, parts: list[str], run_date: dt.date | None = None) -> int:
-        """Make a staged run the current state: one manifest row, written last."""
+        """Make a staged run the current state: one manifest row, written last.
+
+        Tables that this run did not write stay current as they were.
+        """
         seq = self.next_seq(state_key)
+        latest = self._latest(state_key)
+        earlier = latest["parts"].split(",") if latest is not None and latest["parts"] else []
+        parts = [p for p in earlier if p.rpartition("/")[2] not in parts] + [f"{run_id}/{p}" for p in parts]
         row = (state_key, seq, run_id, run_date, dt.datetime.now(), ",".join(parts))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         self._seen.pop(state_key, None)
@@ -98,6 +104,10 @@ class VersionedTable:
     def read(self, schema=None) -> DataFrame:
         return self.state.read(self.key, self.PART, schema)
 
+    def published(self) -> bool:
+        """True once there is a version to read."""
+        return self.PART in self.state.paths(self.key)
+
     def path(self) -> str:
         return self.state.paths(self.key)[self.PART]
 

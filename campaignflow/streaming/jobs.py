@@ -30,13 +30,14 @@ from campaignflow.plans.reports import CONVERTED
 from campaignflow.plans.tiers import MOBILE_LINE, promo_tier_backfill
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.state import VersionedTable
-from campaignflow.sinks.storage import path_exists
+from campaignflow.sinks.storage import is_folder, path_exists
 from campaignflow.sources.tables import (
     CONSENT_SCHEMA,
     RESPONSE_SCHEMA,
     SNAPSHOT_SCHEMA,
     column_names,
     read_table,
+    table_path,
 )
 
 RESPONSE_COLUMNS = column_names(RESPONSE_SCHEMA)
@@ -53,6 +54,14 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def warehouse_stream(spark: SparkSession, warehouse: str, name: str, schema: str) -> DataFrame:
+    """A stream of a warehouse table, stored as one file or as a folder of part files."""
+    path = table_path(warehouse, name)
+    if is_folder(spark, path):
+        return table_stream(spark, path, schema)
+    return table_stream(spark, warehouse, schema, os.path.basename(path))
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start a query that processes everything available, and wait for it to finish."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -217,7 +226,7 @@ def stream_consent_state(spark: SparkSession, stream: DataFrame, root: str) -> D
     """
     table = VersionedTable(spark, os.path.join(root, "consent_state"))
     empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(STATE_COLUMNS, _STATE_TYPES)))
-    current = {"df": empty}
+    current = {"df": table.read() if table.published() else empty}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current["df"] = table.publish(merge_latest(current["df"], batch))
@@ -245,7 +254,7 @@ def stream_tier_backfill(spark: SparkSession, stream: DataFrame, promotions: Dat
 
 
 def _responses_stream(spark: SparkSession, warehouse: str) -> DataFrame:
-    return table_stream(spark, warehouse, RESPONSE_SCHEMA, "campaign_response.parquet")
+    return warehouse_stream(spark, warehouse, "campaign_response", RESPONSE_SCHEMA)
 
 
 def response_stream_dedupe_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -268,19 +277,19 @@ def late_response_side_output_job(spark: SparkSession, warehouse: str) -> DataFr
 
 def consent_feed_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Consent responses with outcome OC080 fed continuously into the feed layout."""
-    stream = table_stream(spark, warehouse, CONSENT_SCHEMA, "consent_response.parquet")
+    stream = warehouse_stream(spark, warehouse, "consent_response", CONSENT_SCHEMA)
     return stream_consent_feed(spark, stream, new_run_dir(spark, "consent_feed_stream"))
 
 
 def consent_state_upsert_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Latest consent outcome per contact, merged batch by batch."""
-    stream = table_stream(spark, warehouse, CONSENT_SCHEMA, "consent_response.parquet")
+    stream = warehouse_stream(spark, warehouse, "consent_response", CONSENT_SCHEMA)
     return stream_consent_state(spark, stream, new_run_dir(spark, "consent_state_upsert"))
 
 
 def tier_backfill_stream_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Tiers filled in for archive rows as they stream in."""
-    stream = table_stream(spark, warehouse, SNAPSHOT_SCHEMA, "account_snapshots.parquet")
+    stream = warehouse_stream(spark, warehouse, "account_snapshots", SNAPSHOT_SCHEMA)
     return stream_tier_backfill(
         spark, stream, read_table(spark, warehouse, "promotion_dim"), new_run_dir(spark, "tier_backfill_stream")
     )

@@ -251,25 +251,110 @@ def test_retention_drops_one_partition_per_run(spark, loads, left):
 def test_position_replay_matches_its_definition(spark):
     from campaignflow.operators.sampling import pick_by_position
 
-    sizes = {1: 699, 2: 700, 3: 900, 4: 1200}
-    quotas = {1: 50, 2: 30, 3: 20, 4: 40}
-    ranks = {1: 1, 2: 2, 3: 3, 4: 4}
+    sizes = {1: 5, 2: 699, 3: 700, 4: 3000}
+    quotas = {1: 9, 2: 50, 3: 30, 4: 1500}
     numbered = spark.createDataFrame(
-        [(r, p, r * 100000 + p) for r, n in sizes.items() for p in range(1, n + 1)], "rule_key long, position long, rid long"
+        [(r, p) for r, n in sizes.items() for p in range(1, n + 1) if p % 10], "rule_key long, position long"
     )
-    drawn = [((i * 7919) % 1300) + 1 for i in range(1, 400)]
-    positions = list(dict.fromkeys(drawn))
-    pool = spark.createDataFrame([(s + 1, p) for s, p in enumerate(positions)], "slot long, position long")
-    plan = [(r, sizes[r], quotas[r], ranks[r]) for r in sizes]
-    got = sorted((r.rule_key, r.position) for r in pick_by_position(numbered, pool, plan).collect())
-    want = [(1, p) for p in [p for p in positions if p <= 699][:50]]
-    offset = 0
-    for r in (2, 3, 4):
-        for slot in range(offset + 1, offset + quotas[r] + 1):
-            p = positions[slot - 1]
-            if p <= sizes[r]:
-                want.append((r, p))
-        offset += quotas[r]
-    assert got == sorted(want)
-    large = [p for r, p in got if r != 1]
-    assert len(large) == len(set(zip([r for r, _ in got if r != 1], large)))
+    order = {r: sorted(range(1, n + 1), key=lambda p: (p * 7919) % 3001) for r, n in sizes.items()}
+    pool = spark.createDataFrame(
+        [(r, slot, p) for r, ps in order.items() for slot, p in enumerate(ps, 1)], "rule_key long, slot long, position long"
+    )
+    got = {(r.rule_key, r.position) for r in pick_by_position(numbered, pool, list(quotas.items())).collect()}
+    assert got == {(r, p) for r, ps in order.items() for p in [p for p in ps if p % 10][: quotas[r]]}
+
+
+def test_merge_lets_null_keys_pass(spark):
+    from campaignflow.operators.changes import MergeConflict, merge_update
+
+    target = spark.createDataFrame([(1, "a"), (None, "b")], "k long, v string")
+    source = spark.createDataFrame([(None, "x"), (None, "y"), (1, "z")], "k long, v string")
+    assert sorted(r.v for r in merge_update(target, source, ["k"], ["v"]).collect()) == ["b", "z"]
+    with pytest.raises(MergeConflict):
+        merge_update(target, source.fillna(1, ["k"]), ["k"], ["v"])
+
+
+def test_quotas_are_exact_and_stay_within_a_product(spark):
+    from decimal import Decimal
+
+    from campaignflow.operators.sampling import quota_plan
+
+    rules = spark.createDataFrame(
+        [(1, "A", Decimal("33.333334")), (2, "B", Decimal("2")), (3, "B", Decimal("100")), (4, "B", Decimal("2"))],
+        "rule_key long, product string, rate decimal(18,6)",
+    )
+    counts = spark.createDataFrame([(1, 3), (2, 50), (3, 7), (4, 50)], "rule_key long, candidates long")
+    assert {r.rule_key: r.quota for r in quota_plan(counts, rules).collect()} == {1: 2, 2: 0, 3: 7, 4: 14}
+
+
+def test_null_keys_are_spread_by_the_shuffle(spark):
+    from campaignflow.operators.joins import enrich_left, exclude_keys, flag_keys
+
+    facts = spark.createDataFrame([(1, 5), (2, None), (3, None)], "id long, k long")
+    other = spark.createDataFrame([(5, "a"), (None, "b")], "ok long, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for joined in (
+            enrich_left(facts, other, "k", "ok"),
+            exclude_keys(facts, other, "k", "ok"),
+            flag_keys(facts, other, "k", "known", "ok"),
+        ):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert any("hashpartitioning" in line and "null_spread" in line for line in plan.splitlines()), plan
+        assert [(r.id, r.v) for r in enrich_left(facts, other, "k", "ok").orderBy("id").collect()] == [(1, "a"), (2, None), (3, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_audit_keeps_the_whole_error_text(spark, tmp_path):
+    from campaignflow.sinks.audit import AuditLog
+
+    log = AuditLog(spark, str(tmp_path / "audit"), "p")
+    with pytest.raises(RuntimeError), log.step("s", "t"):
+        raise RuntimeError("x" * 10_000)
+    assert len(log.read().first().message) >= 10_000
+
+
+def test_responses_a_microsecond_apart_are_not_identical(spark):
+    import datetime as dt
+
+    from campaignflow.plans.reports import duplicate_response_report
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, day), (1, day + dt.timedelta(microseconds=1)), (2, day), (2, day), (3, day)]
+    got = duplicate_response_report(spark.createDataFrame(rows, "response_id long, launch_ts timestamp_ntz")).collect()
+    assert {(r.response_id, r.copies, r.identical) for r in got} == {(1, 2, False), (2, 2, True)}
+
+
+def test_state_keeps_tables_of_earlier_runs(spark, tmp_path):
+    from campaignflow.sinks.state import PublishedState
+
+    state = PublishedState(spark, str(tmp_path))
+    for name, value in (("a", 1), ("b", 2), ("a", 3)):
+        run, _ = state.stage({name: spark.range(value)})
+        state.publish("k", run, [name])
+    assert (state.read("k", "a").count(), state.read("k", "b").count()) == (3, 2)
+
+
+def test_consent_state_survives_a_restart_over_a_folder_table(spark, tmp_path):
+    import datetime as dt
+
+    from campaignflow.sources.tables import CONSENT_SCHEMA
+    from campaignflow.streaming.jobs import stream_consent_state, warehouse_stream
+
+    def deliver(*contacts):
+        rows = [(c, None, None, "Y", "OC010", 1, dt.datetime(2024, 1, 1)) for c in contacts]
+        names = ["contact_key", "address_key", "telephone_no", "validate_flag", "outcome_code", "campaign_id", "response_ts"]
+        kinds = "bigint, bigint, string, string, string, bigint, timestamp_ntz".split(", ")
+        schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds, strict=True))
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / "consent_response.parquet"))
+
+    def run():
+        stream = warehouse_stream(spark, str(tmp_path), "consent_response", CONSENT_SCHEMA)
+        return {r.contact_key for r in stream_consent_state(spark, stream, str(tmp_path / "state")).collect()}
+
+    deliver(1, 2)
+    assert run() == {1, 2}
+    deliver(3)
+    assert run() == {1, 2, 3} == run()
