@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ MIN_ASSOCIATION = 45.0
 VOCABULARY = 4096
 NEIGHBOURS = 15
 BLOCK = 64
+#: Term vectors whose neighbours a task remembers; short and copied texts share few vectors.
+REMEMBERED = 20_000
 TOXIC_FROM = 0.3
 
 
@@ -60,7 +63,7 @@ class ExampleIndex:
             blocks.append((at, held, weights))
         return cls(np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64), blocks, largest)
 
-    def nearest(self, terms: np.ndarray, unit: np.ndarray, k: int, without: int | None = None) -> list[tuple[float, int, int]]:
+    def nearest(self, terms: np.ndarray, unit: np.ndarray, k: int) -> list[tuple[float, int, int]]:
         """The k examples of highest positive cosine as (cosine, id, toxic), nearest first."""
         bounds = unit @ self.largest[terms]
         found: list[tuple[float, int, int]] = []
@@ -71,7 +74,8 @@ class ExampleIndex:
             place = np.searchsorted(held, terms)
             shared = (place < len(held)) & (held[np.minimum(place, len(held) - 1)] == terms)
             cosines = weights[:, place[shared]] @ unit[shared]
-            rows = [r for r in np.nonzero(cosines > 0)[0] if self.ids[at + r] != without]
+            least = found[-1][0] - 1e-12 if len(found) == k else 0.0
+            rows = np.nonzero((cosines > 0) & (cosines >= least))[0]
             found += [(float(cosines[r]), int(self.ids[at + r]), int(self.toxic[at + r])) for r in rows]
             found = sorted(found, key=lambda f: (-round(f[0], 12), f[1]))[:k]
         return found
@@ -140,20 +144,40 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         weights = (1 + np.log([p["n"] for p in pairs])) * idf[numbers]
         return numbers, weights / np.linalg.norm(weights)
 
-    vectors = counts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms"))
-    learned = counts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms"))
+    # The vectors are few bytes but much work, so they keep the session's full number of partitions.
+    spread = counts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    vectors = spread.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms"))
+    learned = vectors.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id", "toxic"])
     rows = [(r["doc_id"], r["toxic"], *unit(r["terms"])) for r in learned.toArrow().to_pylist()]  # at most ``examples`` rows
     index = ExampleIndex.build(rows, len(terms))
-    own = [(index.nearest(numbers, weights, NEIGHBOURS, without=i), label) for i, label, numbers, weights in rows]
-    steps = calibrate([vote(n) for n, _ in own if n], [label for n, label in own if n], prior) if any(n for n, _ in own) else ([0.0], [prior])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple[float, int, int]]]]]:
+        """Each batch with one more neighbour per row than votes, as an example finds itself."""
+
+        @lru_cache(REMEMBERED)
+        def near(numbers: bytes, weights: bytes) -> list[tuple[float, int, int]]:
+            return index.nearest(np.frombuffer(numbers, np.int64), np.frombuffer(weights), NEIGHBOURS + 1)
+
+        for batch in batches:
+            yield batch, [near(*(part.tobytes() for part in unit(terms))) for terms in batch.column("terms").to_pylist()]
+
+    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in neighbours(batches):
+            others = [[n for n in near if n[1] != own][:NEIGHBOURS] for own, near in zip(batch.column("doc_id").to_pylist(), found, strict=True)]
+            votes = pa.array([vote(n) if n else None for n in others], pa.float64())
+            yield pa.RecordBatch.from_arrays([votes, batch.column("toxic").cast(pa.int32())], ["vote", "toxic"])
+
+    own = learned.mapInArrow(leave_one_out, "vote double, toxic int").where("vote is not null").toArrow()
+    own = own.sort_by([("vote", "ascending"), ("toxic", "ascending")])
+    steps = calibrate(own["vote"].to_pylist(), own["toxic"].to_pylist(), prior) if own.num_rows else ([0.0], [prior])
     without_terms = (toxic - sum(r[1] for r in rows) + prior) / (total - len(rows) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [index.nearest(*unit(row["terms"]), NEIGHBOURS) for row in batch.to_pylist()]
+        for batch, found in neighbours(batches):
+            near = [n[:NEIGHBOURS] for n in found]
             scores = [float(np.interp(vote(n), *steps)) if n else prior for n in near]
             evidence = pa.array([[i for _, i, _ in n] for n in near], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), evidence], ["doc_id", "score", "evidence"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), evidence], ["doc_id", "score", "evidence"])
 
     scored = staged(vectors.mapInArrow(run, "doc_id bigint, score double, evidence array<bigint>"), "scores")
     return docs.select("doc_id").join(scored, "doc_id", "left").select(

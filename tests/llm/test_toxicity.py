@@ -25,7 +25,8 @@ def test_block_search_equals_full_search():
         cosines = dense @ dense[i]
         cosines[i] = -1
         want = sorted(cosines[cosines > 0])[::-1][:15]
-        assert np.allclose([c for c, _, _ in index.nearest(terms, unit, 15, without=i)], want)
+        others = [c for c, other, _ in index.nearest(terms, unit, 16) if other != i]
+        assert np.allclose(others[:15], want)
 
 
 def test_held_out_documents_are_told_apart(spark):
