@@ -5,7 +5,7 @@ One run:
 1. extract -- replace the 33-column extract table with the consent responses of one outcome code
    (exact match; repeats kept; no date filter), stamped with the run time;
 2. history -- load the extract into the history table under the load date, replacing that date's
-   partition if it is already there, so a rerun does not duplicate it;
+   load if it is already there, so a rerun does not duplicate it;
 3. export -- write the extract's first 31 columns as the delimited feed named for the run time;
 4. retention -- with more than three load dates, drop the second oldest (the first stays).
 
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,8 @@ from campaignflow.operators.columns import conform_layout
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AUDIT_COLUMNS, AuditLog
 from campaignflow.sinks.feed import export_feed, feed_name, read_feed
-from campaignflow.sinks.tables import append_history, create_history_table, expire_history_counted, replace_table
+from campaignflow.sinks.state import HistoryTable
+from campaignflow.sinks.tables import replace_table
 from campaignflow.sources.tables import read_table
 
 PROCEDURE = "consent_feed"
@@ -74,23 +74,21 @@ def consent_extract(consent: DataFrame, outcome: str, run_ts: dt.datetime) -> Da
 class ConsentFeed:
     """Tables of one consent feed deployment under ``root``: extract, history, feed files, audit."""
 
-    def __init__(self, spark: SparkSession, root: str, history_table: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.extract_path = os.path.join(root, "extract")
-        self.history_path = os.path.join(root, "history")
         self.feed_dir = os.path.join(root, "feed")
         self.audit = AuditLog(spark, os.path.join(root, "audit"), PROCEDURE)
-        self.history_table = history_table or f"consent_history_{uuid.uuid4().hex[:12]}"
         schema = StructType.fromDDL(FEED_LAYOUT).add(HISTORY_PARTITION, "date")
-        create_history_table(spark, self.history_table, self.history_path, schema, HISTORY_PARTITION)
+        self.loads = HistoryTable(spark, os.path.join(root, "history"), schema, HISTORY_PARTITION)
 
     def new_audit(self) -> AuditLog:
         self.audit = AuditLog(self.spark, self.audit.path, PROCEDURE)
         return self.audit
 
     def history(self) -> DataFrame:
-        return self.spark.table(self.history_table)
+        return self.loads.read()
 
     def history_counts(self) -> DataFrame:
         return self.history().groupBy(HISTORY_PARTITION).agg(F.count(F.lit(1)).alias("rows"))
@@ -107,7 +105,6 @@ class ConsentFeed:
         """Run the feed's steps in order; returns what each step produced."""
         audit = self.new_audit()
         out: dict = {}
-        extract_rows = None
 
         def enter(name: str) -> None:
             if before_step:
@@ -117,16 +114,14 @@ class ConsentFeed:
             with audit.step("extract", self.extract_path) as s:
                 enter("extract")
                 extract = replace_table(consent_extract(consent, outcome, run_ts), self.extract_path)
-                s.row_count = extract_rows = extract.count()
+                s.row_count = extract.count()
                 s.message = f"outcome {outcome}"
             out["extract"] = extract
         extract = self.spark.read.schema(FEED_LAYOUT).parquet(self.extract_path)
         if "history" in steps:
-            with audit.step("history", self.history_table) as s:
+            with audit.step("history", self.loads.root) as s:
                 enter("history")
-                append_history(extract, self.history_table, HISTORY_PARTITION, load_date)
-                # The partition now holds exactly the extract's rows.
-                s.row_count = extract_rows if extract_rows is not None else extract.count()
+                s.row_count = self.loads.load(extract, load_date)
                 s.message = f"load date {load_date}"
         if "export" in steps:
             path = os.path.join(self.feed_dir, feed_name(FEED_PREFIX, run_ts))
@@ -138,9 +133,9 @@ class ConsentFeed:
                 s.message = path
             out["feed"] = feed
         if "retention" in steps:
-            with audit.step("retention", self.history_table) as s:
+            with audit.step("retention", self.loads.root) as s:
                 enter("retention")
-                dropped, removed = expire_history_counted(self.spark, self.history_table, HISTORY_PARTITION)
+                dropped, removed = self.loads.expire()
                 s.row_count = removed
                 s.message = f"dropped load date {dropped}" if dropped else "nothing dropped"
             out["dropped"] = dropped
@@ -186,8 +181,9 @@ def consent_history_retention_job(spark: SparkSession, warehouse: str) -> DataFr
     """Load dates left, with their row counts, after six weekly loads each followed by retention."""
     feed = _feed(spark, "consent_history_retention")
     consent = _consent(spark, warehouse)
+    feed.run(consent, RETENTION_LOAD_DATES[0], steps=("extract",))
     for d in RETENTION_LOAD_DATES:
-        feed.run(consent, d, steps=("extract", "history", "retention"))
+        feed.run(consent, d, steps=("history", "retention"))
     return feed.history_counts()
 
 

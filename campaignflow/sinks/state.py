@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campaignflow.sinks.storage import path_exists
 
@@ -77,15 +79,16 @@ class PublishedState:
             written[name] = self.spark.read.schema(df.schema).parquet(path)
         return run_id, written
 
-    def publish(self, state_key: str, run_id: str, parts: list[str], run_date: dt.date | None = None) -> int:
+    def publish(self, state_key: str, run_id: str, parts: list[str], run_date: dt.date | None = None,
+                dropped: Sequence[str] = ()) -> int:
         """Make a staged run the current state: one manifest row, written last.
 
-        Tables that this run did not write stay current as they were.
+        Tables that this run did not write stay current as they were, except those in ``dropped``.
         """
         seq = self.next_seq(state_key)
         latest = self._latest(state_key)
         earlier = latest["parts"].split(",") if latest is not None and latest["parts"] else []
-        parts = [p for p in earlier if p.rpartition("/")[2] not in parts] + [f"{run_id}/{p}" for p in parts]
+        parts = [p for p in earlier if p.rpartition("/")[2] not in (*parts, *dropped)] + [f"{run_id}/{p}" for p in parts]
         row = (state_key, seq, run_id, run_date, dt.datetime.now(), ",".join(parts))
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
         self._seen.pop(state_key, None)
@@ -115,3 +118,54 @@ class VersionedTable:
         run_id, written = self.state.stage({self.PART: df})
         self.state.publish(self.key, run_id, [self.PART])
         return written[self.PART]
+
+
+class HistoryTable:
+    """A table of loads, one per value of ``partition``, kept under ``root``.
+
+    The list of live loads is published with the data, so every session sees the same history and an
+    expired load cannot come back. The files of replaced and expired loads are no longer read; removing
+    them is left to the storage's own clean-up.
+    """
+
+    KEY = "history"
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition: str):
+        self.spark = spark
+        self.root = root
+        self.schema = StructType([f for f in schema if f.name != partition]).add(schema[partition])
+        self.partition = partition
+
+    def _state(self) -> PublishedState:
+        return PublishedState(self.spark, self.root)
+
+    def values(self) -> list[str]:
+        """The live loads in ascending order."""
+        return sorted(self._state().paths(self.KEY))
+
+    def read(self) -> DataFrame:
+        """All rows of the live loads."""
+        paths = list(self._state().paths(self.KEY).values())
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def load(self, df: DataFrame, value: dt.date) -> int:
+        """Store ``df`` as the load ``value``, replacing an earlier load of that value; returns its rows."""
+        field = self.schema[self.partition]
+        rows = df.withColumn(field.name, F.lit(value).cast(field.dataType)).select(*self.schema.fieldNames())
+        state = self._state()
+        run_id, written = state.stage({str(value): rows})
+        state.publish(self.KEY, run_id, [str(value)])
+        return written[str(value)].count()
+
+    def expire(self, max_loads: int = 3, position: int = 2) -> tuple[str | None, int]:
+        """With more than ``max_loads`` loads, drop the one at ``position`` in ascending order.
+
+        Earlier positions stay, and one call drops at most one load. Returns it with its number of rows.
+        """
+        values = self.values()
+        if len(values) <= max_loads:
+            return None, 0
+        value, state = values[position - 1], self._state()
+        removed = state.read(self.KEY, value, self.schema).count()
+        state.publish(self.KEY, uuid.uuid4().hex, [], dropped=[value])
+        return value, removed

@@ -2,12 +2,11 @@
 
 Parquet tables cannot be changed in place, and overwriting a path from its own scan destroys the
 data. So every change is written to a path the job does not read from in the same plan: a new
-table, a new version, or a separate partition.
+table or a new version.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,73 +65,3 @@ def write_list_partitioned(
         if bad:
             raise UnlistedPartitionValue(f"{column} value {bad[0][0]!r} is not one of the listed partitions")
     return replace_table(df, path, [column])
-
-
-def create_history_table(spark: SparkSession, name: str, path: str, schema: StructType, partition: str) -> None:
-    """Register a Parquet history table at ``path``, partitioned by ``partition``, if it is new."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'"
-    )
-
-
-def append_history(df: DataFrame, table: str, partition: str, value) -> None:
-    """Load ``df`` into the history table as the partition ``partition = value``.
-
-    A static-partition ``INSERT OVERWRITE`` replaces that one partition and leaves the others:
-    a load date already present is replaced, not appended again, so a rerun leaves one copy.
-    """
-    spark = df.sparkSession
-    cols = [c for c in spark.table(table).columns if c != partition]
-    view = f"__history_load_{uuid.uuid4().hex}"
-    df.select(*cols).createOrReplaceTempView(view)
-    literal = F.lit(value).cast("string")
-    text = spark.range(1).select(literal).first()[0]
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition}` = '{text}') "
-            f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
-
-
-def list_partitions(spark: SparkSession, table: str, partition: str = "load_date") -> list[str]:
-    """The table's partition values in ascending order (one row per partition, a small list)."""
-    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    values = [r[0].split("=", 1)[1] for r in rows]
-    return sorted(values)
-
-
-def expire_history(
-    spark: SparkSession, table: str, partition: str = "load_date", max_partitions: int = 3, drop_position: int = 2
-) -> str | None:
-    """Drop one old partition when the table holds more than ``max_partitions``.
-
-    The partition at ``drop_position`` in ascending order is dropped (earlier positions stay
-    pinned); at most one per call. The count is checked first, so a small table is left alone.
-    Returns the dropped value, or None. Dropping removes the partition from the table; its files
-    are left for the storage's own clean-up.
-    """
-    values = list_partitions(spark, table, partition)
-    if len(values) <= max_partitions:
-        return None
-    victim = values[drop_position - 1]
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{victim}')")
-    return victim
-
-
-def expire_history_counted(
-    spark: SparkSession, table: str, partition: str = "load_date", max_partitions: int = 3, drop_position: int = 2
-) -> tuple[str | None, int]:
-    """:func:`expire_history`, also returning the number of rows the dropped partition held.
-
-    The rows are counted from the one partition (pruned scan) just before it is dropped.
-    """
-    values = list_partitions(spark, table, partition)
-    if len(values) <= max_partitions:
-        return None, 0
-    victim = values[drop_position - 1]
-    removed = spark.table(table).filter(F.col(partition) == F.lit(victim).cast("date")).count()
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{partition}` = '{victim}')")
-    return victim, removed

@@ -19,7 +19,7 @@ from campaignflow.operators.joins import enrich_left, exclude_keys, resolve_week
 from campaignflow.operators.ranking import bottom_k_per_group, number_rows, numeric_bucket
 from campaignflow.operators.sampling import quota_plan, stratified_sample
 from campaignflow.sinks.feed import export_feed, read_feed
-from campaignflow.sinks.tables import append_history, create_history_table, expire_history, list_partitions
+from campaignflow.sinks.state import HistoryTable
 
 
 def tier_of(spark, current, status, group_l1, group_l4):
@@ -229,23 +229,35 @@ def test_feed_file_round_trip(spark):
 
 
 @pytest.mark.parametrize("loads,left", [(1, 1), (3, 3), (4, 3), (6, 5)])
-def test_retention_drops_one_partition_per_run(spark, loads, left):
+def test_retention_drops_one_load_per_run(spark, loads, left):
     from pyspark.sql.types import StructType
 
     root = tempfile.mkdtemp(prefix="history-test-")
-    name = f"history_{loads}_{os.path.basename(root).replace('-', '_')}"
-    create_history_table(spark, name, os.path.join(root, "h"), StructType.fromDDL("v long, load_date date"), "load_date")
+    schema = StructType.fromDDL("v long, load_date date")
     rows = spark.createDataFrame([(1,)], "v long")
     days = [dt.date(2024, 2, 11) + dt.timedelta(days=7 * i) for i in range(loads)]
+    assert HistoryTable(spark, root, schema, "load_date").read().count() == 0
+    for d in [*days, days[-1]]:
+        HistoryTable(spark, root, schema, "load_date").load(rows, d)
+    dropped, removed = HistoryTable(spark, root, schema, "load_date").expire()
+    history = HistoryTable(spark, root, schema, "load_date")
+    assert (dropped, removed) == ((str(days[1]), 1) if loads > 3 else (None, 0))
+    assert history.values() == [str(d) for d in days if str(d) != dropped]
+    assert sorted(str(r.load_date) for r in history.read().collect()) == history.values()
+    assert len(history.values()) == left
+
+
+def test_consent_history_outlives_the_object_that_wrote_it(spark):
+    from campaignflow.plans.consent_feed import ConsentFeed
+
+    root = tempfile.mkdtemp(prefix="feed-test-")
+    columns = "contact_key long, address_key long, telephone_no string, validate_flag string, outcome_code string"
+    consent = spark.createDataFrame([(1, 2, "01", "Y", "OC080"), (3, 4, "02", "N", "OC010")], columns)  # made up for the test
+    days = [dt.date(2024, 2, 11) + dt.timedelta(days=7 * i) for i in range(4)]
     for d in days:
-        append_history(rows, name, "load_date", d)
-    append_history(rows, name, "load_date", days[-1])
-    dropped = expire_history(spark, name, "load_date")
-    values = list_partitions(spark, name, "load_date")
-    assert len(values) == left
-    assert values[0] == str(days[0])
-    assert dropped == (str(days[1]) if loads > 3 else None)
-    assert spark.table(name).count() == left
+        ConsentFeed(spark, root).run(consent, d, steps=("extract", "history", "retention"))
+    left = {r.load_date: r.rows for r in ConsentFeed(spark, root).history_counts().collect()}
+    assert left == {days[0]: 1, days[2]: 1, days[3]: 1}
 
 
 def test_position_replay_matches_its_definition(spark):
