@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from campaignflow.functions.dates import archive_suffix, parse_archive_suffix
 from campaignflow.operators.aggregates import latest_row
 from campaignflow.operators.joins import checked_broadcast, snapshot_as_of, suffix_of
-from campaignflow.plans.weekly_snapshot import DEFAULT_PRODUCT, EmptyWeek, read_cursor, stage_week
+from campaignflow.plans.weekly_snapshot import _WEEK_SQL, DEFAULT_PRODUCT, EmptyWeek, read_cursor, stage_week, weekly_snapshot
 from campaignflow.operators.joins import week_window
-from campaignflow.sources.tables import read_table
+from campaignflow.session import new_run_dir
+from campaignflow.sinks.state import PublishedState
+from campaignflow.sources.tables import read_table, read_tables
 
 # Archive names carry their date at these 1-based character positions of the trimmed name.
 SUFFIX_START, SUFFIX_LENGTH = 23, 6
@@ -94,6 +96,31 @@ def latest_archive_name(staged: DataFrame, first: dt.date, last: dt.date) -> Dat
     )
 
 
+class UnknownArchive(LookupError):
+    """No snapshot is stored under the archive name asked for."""
+
+
+class SnapshotArchive:
+    """Weekly snapshots kept under their archive names; case and outer spaces of a name do not matter."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.state = PublishedState(spark, root)
+
+    def store(self, snapshot: DataFrame, first: dt.date, last: dt.date) -> str:
+        """Store one week's snapshot and return the archive name picked for it; other weeks stay."""
+        run_id, written = self.state.stage({"rows": snapshot})
+        name = latest_archive_name(written["rows"], first, last).first()["upper_name"]
+        self.state.publish(name, run_id, ["rows"])
+        return name
+
+    def find(self, name: str) -> DataFrame:
+        """The snapshot stored under ``name``, with its ``archive_name``."""
+        key = name.strip(" ").upper()
+        if "rows" not in self.state.paths(key):
+            raise UnknownArchive(f"no snapshot is stored under the archive name {name!r}")
+        return self.state.read(key, "rows").withColumn("archive_name", F.lit(key))
+
+
 def archive_as_of_lookup(responses: DataFrame, catalog: DataFrame, lag_days: int = 7) -> DataFrame:
     """Each response tagged with the archive created ``lag_days`` before the newest at its launch."""
     facts = responses.select("response_id", "launch_ts", F.to_date("launch_ts").alias("__launch_day"))
@@ -135,6 +162,13 @@ def latest_archive_name_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return latest_archive_name(staged, first, last)
 
 
+def snapshot_week_archive_name_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The cursor week's Broadband snapshot, stored under its archive name and found again by it."""
+    tables = read_tables(spark, warehouse, "campaign_response", "account_extract", "snapshot_catalog", "day_calendar")
+    archive = SnapshotArchive(spark, new_run_dir(spark, "snapshot_archive"))
+    return archive.find(archive.store(*weekly_snapshot(*tables, read_cursor(spark, warehouse))))
+
+
 def archive_as_of_lookup_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every response tagged with its as-of archive."""
     return archive_as_of_lookup(read_table(spark, warehouse, "campaign_response"), read_table(spark, warehouse, "snapshot_catalog"))
@@ -174,6 +208,10 @@ SELECT table_name, created_date, substr(trim(table_name), 23, 6) AS suffix, uppe
 FROM staged ORDER BY created_date DESC, table_name LIMIT 1
 """
 
+SNAPSHOT_WEEK_ARCHIVE_NAME_SQL = _WEEK_SQL + """
+SELECT *, (SELECT upper(trim(table_name)) FROM snap ORDER BY created_date DESC, table_name LIMIT 1) AS archive_name FROM snap
+"""
+
 ARCHIVE_AS_OF_LOOKUP_SQL = """
 WITH c AS (SELECT trim(table_name) AS table_name, created_date FROM snapshot_catalog),
 r AS (SELECT response_id, launch_ts,

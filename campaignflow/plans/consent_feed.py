@@ -19,7 +19,7 @@ import datetime as dt
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -227,6 +227,28 @@ def consent_outcome_daily_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return consent_outcome_daily(_consent(spark, warehouse))
 
 
+def consent_periods(consents: DataFrame) -> DataFrame:
+    """Each contact's outcomes as successive periods; ``valid_to`` is exclusive, and NULL for the last.
+
+    Of several responses at one time, the greatest outcome code counts, NULL lowest.
+    """
+    moments = consents.groupBy("contact_key", "response_ts").agg(F.max("outcome_code").alias("outcome_code"))
+    by_time = Window.partitionBy("contact_key").orderBy("response_ts")
+    same = F.lag("outcome_code").over(by_time).eqNullSafe(F.col("outcome_code")) & (F.row_number().over(by_time) > 1)
+    starts = moments.withColumn("__same", same).where("not __same")
+    return starts.select(
+        "contact_key",
+        F.col("response_ts").alias("valid_from"),
+        F.lead("response_ts").over(by_time).alias("valid_to"),
+        "outcome_code",
+    )
+
+
+def consent_validity_periods_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The outcome that is valid for each contact at any moment."""
+    return consent_periods(read_table(spark, warehouse, "consent_response"))
+
+
 _EXTRACT_SQL = f"""
 WITH extract AS (
   SELECT {", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in _NULLS_1)},
@@ -268,3 +290,13 @@ CONSENT_OUTCOME_DAILY_SQL = """
 SELECT CAST(response_ts AS DATE) AS day, outcome_code, count(*) AS rows, count(DISTINCT contact_key) AS contacts
 FROM consent_response GROUP BY 1, 2
 """
+
+# DuckDB statement of the consent periods.
+CONSENT_VALIDITY_PERIODS_SQL = """
+WITH m AS (SELECT contact_key, response_ts, max(outcome_code) AS outcome_code FROM consent_response GROUP BY 1, 2),
+s AS (SELECT *, row_number() OVER w = 1 OR lag(outcome_code) OVER w IS DISTINCT FROM outcome_code AS starts
+      FROM m WINDOW w AS (PARTITION BY contact_key ORDER BY response_ts))
+SELECT contact_key, response_ts AS valid_from,
+       lead(response_ts) OVER (PARTITION BY contact_key ORDER BY response_ts) AS valid_to, outcome_code
+FROM s WHERE starts
+"""

@@ -253,6 +253,30 @@ def first_rows_by_order(responses: DataFrame, n: int = 1000) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), *cols)
 
 
+def contact_pressure(responses: DataFrame, days: int = 30) -> DataFrame:
+    """Conversion by the number of contacts that an account had in the ``days`` before a response.
+
+    Earlier contacts are the difference of two running counts, so an account with very many contacts
+    costs no more per row than any other.
+    """
+    d = distinct_responses(responses.where("account_key is not null"), ["account_key", "launch_ts", "conversion"])
+    frame = "count(*) over (partition by account_key order by launch_ts range between unbounded preceding and {} preceding)"
+    tick = "interval '0.000001' second"
+    earlier = F.expr(frame.format(tick)) - F.expr(frame.format(f"interval '{days} 00:00:00.000001' day to second"))
+    converted = F.count_if(F.col("conversion") == CONVERTED)
+    return d.withColumn("prior_contacts", earlier).groupBy("prior_contacts").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_distinct("account_key").alias("accounts"),
+        converted.alias("converted"),
+        F.try_divide(converted, F.count_if(F.col("conversion").isin(CONVERTED, NOT_CONVERTED))).alias("rate"),
+    )
+
+
+def contact_pressure_conversion_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Conversion by the number of contacts in the 30 days before."""
+    return contact_pressure(_responses(spark, warehouse))
+
+
 def table_summary_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """One-row summary of the response table."""
     return table_summary(_responses(spark, warehouse))
@@ -437,3 +461,16 @@ SELECT CAST(row_number() OVER (ORDER BY launch_ts, response_id) AS INTEGER) AS r
        response_id, launch_ts, account_key, campaign_id
 FROM {_D} d ORDER BY launch_ts, response_id LIMIT 1000
 """
+
+# DuckDB statement of conversion by earlier contacts.
+CONTACT_PRESSURE_CONVERSION_SQL = """
+WITH d AS (SELECT DISTINCT response_id, account_key, launch_ts, conversion FROM campaign_response WHERE account_key IS NOT NULL),
+p AS (SELECT d.response_id, count(e.response_id) AS prior_contacts
+      FROM d LEFT JOIN d e ON e.account_key = d.account_key AND e.launch_ts < d.launch_ts
+                          AND e.launch_ts >= d.launch_ts - INTERVAL 720 HOUR
+      GROUP BY 1)
+SELECT prior_contacts, count(*) AS contacts, count(DISTINCT account_key) AS accounts,
+       count(*) FILTER (WHERE conversion = 'Y') AS converted,
+       count(*) FILTER (WHERE conversion = 'Y') / nullif(count(*) FILTER (WHERE conversion IN ('Y', 'N')), 0) AS rate
+FROM d JOIN p USING (response_id) GROUP BY 1
+"""

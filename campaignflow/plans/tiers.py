@@ -8,16 +8,20 @@ statement per week. Promotions are a fixed-size dimension and are broadcast afte
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignflow.functions.dates import archive_date_from_name
 from campaignflow.functions.tiers import allowance, backfilled_tier, is_bad_allowance, tier_for
+from campaignflow.operators.changes import merge_update
 from campaignflow.operators.joins import lookup_dimension
 from campaignflow.session import new_run_dir
+from campaignflow.sinks.state import VersionedTable
 from campaignflow.sinks.tables import replace_table
-from campaignflow.sources.tables import read_table
+from campaignflow.sources.ingest import read_archive_tables
+from campaignflow.sources.tables import read_table, table_path
 
 # Promotions whose product line matches this LIKE pattern count as mobile promotions.
 MOBILE_LINE = "%Mob%"
@@ -28,13 +32,19 @@ TIER_COLUMNS = [
 ]
 
 
-def promo_tier_backfill(snapshots: DataFrame, promotions: DataFrame, mobile_line: str = MOBILE_LINE) -> DataFrame:
-    """One row per archive row (repeats kept) with its tier filled in where it was missing."""
+def promo_tier_backfill(
+    snapshots: DataFrame, promotions: DataFrame, mobile_line: str = MOBILE_LINE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per archive row (repeats kept) with its tier filled in where it was missing.
+
+    Columns of ``snapshots`` named in ``keep`` come first.
+    """
     mobile = promotions.select("promotion_key", "product_line", "group_l1", "group_l4")
     joined = lookup_dimension(
         snapshots, mobile, "mob_promotion_key", "promotion_key", F.col("product_line").like(mobile_line)
     )
     return joined.select(
+        *keep,
         archive_date_from_name(F.col("snapshot_name")).alias("snapshot_date"),
         "x_attr_13",
         "mob_status",
@@ -48,6 +58,39 @@ def promo_tier_backfill(snapshots: DataFrame, promotions: DataFrame, mobile_line
     )
 
 
+def archive_table_tiers(spark: SparkSession, folder: str, promotions: DataFrame, out: str) -> DataFrame:
+    """Fill in tiers over weekly archives stored as one table each under ``folder``.
+
+    Writes one tier table per archive table to ``out`` and returns their rows with ``archive_table``.
+    """
+    archives = read_archive_tables(spark, folder).withColumn("archive_table", F.col("snapshot_name"))
+    tiers = promo_tier_backfill(archives, promotions, keep=["archive_table"])
+    return replace_table(tiers, out, ["archive_table"])
+
+
+# What identifies the responses that an archive row's tier belongs to.
+TIER_MERGE_KEYS = ["product_name", "campaign_id", "wave_id", "account_key"]
+
+
+def tier_fixes(tiers: DataFrame) -> DataFrame:
+    """Filled-in tiers by merge key: the tier, or the least and greatest where the archives disagree."""
+    filled = tiers.where("new_tier is not null and not new_tier <=> x_attr_13").dropna(subset=TIER_MERGE_KEYS)
+    return filled.groupBy(*TIER_MERGE_KEYS).agg(F.min("new_tier").alias("new_tier"), F.max("new_tier").alias("other_tier"))
+
+
+def merge_tiers(responses: DataFrame, tiers: DataFrame, table: VersionedTable, root: str) -> DataFrame:
+    """Publish the responses with missing tiers taken from the archives' filled-in ones.
+
+    Tiers that a response already has stay. Keys with different filled-in tiers change nothing and go to
+    the table ``tier_conflicts`` under ``root``.
+    """
+    fixes = replace_table(tier_fixes(tiers), os.path.join(root, "tier_fixes"))
+    replace_table(fixes.where("new_tier <> other_tier"), os.path.join(root, "tier_conflicts"))
+    agreed = fixes.where("new_tier = other_tier").select(*TIER_MERGE_KEYS, F.col("new_tier").alias("x_attr_13"))
+    missing = F.col("x_attr_13").isNull() | (F.col("x_attr_13") == "NONE")
+    return table.publish(merge_update(responses, agreed, TIER_MERGE_KEYS, ["x_attr_13"], candidates=missing))
+
+
 def promo_tier_counts(tiers: DataFrame) -> DataFrame:
     """Rows per archive date and filled-in tier; a NULL tier is its own group."""
     return tiers.groupBy("snapshot_date", "new_tier").agg(F.count(F.lit(1)).alias("rows"))
@@ -117,6 +160,13 @@ def tier_transitions_weekly_job(spark: SparkSession, warehouse: str) -> DataFram
     return tier_transitions(_backfill_from(spark, warehouse))
 
 
+def tier_fix_merge_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The response table after the archives' filled-in tiers are merged into it."""
+    root = new_run_dir(spark, "tier_fix_merge")
+    table = VersionedTable(spark, os.path.join(root, "campaign_response"), table_path(warehouse, "campaign_response"))
+    return merge_tiers(read_table(spark, warehouse, "campaign_response"), _backfill_from(spark, warehouse), table, root)
+
+
 _TIER_SQL = """
 WITH p AS (
   SELECT promotion_key, group_l1,
@@ -154,6 +204,17 @@ FROM w a JOIN w b ON a.account_key = b.account_key AND a.snapshot_date = b.snaps
 GROUP BY 1, 2, 3
 """
 
+# DuckDB statement of the response table after the tier merge.
+TIER_FIX_MERGE_SQL = _TIER_SQL + """
+, f AS (SELECT product_name, campaign_id, wave_id, account_key, min(new_tier) AS tier
+        FROM t WHERE new_tier IS NOT NULL AND new_tier IS DISTINCT FROM x_attr_13
+        GROUP BY ALL HAVING count(DISTINCT new_tier) = 1)
+SELECT r.* REPLACE (CASE WHEN f.tier IS NOT NULL AND (r.x_attr_13 IS NULL OR r.x_attr_13 = 'NONE')
+                         THEN f.tier ELSE r.x_attr_13 END AS x_attr_13)
+FROM campaign_response r LEFT JOIN f ON r.product_name = f.product_name AND r.campaign_id = f.campaign_id
+  AND r.wave_id = f.wave_id AND r.account_key = f.account_key
+"""
+
 # DuckDB statement of the per-promotion tier lookup.
 PROMOTION_TIER_LOOKUP_SQL = """
 WITH p AS (
@@ -174,19 +235,3 @@ SELECT promotion_key, group_l1, group_l4, allowance,
                 AND TRY_CAST(allowance AS DECIMAL(38,10)) IS NULL, false) AS bad_allowance
 FROM p
 """
-
-__all__ = [
-    "PROMO_TIER_BACKFILL_SQL",
-    "PROMO_TIER_COUNTS_SQL",
-    "PROMOTION_TIER_LOOKUP_SQL",
-    "TIER_COLUMNS",
-    "TIER_TRANSITIONS_WEEKLY_SQL",
-    "promo_tier_backfill",
-    "promo_tier_backfill_job",
-    "promo_tier_counts",
-    "promo_tier_counts_job",
-    "promotion_tier_lookup",
-    "promotion_tier_lookup_job",
-    "tier_transitions",
-    "tier_transitions_weekly_job",
-]

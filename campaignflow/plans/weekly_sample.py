@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +107,10 @@ class SampleState(PublishedState):
             {"exclusions": table_path(warehouse, "sampled_accounts"), "cursor": table_path(warehouse, "run_cursor")},
         )
 
-    def exclusions(self, key: str, product: str) -> DataFrame:
+    def exclusions(self, key: str, product: str | None = None) -> DataFrame:
+        """The list of ``product``, or the one that all products share."""
         paths = self.paths(key)
-        path = paths.get(_part(product), paths["exclusions"])
+        path = paths["exclusions"] if product is None else paths.get(_part(product), paths["exclusions"])
         return self.spark.read.schema(SAMPLED_SCHEMA).parquet(path)
 
     def cursor(self, key: str) -> DataFrame:
@@ -138,9 +140,12 @@ def run_weekly_sample(
     run_ts: dt.datetime | None = None,
     audit: AuditLog | None = None,
     after_step: Callable[[str], None] | None = None,
+    shared_list: bool = False,
 ) -> dict:
     """One weekly sample run over ``products``, each with its own exclusion list.
 
+    With ``shared_list``, all products skip and replace one common list.
+
     Publishes the sample, every product's next exclusion list and the moved cursor together,
     after the audit row of the run is written. ``after_step`` is called with ``"staged"`` once
     the tables are written but not yet published.
@@ -157,7 +162,7 @@ def run_weekly_sample(
         # Exclusion lists are per product, so rows and lists are matched on (product, account).
         excluded = None
         for p in products:
-            e = state.exclusions(state_key, p).select(F.lit(p).alias("product_name"), "account_key")
+            e = state.exclusions(state_key, None if shared_list else p).select(F.lit(p).alias("product_name"), "account_key")
             excluded = e if excluded is None else excluded.unionByName(e)
         excluded = excluded.filter(F.col("account_key").isNotNull()).select(
             F.struct("product_name", "account_key").alias(EXCLUSION_KEY)
@@ -172,7 +177,10 @@ def run_weekly_sample(
         _, more = state.stage({"sample": sample_layout(sample, run_ts)}, run_id)
         written.update(more)
         rows = written["sample"]
-        later = {_part(p): roll_exclusions(rows.filter(F.col("product_name") == p)) for p in products}
+        if shared_list:
+            later = {"exclusions": roll_exclusions(rows)}
+        else:
+            later = {_part(p): roll_exclusions(rows.filter(F.col("product_name") == p)) for p in products}
         later["cursor"] = advance_cursor(state.cursor(state_key))
         _, more = state.stage(later, run_id)
         written.update(more)
@@ -243,14 +251,20 @@ MULTI_WEEK_RUNS = 4
 def multi_week_sample_run_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Four consecutive weekly samples, each skipping the previous week's accounts."""
     state = _fresh_state(spark, warehouse, "multi_week_sample_run")
-    frames = []
-    for _ in range(MULTI_WEEK_RUNS):
-        r = run_weekly_sample(spark, warehouse, state)
-        frames.append(r["sample"].withColumn("run_date", F.lit(r["run_date"])))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _dated_samples(run_weekly_sample(spark, warehouse, state) for _ in range(MULTI_WEEK_RUNS))
+
+
+def _dated_samples(runs: Iterable[dict]) -> DataFrame:
+    """The samples of successive runs as one table, with their run dates."""
+    return reduce(DataFrame.unionByName, [r["sample"].withColumn("run_date", F.lit(r["run_date"])) for r in runs])
+
+
+def shared_list_sample_turns_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One weekly sample per product in turn, all sharing one exclusion list and one cursor."""
+    rules = read_table(spark, warehouse, "sampling_rules").groupBy("product").agg(F.min("rule_key").alias("first_rule"))
+    products = [r["product"] for r in rules.orderBy("first_rule").collect()]
+    state = _fresh_state(spark, warehouse, "shared_list_sample_turns")
+    return _dated_samples(run_weekly_sample(spark, warehouse, state, products=(p,), shared_list=True) for p in products)
 
 
 def draw_sample_positions_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campaignflow.functions.dates import archive_date_from_name
 from campaignflow.session import new_run_dir
@@ -82,6 +83,20 @@ def scan_snapshot_family(spark: SparkSession, paths: dict[str, str]) -> DataFram
     return out.withColumn("snapshot_date", archive_date_from_name(F.col("snapshot_name")))
 
 
+def read_archive_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weekly archive table under ``folder`` in one scan, with its name as ``snapshot_name``.
+
+    Each table is a folder named after its archive, percent-encoded where the name needs it. All tables
+    are found by the scan itself; a column that a table lacks is NULL.
+    """
+    fields = [f for f in StructType.fromDDL(SNAPSHOT_SCHEMA) if f.name != "snapshot_name"]
+    rows = spark.read.schema(StructType(fields)).option("recursiveFileLookup", "true").parquet(folder)
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    for _ in range(2):  # once for the path's own encoding, once for the name's
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return rows.select(name.alias("snapshot_name"), *(f.name for f in fields))
+
+
 def snapshot_family_ingest_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """All archive rows with their archive date."""
     return ingest_snapshots(spark, warehouse, new_run_dir(spark, "snapshot_ingest"))[0]

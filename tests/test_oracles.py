@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from campaignflow.plans import archives, catalog, consent_feed, estimates, reports, tiers, weekly_sample, weekly_snapshot
+from campaignflow.plans import archives, catalog, consent_feed, estimates, reports, restatement, tiers, weekly_sample, weekly_snapshot
 from campaignflow.sources import ingest
 from campaignflow.streaming import jobs as streams
 from oracle import assert_same_rows
@@ -65,6 +65,11 @@ CASES = [
     (streams.late_response_side_output_job, streams.LATE_RESPONSE_SIDE_OUTPUT_SQL),
     (streams.tier_backfill_stream_job, tiers.PROMO_TIER_BACKFILL_SQL),
     (streams.consent_state_upsert_job, streams.CONSENT_STATE_UPSERT_SQL),
+    (consent_feed.consent_validity_periods_job, consent_feed.CONSENT_VALIDITY_PERIODS_SQL),
+    (reports.contact_pressure_conversion_job, reports.CONTACT_PRESSURE_CONVERSION_SQL),
+    (tiers.tier_fix_merge_job, tiers.TIER_FIX_MERGE_SQL),
+    (archives.snapshot_week_archive_name_job, archives.SNAPSHOT_WEEK_ARCHIVE_NAME_SQL),
+    (restatement.late_snapshot_restatement_job, restatement.LATE_SNAPSHOT_RESTATEMENT_SQL),
 ]
 
 
