@@ -181,7 +181,8 @@ def snapshot_as_of(facts: DataFrame, catalog: DataFrame, day_col: str, lag_days:
     targets = asof.join(checked_broadcast(cat), asof["__target"] == cat["created_date"], "left").select(
         "__day", F.col("created_date").alias("archive_date"), "table_name"
     )
-    return facts.join(targets, facts[day_col] == targets["__day"], "left").drop("__day")
+    # One row per day and archive, so the facts need no shuffle on their few days.
+    return facts.join(checked_broadcast(targets), facts[day_col] == F.col("__day"), "left").drop("__day")
 
 
 def resolve_week(calendar: DataFrame, run_date: dt.date) -> dt.date:

@@ -29,7 +29,7 @@ CONTROL_TREATMENT = "Control"
 def distinct_responses(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per response id with ``columns`` (copies of a response are identical)."""
     cols = list(dict.fromkeys(["response_id", *columns]))
-    return responses.select(*cols).dropDuplicates(["response_id"])
+    return responses.select(*cols).distinct()
 
 
 def _responses(spark: SparkSession, warehouse: str) -> DataFrame:

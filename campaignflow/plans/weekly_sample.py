@@ -7,8 +7,8 @@ One run, for one business week:
 3. count candidates per rule, rank rules by size, set quotas, and draw exactly
    ``min(quota, eligible)`` rows per rule, skipping last run's accounts (one pass for counts, one
    for the draw; no stratum is sorted in a single task);
-4. stage the sample, the next exclusion list and the moved cursor in a new run folder, audit,
-   and only then publish them together -- a run that stops earlier leaves the state unchanged.
+4. stage the sample, the next exclusion list and the moved cursor in a new run folder, and only
+   then publish them together and audit the run -- a run that stops earlier leaves the state unchanged.
 
 State is kept under a caller-chosen key, so products can share one list (as a single shared run
 does) or keep their own.
@@ -36,6 +36,7 @@ from campaignflow.operators.sampling import (
     roll_exclusions,
     sample_plan,
 )
+from campaignflow.plans.weekly_snapshot import StopRequested
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
 from campaignflow.sinks.state import PublishedState
@@ -62,10 +63,6 @@ CONVERSION_SLOT = "x_attr_19"
 EXCLUSION_KEY = "__exclusion_key"
 
 
-class StopRequested(RuntimeError):
-    """Raised by a step callback to stop a run at a chosen point."""
-
-
 def sample_layout(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Map sampled response rows onto the sample table layout."""
     ts = ntz_literal(run_ts)
@@ -146,8 +143,8 @@ def run_weekly_sample(
 
     With ``shared_list``, all products skip and replace one common list.
 
-    Publishes the sample, every product's next exclusion list and the moved cursor together,
-    after the audit row of the run is written. ``after_step`` is called with ``"staged"`` once
+    Publishes the sample, every product's next exclusion list and the moved cursor together. The
+    run's audit row says whether that happened: a run that stops earlier is audited as failed. ``after_step`` is called with ``"staged"`` once
     the tables are written but not yet published.
     """
     audit = audit or AuditLog(spark, os.path.join(state.root, "audit"), PROCEDURE)
@@ -187,9 +184,9 @@ def run_weekly_sample(
         parts = list(written)
         step.row_count = rows.count()
         step.message = f"week {first} to {last}"
-    if after_step:
-        after_step("staged")
-    state.publish(state_key, run_id, parts, run_date)
+        if after_step:
+            after_step("staged")
+        state.publish(state_key, run_id, parts, run_date)
     return {"run_id": run_id, "run_date": run_date, "first": first, "last": last, **written}
 
 

@@ -171,15 +171,17 @@ def run_weekly_snapshot(
         if run_date is None:
             run_date = read_cursor(spark, warehouse)
         current = responses.read(RESPONSE_SCHEMA)
+        catalog = read_table(spark, warehouse, "snapshot_catalog")
         snapshot, first, last = weekly_snapshot(
             current,
             read_table(spark, warehouse, "account_extract"),
-            read_table(spark, warehouse, "snapshot_catalog"),
+            catalog,
             read_table(spark, warehouse, "day_calendar"),
             run_date,
             products,
         )
-        if not snapshot.limit(1).collect():
+        # The staged rows show an empty week without the join to the account attributes.
+        if stage_week(current, catalog, first, last, products).isEmpty():
             raise EmptyWeek(f"no responses for {list(products)} launched {first} to {last} (archive {suffix_of(last)})")
         # Staged rows carry only listed products (checked above), so the value check is not repeated.
         written = write_list_partitioned(snapshot, snapshot_path, "product_name", LISTED_PRODUCTS, check=False)
@@ -231,9 +233,10 @@ def response_bb_group_merge_job(spark: SparkSession, warehouse: str) -> DataFram
 
 def snapshot_backfill_report_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row: snapshot rows, rows without an account, rows backfilled, response rows changed."""
-    r = _run(spark, warehouse)
+    r = _run(spark, warehouse, merge=False)
+    changed = count_changed(read_table(spark, warehouse, "campaign_response"), r["snapshot"], [DEFAULT_PRODUCT])
     return spark.createDataFrame(
-        [(r["snapshot_rows"], r["no_account"], r["backfilled"], r["changed"])],
+        [(r["snapshot_rows"], r["no_account"], r["backfilled"], changed)],
         "snapshot_rows bigint, no_account bigint, backfilled bigint, changed bigint",
     )
 

@@ -37,8 +37,8 @@ def test_sample_stop_leaves_state_and_rerun_moves_cursor_once(spark, small):
     assert state.cursor_date(weekly_sample.WEEKLY_RUN) == start + dt.timedelta(days=7)
     second = weekly_sample.run_weekly_sample(spark, small, state)
     assert second["run_date"] == start + dt.timedelta(days=7)
-    audit = spark.read.parquet(os.path.join(state.root, "audit"))
-    assert audit.filter("status = 'FAILED'").count() == 0 and audit.count() == 3
+    audit = spark.read.parquet(os.path.join(state.root, "audit")).orderBy("start_ts").collect()
+    assert [r.status for r in audit] == ["FAILED", "SUCCESS", "SUCCESS"]  # the stopped run published nothing
 
 
 def test_failed_sample_run_is_audited_and_raised(spark, small):
