@@ -138,10 +138,12 @@ def run_weekly_sample(
     audit: AuditLog | None = None,
     after_step: Callable[[str], None] | None = None,
     shared_list: bool = False,
+    responses: DataFrame | None = None,
 ) -> dict:
     """One weekly sample run over ``products``, each with its own exclusion list.
 
-    With ``shared_list``, all products skip and replace one common list.
+    With ``shared_list``, all products skip and replace one common list. ``responses`` stands in for
+    the warehouse's response table.
 
     Publishes the sample, every product's next exclusion list and the moved cursor together. The
     run's audit row says whether that happened: a run that stops earlier is audited as failed. ``after_step`` is called with ``"staged"`` once
@@ -152,7 +154,8 @@ def run_weekly_sample(
         if run_date is None:
             run_date = state.cursor_date(state_key)
         run_ts = run_ts or default_run_ts(run_date)
-        responses = read_table(spark, warehouse, "campaign_response")
+        if responses is None:
+            responses = read_table(spark, warehouse, "campaign_response")
         rules = read_table(spark, warehouse, "sampling_rules")
         calendar = read_table(spark, warehouse, "day_calendar")
         tagged, product_rules, first, last = week_candidates(responses, rules, calendar, run_date, products)

@@ -13,7 +13,8 @@ from campaignflow.plans.reports import contact_pressure
 from campaignflow.plans.restatement import adding_run
 from campaignflow.plans.stored_samples import refresh_stored_plan, replay_positions, store_plan
 from campaignflow.plans.tiers import merge_tiers
-from campaignflow.plans.weekly_sample import WEEKLY_RUN, SampleState, run_weekly_sample
+from campaignflow.plans.weekly_cycle import weekly_cycle_run_job
+from campaignflow.plans.weekly_sample import WEEKLY_RUN, SampleState, all_products_weekly_sample_job, run_weekly_sample
 from campaignflow.sinks.state import VersionedTable
 
 
@@ -92,3 +93,9 @@ def test_products_in_turn_share_one_exclusion_list(spark, medium, tmp_path):
     second = run_weekly_sample(spark, medium, state, products=("Mobile",), shared_list=True)
     assert second["run_date"] - first["run_date"] == dt.timedelta(days=7)
     assert not sampled & {r[0] for r in second["sample"].select("account_key").collect()}
+
+
+def test_weekly_cycle_changes_only_the_merged_group(spark, medium):
+    cycle, alone = weekly_cycle_run_job(spark, medium), all_products_weekly_sample_job(spark, medium)
+    assert cycle.columns == alone.columns and cycle.count() > 0
+    assert cycle.drop("x_attr_5").exceptAll(alone.drop("x_attr_5")).isEmpty() and cycle.count() == alone.count()
