@@ -1,22 +1,22 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Words that mark toxic examples form the vocabulary. Every document that holds such words is compared
-with all examples through an inverted index in blocks: a block is opened only while the best cosine
-that its largest weights allow beats the nearest examples found so far, so the search is exact.
+All words of the examples count. A word's weight is its TF-IDF, raised by how strongly the word goes
+with toxic examples, so rare toxic words are heard and the other words still tell texts apart. Every
+document is compared with all examples through an inverted index, so the search is exact.
 Neighbours vote by distance, and the votes are calibrated on the examples themselves.
 
-* Null and empty texts, and texts without a vocabulary word, get the rate of toxic examples among
-  examples without one.
+* Null and empty texts, and texts without a word of the examples, get the rate of toxic examples among
+  examples without a neighbour.
 * Rows without a toxic label teach nothing. Without any example, or with examples of one label only,
   the score is the (smoothed) rate of toxic examples.
 * Ties between neighbours are broken by the smaller example id. Repeated rows are scored alike.
+* Words are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,57 +28,49 @@ from campaignflow.llm.storage import read_corpus_table, staged
 
 #: At most this many labelled documents, chosen by a hash of their ids, serve as examples.
 EXAMPLES = 20_000
-#: Words enter the vocabulary by their chi-squared association with toxic examples, best first. The
-#: least value is out of reach of words that stand in a few toxic texts by chance.
-MIN_ASSOCIATION = 45.0
-VOCABULARY = 4096
 NEIGHBOURS = 15
-BLOCK = 64
-#: Term vectors whose neighbours a task remembers; short and copied texts share few vectors.
-REMEMBERED = 20_000
+#: Terms in more than this share of the examples are unpacked to full rows, which are faster to add.
+COMMON = 0.08
 TOXIC_FROM = 0.3
 
 
 @dataclass
 class ExampleIndex:
-    """TF-IDF unit vectors of the examples, in blocks with their largest weight per term."""
+    """TF-IDF unit vectors of the examples by term; full rows of common terms are unpacked on first use."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    blocks: list[tuple[int, np.ndarray, np.ndarray]]
-    largest: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+    common: dict[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def build(cls, vectors: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int) -> ExampleIndex:
-        """``vectors``: (id, toxic, term numbers ascending, unit weights). Like examples share blocks."""
-        vectors = sorted(vectors, key=lambda v: (int(v[2][v[3].argmax()]), v[0]))
-        blocks, largest = [], np.zeros((terms, -(-len(vectors) // BLOCK)), np.float64)
-        for number, at in enumerate(range(0, len(vectors), BLOCK)):
-            part = vectors[at : at + BLOCK]
-            held = np.unique(np.concatenate([v[2] for v in part]))
-            weights = np.zeros((len(part), len(held)))
-            for row, (_, _, own, unit) in enumerate(part):
-                weights[row, np.searchsorted(held, own)] = unit
-            largest[held, number] = weights.max(axis=0)
-            blocks.append((at, held, weights))
-        return cls(np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64), blocks, largest)
+        """``vectors``: (id, toxic, term numbers ascending, unit weights)."""
+        owners = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[2]) for v in vectors])
+        numbers = np.concatenate([v[2] for v in vectors]).astype(np.int32)
+        order = np.argsort(numbers, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=terms))])
+        weights = np.concatenate([v[3] for v in vectors]).astype(np.float32)[order]
+        ids, toxic = np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64)
+        return cls(ids, toxic, starts, owners[order], weights)
 
     def nearest(self, terms: np.ndarray, unit: np.ndarray, k: int) -> list[tuple[float, int, int]]:
         """The k examples of highest positive cosine as (cosine, id, toxic), nearest first."""
-        bounds = unit @ self.largest[terms]
-        found: list[tuple[float, int, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < found[-1][0] - 1e-12:
-                break
-            at, held, weights = self.blocks[block]
-            place = np.searchsorted(held, terms)
-            shared = (place < len(held)) & (held[np.minimum(place, len(held) - 1)] == terms)
-            cosines = weights[:, place[shared]] @ unit[shared]
-            least = found[-1][0] - 1e-12 if len(found) == k else 0.0
-            rows = np.nonzero((cosines > 0) & (cosines >= least))[0]
-            found += [(float(cosines[r]), int(self.ids[at + r]), int(self.toxic[at + r])) for r in rows]
-            found = sorted(found, key=lambda f: (-round(f[0], 12), f[1]))[:k]
-        return found
+        cosines = np.zeros(len(self.ids))
+        for term, weight, start, end in zip(*(a.tolist() for a in (terms, unit, self.starts[terms], self.starts[terms + 1])), strict=True):
+            if end - start > COMMON * len(cosines):
+                if term not in self.common:
+                    self.common[term] = np.zeros(len(cosines), np.float32)
+                    self.common[term][self.holders[start:end]] = self.weights[start:end]
+                cosines += self.common[term] * weight
+            else:
+                cosines[self.holders[start:end]] += self.weights[start:end] * weight
+        least = np.partition(cosines, -k)[-k] - 1e-12 if len(cosines) > k else 0.0
+        rows = np.nonzero((cosines > 0) & (cosines >= least))[0]
+        found = [(float(cosines[r]), int(self.ids[r]), int(self.toxic[r])) for r in rows]
+        return sorted(found, key=lambda f: (-round(f[0], 12), f[1]))[:k]
 
 
 def vote(neighbours: list[tuple[float, int, int]]) -> float:
@@ -96,12 +88,28 @@ def calibrate(votes: list[float], toxic: list[int], prior: float) -> tuple[np.nd
     return at, np.maximum.accumulate(rate)
 
 
-def association(term_docs: Column, term_toxic: Column, docs: int, toxic: int) -> Column:
-    """Chi-squared of a term and the toxic label; 0 for terms that are rarer in toxic documents."""
-    share = F.lit(toxic / docs)
-    excess = term_toxic - term_docs * share
-    spread = term_docs * share * (1 - share) * (1 - term_docs / F.lit(float(docs + 1)))
-    return F.when(excess > 0, excess * excess / spread).otherwise(0.0)
+def association(docs: np.ndarray, toxic: np.ndarray, all_docs: int, all_toxic: int) -> np.ndarray:
+    """Chi-squared of each term and the toxic label; 0 for terms that are rarer in toxic documents."""
+    share = all_toxic / all_docs
+    excess = np.maximum(toxic - docs * share, 0.0)
+    return excess * excess / (docs * share * (1 - share) * (1 - docs / (all_docs + 1)))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, lists of words, by the distinct words in order and their counts."""
+    for batch in batches:
+        counted = [np.unique(w.values.to_numpy(), return_counts=True) for w in batch.columns[-1]]
+        terms = pa.array([t for t, _ in counted], pa.list_(pa.int64()))
+        counts = pa.array([n for _, n in counted], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], terms, counts], [*batch.schema.names[:-1], "terms", "counts"])
+
+
+def unit_vector(terms: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and unit weights of a text's words; words that no example has are left out."""
+    place = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    known = vocabulary[place] == terms
+    weights = (1 + np.log(counts[known])) * importance[place[known]]
+    return place[known], weights / (np.linalg.norm(weights) or 1.0)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -113,76 +121,67 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     sample = staged(
         labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(examples), "examples"
     )
-    worded = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", F.array_distinct(words_of(F.col("text"))).alias("words"))
-    worded = staged(worded, "example_words")
-    texts = worded.dropDuplicates(["words", "toxic"])  # a text with many copies is one witness for its words
-    total, toxic = worded.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    prior = (toxic + 0.5) / (total + 1)
-    same = F.lit(prior).alias("score")
+    words = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
+    worded = docs.join(F.broadcast(sample.distinct()), "doc_id").select("doc_id", "toxic", F.xxhash64("text").alias("copy"), words)
+    counted = worded.mapInArrow(_count_words, "doc_id bigint, toxic int, copy bigint, terms array<bigint>, counts array<int>")
+    # The examples are few bytes but much work, so they keep the session's full number of partitions.
+    spread = counted.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    learned = staged(spread.dropDuplicates(["doc_id", "toxic", "copy"]), "example_words")
+    table = learned.toArrow().combine_chunks()  # one row per example
+    ids, toxic, copies = (table[c].to_numpy() for c in ("doc_id", "toxic", "copy"))
+    total, n_toxic = len(ids), int(toxic.sum())
+    prior = (n_toxic + 0.5) / (total + 1)
     nothing = F.array().cast("array<bigint>").alias("evidence")
-    if toxic in (0, total):
-        return docs.select("doc_id", same, nothing)
-
-    used = texts.select("toxic", F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
-    strength = association(F.col("n"), F.col("t"), total, toxic)
-    chosen = used.withColumn("strength", strength).where(F.col("strength") >= MIN_ASSOCIATION)
-    terms = [r.term for r in chosen.orderBy(F.desc("strength"), "term").limit(VOCABULARY).collect()]
-    if not terms:
-        return docs.select("doc_id", same, nothing)
-    numbered = docs.sparkSession.createDataFrame([(t, i) for i, t in enumerate(terms)], "word string, term int")
-
-    tokens = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = staged(tokens.join(F.broadcast(numbered), "word").groupBy("doc_id", "term").agg(F.count("*").alias("n")), "term_counts")
-    n_docs = docs.count()
-    held = np.zeros(len(terms))
-    for row in counts.groupBy("term").count().collect():  # one row per vocabulary term
-        held[row.term] = row["count"]
-    idf = np.log((n_docs + 1) / (held + 1)) + 1
-
-    def unit(pairs: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        numbers = np.array([p["term"] for p in pairs])
-        weights = (1 + np.log([p["n"] for p in pairs])) * idf[numbers]
-        return numbers, weights / np.linalg.norm(weights)
-
-    # The vectors are few bytes but much work, so they keep the session's full number of partitions.
-    spread = counts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    vectors = spread.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("terms"))
-    learned = vectors.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id", "toxic"])
-    rows = [(r["doc_id"], r["toxic"], *unit(r["terms"])) for r in learned.toArrow().to_pylist()]  # at most ``examples`` rows
-    index = ExampleIndex.build(rows, len(terms))
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[tuple[float, int, int]]]]]:
-        """Each batch with one more neighbour per row than votes, as an example finds itself."""
-
-        @lru_cache(REMEMBERED)
-        def near(numbers: bytes, weights: bytes) -> list[tuple[float, int, int]]:
-            return index.nearest(np.frombuffer(numbers, np.int64), np.frombuffer(weights), NEIGHBOURS + 1)
-
-        for batch in batches:
-            yield batch, [near(*(part.tobytes() for part in unit(terms))) for terms in batch.column("terms").to_pylist()]
+    if n_toxic in (0, total):
+        return docs.select("doc_id", F.lit(prior).alias("score"), nothing)
+
+    lists = table["terms"].chunk(0)
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    vocabulary, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    if not len(vocabulary):
+        return docs.select("doc_id", F.lit(prior).alias("score"), nothing)
+    # A text with many copies is one witness for its words.
+    witness = np.zeros(total, bool)
+    witness[np.unique(np.stack([copies, toxic]), axis=1, return_index=True)[1]] = True
+    lengths = np.diff(ends, prepend=0)
+    held = np.bincount(numbers[np.repeat(witness, lengths)], minlength=len(vocabulary))
+    held_toxic = np.bincount(numbers[np.repeat(witness & (toxic == 1), lengths)], minlength=len(vocabulary))
+    witnesses = int(witness.sum())
+    idf = np.log((witnesses + 1) / (held + 1)) + 1
+    importance = idf * (1 + association(held, held_toxic, witnesses, int(toxic[witness].sum())))
+
+    counts = table["counts"].chunk(0)
+    vectors = [(i, t, *unit_vector(w.values.to_numpy(), n.values.to_numpy(), vocabulary, importance)) for i, t, w, n in zip(ids, toxic, lists, counts, strict=True)]
+    # Both searches share one copy per executor.
+    shared = docs.sparkSession.sparkContext.broadcast((ExampleIndex.build(vectors, len(vocabulary)), vocabulary, importance))
+    del table, lists, counts, numbers, vectors
+
+    def neighbours(batch: pa.RecordBatch, k: int) -> list[list[tuple[float, int, int]]]:
+        index, *words = shared.value
+        columns = batch.column("terms"), batch.column("counts")
+        return [index.nearest(*unit_vector(w.values.to_numpy(), n.values.to_numpy(), *words), k) for w, n in zip(*columns, strict=True)]
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in neighbours(batches):
-            others = [[n for n in near if n[1] != own][:NEIGHBOURS] for own, near in zip(batch.column("doc_id").to_pylist(), found, strict=True)]
+        for batch in batches:
+            own = batch.column("doc_id").to_pylist()
+            others = [[n for n in near if n[1] != i][:NEIGHBOURS] for i, near in zip(own, neighbours(batch, NEIGHBOURS + 1), strict=True)]
             votes = pa.array([vote(n) if n else None for n in others], pa.float64())
-            yield pa.RecordBatch.from_arrays([votes, batch.column("toxic").cast(pa.int32())], ["vote", "toxic"])
+            yield pa.RecordBatch.from_arrays([votes, batch.column("toxic")], ["vote", "toxic"])
 
-    own = learned.mapInArrow(leave_one_out, "vote double, toxic int").where("vote is not null").toArrow()
-    own = own.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    steps = calibrate(own["vote"].to_pylist(), own["toxic"].to_pylist(), prior) if own.num_rows else ([0.0], [prior])
-    without_terms = (toxic - sum(r[1] for r in rows) + prior) / (total - len(rows) + 1)
+    own = learned.mapInArrow(leave_one_out, "vote double, toxic int").toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
+    voted = own.filter(own["vote"].is_valid())
+    steps = calibrate(voted["vote"].to_pylist(), voted["toxic"].to_pylist(), prior) if voted.num_rows else ([0.0], [prior])
+    alone = own.filter(own["vote"].is_null())["toxic"].to_pylist()
+    without_neighbours = (sum(alone) + prior) / (len(alone) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in neighbours(batches):
-            near = [n[:NEIGHBOURS] for n in found]
-            scores = [float(np.interp(vote(n), *steps)) if n else prior for n in near]
+        for batch in _count_words(batches):
+            near = neighbours(batch, NEIGHBOURS)
+            scores = [float(np.interp(vote(n), *steps)) if n else without_neighbours for n in near]
             evidence = pa.array([[i for _, i, _ in n] for n in near], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), evidence], ["doc_id", "score", "evidence"])
 
-    scored = staged(vectors.mapInArrow(run, "doc_id bigint, score double, evidence array<bigint>"), "scores")
-    return docs.select("doc_id").join(scored, "doc_id", "left").select(
-        "doc_id", F.coalesce("score", F.lit(without_terms)).alias("score"), F.coalesce("evidence", nothing).alias("evidence")
-    )
+    return docs.select("doc_id", words).mapInArrow(run, "doc_id bigint, score double, evidence array<bigint>")
 
 
 def held_out(doc_id: Column) -> Column:

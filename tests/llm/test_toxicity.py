@@ -43,6 +43,17 @@ def test_held_out_documents_are_told_apart(spark):
     assert got[5000] == got[5001] < 0.3 <= got[5002]
 
 
+def test_toxic_words_of_few_examples_count(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
+    marks = [f"vile{k}" for k in "abcdefghijkl"]  # made up for the test; each stands in four examples
+    rows = [(i, " ".join(rng.choices(words, k=30) + ([marks[i // 8 % 12]] * 2 if i % 8 == 0 else []))) for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(384)], "doc_id bigint, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all((got[i] >= toxicity.TOXIC_FROM) == (i % 8 == 0) for i in range(384, 480))
+
+
 def test_tables_without_examples(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
