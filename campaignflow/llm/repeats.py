@@ -12,7 +12,9 @@ or before in the same one. The result is exact, at every size.
    of each different window, and a grouped minimum finds the first among those.
 
 * Null texts are empty; texts shorter than LENGTH stay whole. Matches never cross documents.
-* ``doc_id`` identifies a document. An empty table gives an empty result.
+* A document is a doc_id with its text. Rows that repeat one are cut alike and are no copies of each
+  other; different texts under one id go in the order of their hashes, and null ids come last.
+* An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -243,7 +245,7 @@ def _compare_bucket(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end): byte spans of ``docs`` (doc_id, text) to remove. Spans may overlap."""
+    """(doc_id, start, end): byte spans of ``docs`` (doc_id, text; unique ids) to remove. Spans may overlap."""
     found = docs.select("doc_id", "text").mapInArrow(_find_anchors, "anchor bigint, doc_id bigint, place bigint")
     often = staged(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated_anchors")
     buckets = -(-(often.agg(F.sum("n")).first()[0] or 0) // BUCKET_ROWS) or 1
@@ -274,9 +276,26 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` as (doc_id, text, key), and each document once as (doc_id, text) with its key for an id.
+
+    Keys rise with the ids. Where the ids are unique, they are the keys.
+    """
+    docs = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("key", F.col("doc_id")), docs
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    known = docs.select(F.col("doc_id").alias("id"), digest.alias("digest")).distinct().orderBy(F.asc_nulls_last("id"), "digest")
+    keys = staged(known.withColumn("key", F.monotonically_increasing_id()), "keys")
+    rows = docs.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (digest == F.col("digest"))).select("doc_id", "text", "key")
+    return rows, staged(rows.dropDuplicates(["key"]).select(F.col("key").alias("doc_id"), "text"), "documents")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every row of ``docs``: the removed runs and the bytes left."""
-    spans = staged(repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
+    rows, documents = _keyed(docs)
+    found = repeated_spans(documents).groupBy(F.col("doc_id").alias("key"))
+    spans = staged(found.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,7 +312,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "n_bytes", "spans", "kept"])
 
-    whole = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    whole = rows.join(spans, "key", "left").select("doc_id", "text", "spans")
     return whole.mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
 
 

@@ -68,5 +68,14 @@ def test_suffix_sort_equals_byte_sort():
     assert all((rows[order[k], : common[k]] == rows[order[k - 1], : common[k]]).all() for k in range(1, 700))
 
 
+def test_repeated_rows_and_null_ids_keep_their_text(spark):
+    rng = random.Random(4)
+    one, two, three = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))  # made up for the test
+    rows = [(7, one), (7, one), (7, two), (9, two), (None, three), (None, three), (None, one), (None, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got)
+    assert kept == sorted([(7, one), (7, one), (7, two), (9, ""), (0, three), (0, three), (0, ""), (0, "")])
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
