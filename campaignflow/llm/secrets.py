@@ -24,19 +24,21 @@ ASSIGN_VALUE_LENGTH = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
-#: Strings that can hold a random secret: long runs of key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that can hold a random secret: long runs of key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 WINDOW = 20
 #: Least bits per character, in a window of 20, for strings of hexadecimal digits and for others.
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
-#: Harmless strings: decimal numbers, UUIDs, placeholders and paths of words.
+#: Harmless parts of strings: decimal numbers, UUIDs, placeholders, paths of words and joined words. Only what
+#: they match is left out of the search, so a key beside a placeholder is found. Words are shorter than a key.
 ALLOWED = (
     r"^[0-9_=+/-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|xxxx",
-    r"^/?([A-Za-z_-]+/)+[A-Za-z0-9_-]{0,12}$",
+    r"^/?([A-Za-z_-]{0,19}/)++([A-Za-z_-]{0,19}|[A-Za-z0-9_-]{0,12})$",
+    r"^[a-z]{1,19}([_-][a-z]{1,19})++$",
 )
 
 _SPAN = "struct<start:int,rank:int,end:int>"
@@ -95,18 +97,18 @@ def densest_window(string: Column, window: int = WINDOW) -> Column:
 
 
 def _random(string: Column, allowed: tuple[str, ...]) -> Column:
-    """True where a candidate string is dense enough for its character class and not allow-listed."""
-    harmless = F.lit(False)
+    """True where a candidate string, without its allow-listed parts, is dense enough for its character class."""
+    rest = string
     for pattern in allowed:
-        harmless = harmless | string.rlike(pattern)
+        rest = F.regexp_replace(rest, pattern, "")
     least = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return F.when(harmless, False).otherwise(densest_window(string) >= least)
+    return F.when(F.char_length(rest) < WINDOW, False).otherwise(densest_window(rest) >= least)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Add the column ``into``: the text's findings as an array of (start, rank, end), rank into ``KINDS``.
 
-    ``allowed`` lists patterns of strings that the entropy search leaves alone; the credential
+    ``allowed`` lists patterns of the parts of strings that the entropy search leaves out; the credential
     patterns are never suppressed. An existing column of that name is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
