@@ -10,6 +10,9 @@ Everything here is a column expression, so a scan is one pass over the text with
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +44,21 @@ ALLOWED = (
     r"^[a-z]{1,19}([_-][a-z]{1,19})++$",
 )
 
+#: Matches that are placed together; longer lists are joined from such blocks, so time grows with the matches.
+BLOCK = 128
+
 _SPAN = "struct<start:int,rank:int,end:int>"
 
 
-def _located(text: Column, pattern: str, rank: int, keep) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _located(text: Column, pattern: str, rank: int, keep: Callable[[Column], Column]) -> Column:
     """Spans of the pattern's matches that satisfy ``keep``; texts without a match stop at the search."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast(f"array<{_SPAN}>")
-    lengths = F.arrays_zip(
+    gaps = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"), matches.alias("match")
     )
 
@@ -59,8 +69,26 @@ def _located(text: Column, pattern: str, rank: int, keep) -> Column:
         found = F.when(x["match"].isNotNull() & keep(x["match"]), F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), found.otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(lengths, start, step)["spans"]).otherwise(empty)
+    def moved(by: Column, spans: Column) -> Column:
+        return F.transform(
+            spans, lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"))
+        )
+
+    def placed(state: Column, block: Column) -> Column:
+        own = F.array(moved(state["at"], block["spans"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], own).alias("spans"))
+
+    def start(kind: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+
+    def located(pieces: Column) -> Column:
+        blocks = F.transform(
+            F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)),
+            lambda i: F.aggregate(F.slice(pieces, i, BLOCK), start(f"array<{_SPAN}>"), step),
+        )
+        return F.flatten(F.aggregate(blocks, start(f"array<array<{_SPAN}>>"), placed)["spans"])
+
+    return F.when(text.rlike(pattern), _bound(gaps, located)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _weight(count: Column) -> Column:
@@ -74,26 +102,38 @@ def densest_window(string: Column, window: int = WINDOW) -> Column:
     The counts of the characters in the window are carried along: each step adds the character that
     enters, removes the one that leaves, and corrects the entropy sum for these two alone.
     """
-    zeros = F.array_repeat(F.lit(0), len(ALPHABET))
 
-    def step(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(string, i, 1))
-        leaves = F.when(i > window, F.instr(F.lit(ALPHABET), F.substring(string, i - window, 1))).otherwise(0)
-        up = F.get(state["counts"], enters - 1)
-        down = F.coalesce(F.get(state["counts"], leaves - 1), F.lit(0))
+    def step(state: Column, x: Column) -> Column:
+        enters, leaves = x["enters"], x["leaves"]
+        up = F.get(state["counts"], enters)
+        down = F.get(state["counts"], leaves)
         change = F.when(enters == leaves, 0.0).otherwise(
             _weight(up + 1) - _weight(up) + F.when(leaves > 0, _weight(down - 1) - _weight(down)).otherwise(0.0)
         )
+        counts = F.when(enters == leaves, state["counts"]).otherwise(
+            F.transform(
+                state["counts"], lambda c, k: F.when(k == enters, c + 1).when(k == leaves, c - 1).otherwise(c)
+            )
+        )
         total = state["total"] + change
-        counts = F.transform(
-            state["counts"],
-            lambda c, k: c + (k == enters - 1).cast("int") - (k == leaves - 1).cast("int"),
+        least = F.when(x["full"], F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+
+    def entropy(characters: Column) -> Column:
+        moves = F.arrays_zip(
+            characters.alias("enters"),
+            F.slice(F.concat(F.array_repeat(F.lit(0), window), characters), F.lit(1), F.size(characters)).alias("leaves"),
+            F.transform(characters, lambda _, k: k >= window - 1).alias("full"),
+        )
+        most = window * math.log2(window)
+        start = F.struct(
+            F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(most).alias("least")
         )
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        return (F.lit(most) - F.aggregate(moves, start, step)["least"]) / window
 
-    start = F.struct(zeros.alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(string)), start, step)["best"]
+    # Characters are numbered from 1; 0 stands for none.
+    numbers = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    return _bound(F.filter(numbers, lambda n: n > 0), entropy)
 
 
 def _random(string: Column, allowed: tuple[str, ...]) -> Column:
@@ -102,7 +142,7 @@ def _random(string: Column, allowed: tuple[str, ...]) -> Column:
     for pattern in allowed:
         rest = F.regexp_replace(rest, pattern, "")
     least = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return F.when(F.char_length(rest) < WINDOW, False).otherwise(densest_window(rest) >= least)
+    return _bound(rest, lambda r: F.when(F.char_length(r) < WINDOW, False).otherwise(densest_window(r) >= least))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
