@@ -1,7 +1,7 @@
 """Ranking without sorting whole groups in one task.
 
 ``bottom_k_per_group`` keeps each group's first ``k`` rows in a given order exactly. Rows carry a
-bucket that is monotone in the order (a hash prefix, or an equal-width slice of a number). A
+bucket that is monotone in the order (a hash prefix, or a quantile range of a number). A
 histogram of rows per (group, bucket) -- a small, map-side-combined aggregate -- shows which
 buckets lie wholly inside the first ``k``; only the rows of those buckets move, and only the one
 boundary bucket per group is ranked row by row. A group holding a third of all rows is thereby
@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Equal-width buckets used when ordering by a number.
-NUMERIC_BUCKETS = 4096
+# Quantile ranges used when ordering by a number.
+NUMERIC_BUCKETS = 1024
 
 
 def bucket_histogram(df: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
@@ -77,14 +77,28 @@ def bottom_k_per_group(
     return ranked.filter(F.col(position) <= F.col("__k")).select(*df.columns, position)
 
 
-def numeric_bucket(df: DataFrame, group: Sequence[str], value: str, out: str, buckets: int = NUMERIC_BUCKETS) -> DataFrame:
-    """Add an equal-width bucket of ``value`` within each group, monotone in ``value``."""
+def numeric_bucket(
+    df: DataFrame, group: Sequence[str], value: str, out: str, buckets: int = NUMERIC_BUCKETS, few_groups: bool = False
+) -> DataFrame:
+    """Add a bucket of ``value`` within each group, monotone in ``value``, with about equally many rows each.
+
+    The bounds are quantiles from a sketch that combines before the shuffle, so a few far-off values do
+    not crowd all others into one bucket. ``buckets`` is a power of two; ``few_groups`` is as in
+    :func:`bottom_k_per_group`.
+    """
     g = list(group)
-    ranges = df.groupBy(*g).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    span = (F.col("__hi") - F.col("__lo")).cast("double")
-    rel = F.when(span > 0, (F.col(value) - F.col("__lo")).cast("double") / span).otherwise(F.lit(0.0))
-    b = F.least(F.floor(rel * buckets), F.lit(buckets - 1)).cast("int")
-    return df.join(ranges, g).withColumn(out, b).drop("__lo", "__hi")
+    inner = [k / buckets for k in range(1, buckets)]
+    bounds = df.groupBy(*g).agg(F.percentile_approx(value, inner, 4 * buckets).alias("__bounds"))
+    if few_groups:
+        bounds = F.broadcast(bounds)
+    # Binary search for the number of bounds below the value.
+    steps = F.array(*(F.lit(buckets >> k) for k in range(1, buckets.bit_length())))
+    below = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get("__bounds", at + step - 1) < F.col(value), at + step).otherwise(at),
+    )
+    return df.join(bounds, g).withColumn(out, below).drop("__bounds")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], out: str = "row_num", partitions: int | None = None) -> DataFrame:

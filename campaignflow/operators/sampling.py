@@ -96,19 +96,24 @@ def quota_plan(counts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def sample_plan(
-    tagged: DataFrame, rules: DataFrame, excluded: DataFrame, seed: int, id_col: str = "response_id", key: str = "account_key"
-):
+def flag_excluded(
+    tagged: DataFrame, excluded: DataFrame, seed: int, id_col: str = "response_id", key: str = "account_key"
+) -> DataFrame:
+    """Tagged rows with their order key and whether their ``key`` is excluded (never, if it is NULL)."""
+    return flag_keys(with_sample_hash(tagged, seed, id_col), excluded, key, "__excluded", spread_by=[id_col])
+
+
+def sample_plan(flagged: DataFrame, rules: DataFrame):
     """Plan and eligible rows for a stratified sample.
 
     Returns ``(plan, eligible, hist)``: the per-rule plan (candidates, size_rank, quota,
     eligible, sampled), the eligible rows with their order key, and their bucket histogram.
-    Candidate and eligible counts come from one aggregation over (rule, hash bucket).
+    ``flagged`` comes from :func:`flag_excluded`. It is read for the counts and again for the draw, so
+    large inputs should be written and read back first.
     """
-    flagged = flag_keys(with_sample_hash(tagged, seed, id_col), excluded, key, "__excluded", spread_by=[id_col])
     hist_all = flagged.groupBy("rule_key", "__b").agg(
         F.count(F.lit(1)).alias("__cand"), F.count_if(~F.col("__excluded")).alias("__n")
-    ).cache()
+    )
     counts = hist_all.groupBy("rule_key").agg(
         F.sum("__cand").alias("candidates"), F.sum("__n").alias("eligible")
     )
@@ -142,7 +147,7 @@ def stratified_sample(
     ``excluded`` holds the excluded values in a column named ``key``. Rows whose key is NULL stay
     eligible. Returns ``(sample, plan)``; the sample keeps the tagged rows' columns.
     """
-    plan, eligible, hist = sample_plan(tagged, rules, excluded, seed, id_col, key)
+    plan, eligible, hist = sample_plan(flag_excluded(tagged, excluded, seed, id_col, key), rules)
     return draw_sample(eligible, hist, plan, id_col), plan
 
 
@@ -199,6 +204,7 @@ __all__ = [
     "assign_strata",
     "bucket_histogram",
     "draw_positions",
+    "flag_excluded",
     "percent_quota",
     "pick_by_position",
     "quota_plan",

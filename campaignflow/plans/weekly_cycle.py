@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignflow.plans.weekly_sample import SampleState, run_weekly_sample
-from campaignflow.plans.weekly_snapshot import LISTED_PRODUCTS, _response_table, run_weekly_snapshot
+from campaignflow.plans.weekly_snapshot import LISTED_PRODUCTS, response_table, run_weekly_snapshot
 from campaignflow.session import new_run_dir
 from campaignflow.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def run_weekly_cycle(spark: SparkSession, warehouse: str, root: str) -> dict:
     The samples, exclusion lists and cursor are published together at the end, so a cycle that fails
     leaves them as they were.
     """
-    merged = run_weekly_snapshot(spark, warehouse, root, _response_table(spark, warehouse, root), products=LISTED_PRODUCTS)
+    merged = run_weekly_snapshot(spark, warehouse, root, response_table(spark, warehouse, root), products=LISTED_PRODUCTS)
     products = sorted(r[0] for r in read_table(spark, warehouse, "sampling_rules").select("product").distinct().collect())
     state = SampleState(spark, os.path.join(root, "sample_state"), warehouse)
     return run_weekly_sample(

@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +34,16 @@ from campaignflow.operators.ranking import bottom_k_per_group, numeric_bucket
 from campaignflow.operators.sampling import (
     assign_strata,
     draw_positions,
-    quota_plan,
     draw_sample,
+    flag_excluded,
+    quota_plan,
     roll_exclusions,
     sample_plan,
 )
 from campaignflow.plans.weekly_snapshot import StopRequested
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
-from campaignflow.sinks.state import PublishedState
+from campaignflow.sinks.state import PublishConflict, PublishedState
 from campaignflow.sinks.tables import reload_table, replace_table
 from campaignflow.sources.tables import ATTR_SLOTS, CURSOR_SCHEMA, SAMPLED_SCHEMA, read_table, table_path
 
@@ -90,12 +94,17 @@ def default_run_ts(run_date: dt.date) -> dt.datetime:
     return dt.datetime.combine(run_date, dt.time(RUN_HOUR))
 
 
-def _part(product: str) -> str:
-    return "exclusions_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in product)
+def _owned(part: str, product: str | None) -> str:
+    """Name of a product's own table; without a product, of the one that all share."""
+    return part if product is None else f"{part} of {product}"
 
 
 class SampleState(PublishedState):
-    """Sample, per-product exclusion lists and run cursor, published as one unit."""
+    """Sample, exclusion lists and run cursor, published as one unit.
+
+    Each of them is shared by all products or a product's own. Overlapping runs for different products
+    keep each other's own tables; runs that both replace a table exclude each other.
+    """
 
     def __init__(self, spark: SparkSession, root: str, warehouse: str):
         super().__init__(
@@ -106,15 +115,18 @@ class SampleState(PublishedState):
 
     def exclusions(self, key: str, product: str | None = None) -> DataFrame:
         """The list of ``product``, or the one that all products share."""
-        paths = self.paths(key)
-        path = paths["exclusions"] if product is None else paths.get(_part(product), paths["exclusions"])
-        return self.spark.read.schema(SAMPLED_SCHEMA).parquet(path)
+        return self._own_or_shared(key, "exclusions", product, SAMPLED_SCHEMA)
 
-    def cursor(self, key: str) -> DataFrame:
-        return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.paths(key)["cursor"])
+    def cursor(self, key: str, product: str | None = None) -> DataFrame:
+        """The cursor of ``product``, or the one that all products share."""
+        return self._own_or_shared(key, "cursor", product, CURSOR_SCHEMA)
 
-    def cursor_date(self, key: str, cursor_key: str = WEEKLY_RUN) -> dt.date:
-        rows = self.cursor(key).filter(F.col("cursor_key") == cursor_key).limit(2).collect()
+    def _own_or_shared(self, key: str, part: str, product: str | None, schema: str) -> DataFrame:
+        paths = self.paths(key)
+        return self.spark.read.schema(schema).parquet(paths.get(_owned(part, product), paths[part]))
+
+    def cursor_date(self, key: str, cursor_key: str = WEEKLY_RUN, product: str | None = None) -> dt.date:
+        rows = self.cursor(key, product).filter(F.col("cursor_key") == cursor_key).limit(2).collect()
         if len(rows) != 1:
             raise ValueError(f"run cursor has {len(rows)} rows for {cursor_key}")
         return rows[0]["last_run_date"]
@@ -139,20 +151,26 @@ def run_weekly_sample(
     after_step: Callable[[str], None] | None = None,
     shared_list: bool = False,
     responses: DataFrame | None = None,
+    own_cursor: bool = False,
 ) -> dict:
     """One weekly sample run over ``products``, each with its own exclusion list.
 
     With ``shared_list``, all products skip and replace one common list. ``responses`` stands in for
-    the warehouse's response table.
+    the warehouse's response table. With ``own_cursor``, a run for one product keeps the product's own
+    cursor and sample, so that runs for different products can overlap.
 
     Publishes the sample, every product's next exclusion list and the moved cursor together. The
-    run's audit row says whether that happened: a run that stops earlier is audited as failed. ``after_step`` is called with ``"staged"`` once
-    the tables are written but not yet published.
+    run's audit row says whether that happened: a run that stops earlier, or finds that another run has
+    published one of these tables since it read the state, is audited as failed and changes nothing.
+    ``after_step`` is called with ``"staged"`` once the tables are written but not yet published.
     """
+    if own_cursor and len(products) != 1:
+        raise ValueError("only a run for one product can have the product's own cursor")
+    owner = products[0] if own_cursor else None
     audit = audit or AuditLog(spark, os.path.join(state.root, "audit"), PROCEDURE)
     with audit.step("sample", os.path.join(state.root, "sample")) as step:
         if run_date is None:
-            run_date = state.cursor_date(state_key)
+            run_date = state.cursor_date(state_key, product=owner)
         run_ts = run_ts or default_run_ts(run_date)
         if responses is None:
             responses = read_table(spark, warehouse, "campaign_response")
@@ -170,27 +188,29 @@ def run_weekly_sample(
         keyed = tagged.withColumn(
             EXCLUSION_KEY, F.when(F.col("account_key").isNotNull(), F.struct("product_name", "account_key"))
         )
-        plan, eligible, hist = sample_plan(keyed, product_rules, excluded, seed, key=EXCLUSION_KEY)
+        run_id = uuid.uuid4().hex
+
+        def stored(name: str, df: DataFrame) -> DataFrame:
+            return state.stage({name: df}, run_id)[1][name]
+
+        # The week's rows are hashed and matched with the lists once; counting and drawing read the result.
+        flagged = stored("candidates", flag_excluded(keyed, excluded, seed, key=EXCLUSION_KEY).drop(EXCLUSION_KEY))
+        plan, eligible, hist = sample_plan(flagged, product_rules)
         # The plan (one row per rule) is written first and read back, so the draw reuses it.
-        run_id, written = state.stage({"plan": plan})
-        sample = draw_sample(eligible, hist, written["plan"]).drop(EXCLUSION_KEY)
-        _, more = state.stage({"sample": sample_layout(sample, run_ts)}, run_id)
-        written.update(more)
-        rows = written["sample"]
+        plan = stored(_owned("plan", owner), plan)
+        rows = stored(_owned("sample", owner), sample_layout(draw_sample(eligible, hist, plan), run_ts))
+        later = {_owned("cursor", owner): advance_cursor(state.cursor(state_key, owner))}
         if shared_list:
-            later = {"exclusions": roll_exclusions(rows)}
+            later["exclusions"] = roll_exclusions(rows)
         else:
-            later = {_part(p): roll_exclusions(rows.filter(F.col("product_name") == p)) for p in products}
-        later["cursor"] = advance_cursor(state.cursor(state_key))
-        _, more = state.stage(later, run_id)
-        written.update(more)
-        parts = list(written)
+            later.update({_owned("exclusions", p): roll_exclusions(rows.filter(F.col("product_name") == p)) for p in products})
+        state.stage(later, run_id)
         step.row_count = rows.count()
         step.message = f"week {first} to {last}"
         if after_step:
             after_step("staged")
-        state.publish(state_key, run_id, parts, run_date)
-    return {"run_id": run_id, "run_date": run_date, "first": first, "last": last, **written}
+        state.publish(state_key, run_id, [_owned("plan", owner), _owned("sample", owner), *later], run_date)
+    return {"run_id": run_id, "run_date": run_date, "first": first, "last": last, "plan": plan, "sample": rows}
 
 
 def _fresh_state(spark: SparkSession, warehouse: str, job: str) -> SampleState:
@@ -267,6 +287,63 @@ def shared_list_sample_turns_job(spark: SparkSession, warehouse: str) -> DataFra
     return _dated_samples(run_weekly_sample(spark, warehouse, state, products=(p,), shared_list=True) for p in products)
 
 
+def overlapping_samples(
+    spark: SparkSession, warehouse: str, root: str, runs: Sequence[tuple[str, int]], state_key: str = WEEKLY_RUN
+) -> list[PublishConflict | None]:
+    """Weekly samples for several (product, seed) at the same time, each on the state as it was before all.
+
+    Runs for one product publish in the order given, so the first one counts: the others have been
+    overtaken, change nothing and have their error in the result.
+    """
+    all_staged = threading.Barrier(len(runs))
+    finished = [threading.Event() for _ in runs]
+    earlier = [[finished[j] for j in range(k) if runs[j][0] == product] for k, (product, _) in enumerate(runs)]
+
+    def run(number: int) -> PublishConflict | None:
+        def take_turn(step: str) -> None:
+            try:
+                all_staged.wait()
+            except threading.BrokenBarrierError:
+                pass  # another run has failed and will not publish; this one can
+            for event in earlier[number]:
+                event.wait()
+
+        product, seed = runs[number]
+        try:
+            run_weekly_sample(
+                spark, warehouse, SampleState(spark, root, warehouse), state_key, (product,), seed, after_step=take_turn, own_cursor=True
+            )
+        except PublishConflict as conflict:
+            return conflict
+        except BaseException:
+            all_staged.abort()
+            raise
+        finally:
+            finished[number].set()
+        return None
+
+    # Every run needs a thread of its own, as all of them wait for each other.
+    with ThreadPoolExecutor(len(runs)) as pool:
+        return list(pool.map(run, range(len(runs))))
+
+
+def parallel_sample_runs_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Next exclusion lists and cursors after all products' samples ran at once, the first product's twice."""
+    rules = read_table(spark, warehouse, "sampling_rules").groupBy("product").agg(F.min("rule_key").alias("first_rule"))
+    products = [r["product"] for r in rules.where("product is not null").orderBy("first_rule").collect()]
+    if not products:
+        return spark.createDataFrame([], "product_name string, account_key bigint, next_run_date date")
+    root = new_run_dir(spark, "parallel_sample_runs")
+    overlapping_samples(spark, warehouse, root, [*((p, DEFAULT_SEED) for p in products), (products[0], DEFAULT_SEED + 1)])
+    state = SampleState(spark, root, warehouse)
+
+    def next_list(product: str) -> DataFrame:
+        day = state.cursor_date(WEEKLY_RUN, product=product)
+        return state.exclusions(WEEKLY_RUN, product).select(F.lit(product).alias("product_name"), "account_key", F.lit(day).alias("next_run_date"))
+
+    return reduce(DataFrame.unionByName, map(next_list, products))
+
+
 def draw_sample_positions_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each Broadband rule's distinct random row positions for the cursor's week (seed 42)."""
     state = _fresh_state(spark, warehouse, "draw_sample_positions")
@@ -304,7 +381,7 @@ def trim_to_quota(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     counts = tagged.groupBy("rule_key").agg(F.count(F.lit(1)).alias("candidates"))
     plan = quota_plan(counts, rules)
     limits = plan.select("rule_key", F.least("quota", "candidates").alias("k"))
-    bucketed = numeric_bucket(tagged, ["rule_key"], "response_id", "__b")
+    bucketed = numeric_bucket(tagged, ["rule_key"], "response_id", "__b", few_groups=True)
     kept = bottom_k_per_group(bucketed, ["rule_key"], limits, "__b", ["response_id"], position="position", few_groups=True)
     return kept.select("rule_key", F.col("position").cast("long"), "response_id", "account_key")
 
@@ -408,3 +485,13 @@ SELECT x_attr_1, x_attr_2, x_attr_3, x_attr_4, x_attr_5, x_attr_6, x_attr_7, x_a
        TIMESTAMP '2024-03-18 06:00:00' AS create_ts, TIMESTAMP '2024-03-18 06:00:00' AS update_ts
 FROM campaign_response
 """
+
+# DuckDB statement of every product's next exclusion list, as if each product had one run alone.
+PARALLEL_SAMPLE_RUNS_SQL = (
+    _SAMPLE_SQL.replace("rules AS (SELECT * FROM sampling_rules WHERE product = 'Broadband')", "rules AS (SELECT * FROM sampling_rules)")
+    .replace("LEFT JOIN odd o ON o.rule_key = c.rule_key - 1", "LEFT JOIN (SELECT o.*, r2.product FROM odd o JOIN rules r2 USING (rule_key)) o ON o.rule_key = c.rule_key - 1 AND o.product = ru.product")
+    + """
+SELECT DISTINCT product_name, account_key, CAST(wk.run_date + INTERVAL 7 DAY AS DATE) AS next_run_date
+FROM sample, wk WHERE account_key IS NOT NULL
+"""
+)

@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campaignflow.functions.dates import within_days
 from campaignflow.functions.text import backfill_when
@@ -30,7 +31,7 @@ from campaignflow.operators.columns import select_by_pattern
 from campaignflow.operators.joins import enrich_left, suffix_of, tag_snapshot, week_window
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
-from campaignflow.sinks.state import VersionedTable
+from campaignflow.sinks.state import SplitTable
 from campaignflow.sinks.tables import replace_table, write_list_partitioned
 from campaignflow.sources.tables import RESPONSE_SCHEMA, read_table, table_path
 
@@ -120,21 +121,43 @@ def merge_bb_group(responses: DataFrame, snapshot: DataFrame, products: Sequence
     )
 
 
-def count_changed(responses: DataFrame, snapshot: DataFrame, products: Sequence[str]) -> int:
-    """Response rows whose broadband group the merge changes (NULL and a value count as different).
+#: What a merged row tells about its merge, beside the response's own columns.
+BEFORE, CHANGED = "x_attr_5_before", "merge_changed"
 
-    Only rows that can match (listed product, all keys present) are joined, and only the key
-    and group columns are read.
+
+def _merged_rows(responses: DataFrame, snapshot: DataFrame, products: Sequence[str]) -> DataFrame:
+    """The responses for ``products`` after the merge, each with its earlier group and whether it changed."""
+    return merge_bb_group(responses.withColumn(BEFORE, F.col("x_attr_5")), snapshot, products, changed_col=CHANGED)
+
+
+def undo_merge(responses: SplitTable, publication: int, audit: AuditLog) -> dict:
+    """Take back the broadband groups that one publication merged in; other merges stay.
+
+    A response gets back its value from just before that merge, unless a later publication changed it
+    again. The restored rows are a new version, which can be undone too. Undoing a merge twice changes
+    nothing more.
     """
-    src = bb_group_source(snapshot).dropDuplicates()
-    keys_present = F.lit(True)
-    for k in MERGE_KEYS:
-        keys_present = keys_present & F.col(k).isNotNull()
-    part = responses.filter(keys_present & F.col("product_name").isin(list(products))).select(
-        *MERGE_KEYS, F.col("x_attr_5").alias("__old")
-    )
-    joined = part.join(src, MERGE_KEYS, "inner")
-    return joined.filter(~F.col("x_attr_5").eqNullSafe(F.col("__old"))).count()
+    with audit.step("undo merge", "campaign_response") as step:
+        schema = StructType.fromDDL(RESPONSE_SCHEMA).add(BEFORE, "string").add(CHANGED, "boolean")
+        row = ["response_id", *MERGE_KEYS]
+
+        def changes(number: int) -> DataFrame:
+            return responses.written_by(number, schema)[1].where(CHANGED)
+
+        products, written = responses.written_by(publication, schema)
+        restored = written.where(CHANGED).groupBy(*row).agg(F.min(F.struct(BEFORE)).alias("restored"))
+        for later in range(publication + 1, responses.publications() + 1):
+            restored = restored.join(changes(later).select(*row).distinct(), row, "left_anti")
+        joined = responses.read(products).join(restored, row, "left")
+        back = F.col("restored").isNotNull()
+        undone = joined.withColumns(
+            {BEFORE: F.col("x_attr_5"), CHANGED: back, "x_attr_5": F.when(back, F.col("restored")[BEFORE]).otherwise(F.col("x_attr_5"))}
+        )
+        run_id, parts, rows = responses.stage(undone.select(*schema.fieldNames()), products)
+        step.row_count = rows.where(CHANGED).count()
+        step.message = f"publication {publication}"
+        responses.publish(run_id, parts)
+    return {"responses": responses.read(), "restored": step.row_count}
 
 
 def _check_products(products: Sequence[str]) -> None:
@@ -147,7 +170,7 @@ def run_weekly_snapshot(
     spark: SparkSession,
     warehouse: str,
     out_root: str,
-    responses: VersionedTable,
+    responses: SplitTable,
     run_date: dt.date | None = None,
     products: Sequence[str] = (DEFAULT_PRODUCT,),
     audit: AuditLog | None = None,
@@ -170,7 +193,7 @@ def run_weekly_snapshot(
         _check_products(products)
         if run_date is None:
             run_date = read_cursor(spark, warehouse)
-        current = responses.read(RESPONSE_SCHEMA)
+        current = responses.read(products)
         catalog = read_table(spark, warehouse, "snapshot_catalog")
         snapshot, first, last = weekly_snapshot(
             current,
@@ -183,8 +206,7 @@ def run_weekly_snapshot(
         # The staged rows show an empty week without the join to the account attributes.
         if stage_week(current, catalog, first, last, products).isEmpty():
             raise EmptyWeek(f"no responses for {list(products)} launched {first} to {last} (archive {suffix_of(last)})")
-        # Staged rows carry only listed products (checked above), so the value check is not repeated.
-        written = write_list_partitioned(snapshot, snapshot_path, "product_name", LISTED_PRODUCTS, check=False)
+        written = write_list_partitioned(snapshot, snapshot_path, "product_name", LISTED_PRODUCTS)
         counts = written.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("ext_account_key").isNull()).alias("no_account"),
@@ -199,26 +221,28 @@ def run_weekly_snapshot(
     if not merge:
         return result
     with audit.step("merge", "campaign_response") as step:
-        merged = merge_bb_group(current, written, products)
-        run_id, staged = responses.state.stage({VersionedTable.PART: merged})
-        table = staged[VersionedTable.PART]
-        changed = count_changed(current, written, products)
+        # Only the products' own rows are written; all others are carried over into the new version.
+        run_id, parts, rows = responses.stage(_merged_rows(current, written, products), products)
+        changed = rows.where(CHANGED).count()
         if after_step:
             after_step("merge")
-        responses.state.publish(responses.key, run_id, [VersionedTable.PART], run_date)
+        publication = responses.publish(run_id, parts, run_date)
         step.row_count = changed
         step.message = "rows whose broadband group changed"
-        result.update(responses=table, changed=changed)
+        result.update(responses=responses.read(), changed=changed, publication=publication)
     return result
 
 
-def _response_table(spark: SparkSession, warehouse: str, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, os.path.join(out_root, "campaign_response"), table_path(warehouse, "campaign_response"))
+def response_table(spark: SparkSession, warehouse: str, root: str) -> SplitTable:
+    """The warehouse's response table, with its changes kept per product under ``root``."""
+    return SplitTable(
+        spark, os.path.join(root, "campaign_response"), table_path(warehouse, "campaign_response"), "product_name", RESPONSE_SCHEMA
+    )
 
 
 def _run(spark: SparkSession, warehouse: str, **kwargs) -> dict:
     root = new_run_dir(spark, "weekly_snapshot")
-    return run_weekly_snapshot(spark, warehouse, root, _response_table(spark, warehouse, root), **kwargs)
+    return run_weekly_snapshot(spark, warehouse, root, response_table(spark, warehouse, root), **kwargs)
 
 
 def weekly_campaign_snapshot_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -234,7 +258,8 @@ def response_bb_group_merge_job(spark: SparkSession, warehouse: str) -> DataFram
 def snapshot_backfill_report_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row: snapshot rows, rows without an account, rows backfilled, response rows changed."""
     r = _run(spark, warehouse, merge=False)
-    changed = count_changed(read_table(spark, warehouse, "campaign_response"), r["snapshot"], [DEFAULT_PRODUCT])
+    responses = read_table(spark, warehouse, "campaign_response").where(F.col("product_name") == DEFAULT_PRODUCT)
+    changed = _merged_rows(responses, r["snapshot"], [DEFAULT_PRODUCT]).where(CHANGED).count()
     return spark.createDataFrame(
         [(r["snapshot_rows"], r["no_account"], r["backfilled"], changed)],
         "snapshot_rows bigint, no_account bigint, backfilled bigint, changed bigint",
@@ -244,7 +269,7 @@ def snapshot_backfill_report_job(spark: SparkSession, warehouse: str) -> DataFra
 def weekly_snapshot_restart_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """A run stopped after writing the snapshot, then rerun: the result of one complete run."""
     root = new_run_dir(spark, "weekly_snapshot_restart")
-    table = _response_table(spark, warehouse, root)
+    table = response_table(spark, warehouse, root)
 
     def stop_after_snapshot(step: str) -> None:
         if step == "snapshot":
@@ -271,7 +296,7 @@ def weekly_snapshot_all_products_job(spark: SparkSession, warehouse: str) -> Dat
     """
     root = new_run_dir(spark, "weekly_snapshot_all_products")
     r = run_weekly_snapshot(
-        spark, warehouse, root, _response_table(spark, warehouse, root), products=LISTED_PRODUCTS, merge=False
+        spark, warehouse, root, response_table(spark, warehouse, root), products=LISTED_PRODUCTS, merge=False
     )
     report = unlisted_product_report(read_table(spark, warehouse, "campaign_response"), r["first"], r["last"])
     replace_table(report, os.path.join(root, "unlisted_products"))
@@ -291,7 +316,7 @@ def snapshot_catchup(
     Stops at the first failing week; returns the last published table, the weeks done and the
     failing week (or None).
     """
-    table = _response_table(spark, warehouse, root)
+    table = response_table(spark, warehouse, root)
     audit = AuditLog(spark, os.path.join(root, "audit"), PROCEDURE)
     done: list[dt.date] = []
     failed = None
@@ -303,7 +328,7 @@ def snapshot_catchup(
             failed = run_date
             break
         done.append(run_date)
-    return table.read(RESPONSE_SCHEMA), done, failed
+    return table.read(), done, failed
 
 
 def snapshot_weekly_catchup_job(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -317,6 +342,21 @@ def snapshot_weekly_catchup_job(spark: SparkSession, warehouse: str) -> DataFram
     return table
 
 
+def weekly_merge_undo_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Three weeks of merges for all products, and the response table once the second one is undone."""
+    root = new_run_dir(spark, "weekly_merge_undo")
+    table, audit = response_table(spark, warehouse, root), AuditLog(spark, os.path.join(root, "audit"), PROCEDURE)
+    first = read_cursor(spark, warehouse)
+    merges = [
+        run_weekly_snapshot(
+            spark, warehouse, os.path.join(root, f"week_{week}"), table,
+            run_date=first + dt.timedelta(days=7 * week), products=LISTED_PRODUCTS, audit=audit,
+        )
+        for week in range(3)
+    ]
+    return undo_merge(table, merges[1]["publication"], audit)["responses"]
+
+
 _WEEK_SQL = """
 WITH cur AS (SELECT last_run_date AS run_date FROM run_cursor WHERE cursor_key = 'WEEKLY_RUN'),
 wk AS (SELECT c.week_start - 5 AS first_day, c.week_start + 1 AS last_day
@@ -359,3 +399,33 @@ WEEKLY_SNAPSHOT_ALL_PRODUCTS_SQL = WEEKLY_CAMPAIGN_SNAPSHOT_SQL.replace(
     "r.product_name = 'Broadband'",
     "r.product_name IN (" + ", ".join(f"'{p}'" for p in LISTED_PRODUCTS) + ")",
 )
+
+
+def _merged_week_sql(source: str, week: int) -> str:
+    """The table ``merge_<week>``: ``source`` after one more week's merge, with each row's earlier group."""
+    match = " AND ".join(f"r.{k} = s.{k}" for k in MERGE_KEYS)
+    return f"""
+days_{week} AS (SELECT c.week_start - 5 AS first_day, c.week_start + 1 AS last_day
+                FROM day_calendar c JOIN cur ON c.day = cur.run_date + {7 * week}),
+source_{week} AS (
+  SELECT DISTINCT {", ".join(f"r.{k}" for k in MERGE_KEYS)},
+         CASE WHEN r.x_attr_5 IS NULL AND e.bb_status = 'L' THEN e.bb_group_curr ELSE r.x_attr_5 END AS v
+  FROM {source} r
+  JOIN days_{week} d ON CAST(r.launch_ts AS DATE) BETWEEN d.first_day AND d.last_day
+  JOIN snapshot_catalog k ON substr(trim(k.table_name), 23, 6) = strftime(d.last_day, '%d%m%y')
+  LEFT JOIN account_extract e ON r.account_key = e.ext_account_key
+  WHERE r.product_name IN ({", ".join(f"'{p}'" for p in LISTED_PRODUCTS)})),
+merge_{week} AS (
+  SELECT r.* REPLACE (CASE WHEN s.campaign_id IS NOT NULL THEN s.v ELSE r.x_attr_5 END AS x_attr_5),
+         r.x_attr_5 AS before_{week}, s.campaign_id IS NOT NULL AND s.v IS DISTINCT FROM r.x_attr_5 AS changed_{week}
+  FROM {source} r LEFT JOIN source_{week} s ON {match})"""
+
+
+# DuckDB statement of the response table after three weeks' merges, the second of them undone.
+WEEKLY_MERGE_UNDO_SQL = f"""
+WITH cur AS (SELECT last_run_date AS run_date FROM run_cursor WHERE cursor_key = 'WEEKLY_RUN'),
+{_merged_week_sql("campaign_response", 0)},{_merged_week_sql("merge_0", 1)},{_merged_week_sql("merge_1", 2)}
+SELECT * EXCLUDE (before_0, changed_0, before_1, changed_1, before_2, changed_2)
+         REPLACE (CASE WHEN changed_1 AND NOT changed_2 THEN before_1 ELSE x_attr_5 END AS x_attr_5)
+FROM merge_2
+"""

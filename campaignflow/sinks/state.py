@@ -1,9 +1,13 @@
 """Published run state: tables that change as one unit, with the publication written last.
 
-Each run writes its tables to a folder of its own, then appends one row to a small manifest
-table. Readers follow the newest manifest row of their state key, so a run that stops before
-publishing leaves the previous state readable and unchanged, and a rerun simply writes a new
-folder. Nothing is overwritten in place.
+Each run writes its tables to a folder of its own, then adds one entry to a small log. An entry names
+every current table, so readers open the newest one only. A run that stops before publishing leaves the
+previous state readable and unchanged, and a rerun simply writes a new folder. Nothing is overwritten in
+place.
+
+Runs may overlap. When another run has published since this one read the state, the two are merged table
+by table: if they wrote different tables, both stay; if they wrote or read the same one, the later run
+fails with :class:`PublishConflict` and changes nothing.
 """
 
 from __future__ import annotations
@@ -11,15 +15,24 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignflow.sinks.entries import EntryLog
 from campaignflow.sinks.storage import path_exists
 
-MANIFEST_SCHEMA = "state_key string, seq bigint, run_id string, run_date date, published_ts timestamp_ntz, parts string"
+
+class PublishConflict(RuntimeError):
+    """Another run has published a table that this run wrote or built on."""
+
+
+def folder_name(name: str) -> str:
+    """``name`` with every character but letters, digits and ``_.-`` spelled as its code."""
+    return "".join(ch if ch.isascii() and (ch.isalnum() or ch in "_.-") else f"_{ord(ch):x}_" for ch in name)
 
 
 class PublishedState:
@@ -29,32 +42,23 @@ class PublishedState:
         self.spark = spark
         self.root = root
         self.initial = dict(initial or {})
-        self.manifest = os.path.join(root, "_published")
-        self._seen: dict[str, object] = {}
-
-    def _latest(self, state_key: str):
-        """The newest manifest row of ``state_key``; remembered until this object publishes."""
-        if state_key in self._seen:
-            return self._seen[state_key]
-        latest = None
-        if path_exists(self.spark, self.manifest):
-            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-            rows = m.filter(F.col("state_key") == state_key).orderBy(F.col("seq").desc()).limit(1).collect()
-            latest = rows[0] if rows else None
-        self._seen[state_key] = latest
-        return latest
-
-    def next_seq(self, state_key: str) -> int:
-        latest = self._latest(state_key)
-        return 1 if latest is None else latest["seq"] + 1
+        self._seen: dict[str, dict] = {}
+
+    def log(self, state_key: str) -> EntryLog:
+        """Every publication of ``state_key``."""
+        return EntryLog(self.spark, os.path.join(self.root, "_published", folder_name(state_key)))
+
+    def _latest(self, state_key: str) -> dict:
+        """The newest entry of ``state_key``; remembered until this object publishes."""
+        if state_key not in self._seen:
+            log = self.log(state_key)
+            last = log.last()
+            self._seen[state_key] = log.read(last) if last else {"seq": 0, "parts": {}, "run_date": None}
+        return self._seen[state_key]
 
     def paths(self, state_key: str) -> dict[str, str]:
         """Location of each table in the current state (the initial tables before any run)."""
-        latest = self._latest(state_key)
-        if latest is None:
-            return dict(self.initial)
-        parts = latest["parts"].split(",") if latest["parts"] else []
-        found = {p.rpartition("/")[2]: os.path.join(self.root, p) for p in parts}
+        found = {name: os.path.join(self.root, path) for name, path in self._latest(state_key)["parts"].items()}
         return {**self.initial, **found}
 
     def read(self, state_key: str, part: str, schema=None) -> DataFrame:
@@ -63,8 +67,8 @@ class PublishedState:
         return reader.parquet(path)
 
     def run_date(self, state_key: str) -> dt.date | None:
-        latest = self._latest(state_key)
-        return None if latest is None else latest["run_date"]
+        day = self._latest(state_key)["run_date"]
+        return None if day is None else dt.date.fromisoformat(day)
 
     def stage(self, parts: dict[str, DataFrame], run_id: str | None = None) -> tuple[str, dict[str, DataFrame]]:
         """Write each table to a run folder (not yet visible) and return them read back.
@@ -74,25 +78,45 @@ class PublishedState:
         run_id = run_id or uuid.uuid4().hex
         written = {}
         for name, df in parts.items():
-            path = os.path.join(self.root, run_id, name)
+            path = os.path.join(self.root, run_id, folder_name(name))
             df.write.mode("errorifexists").parquet(path)
             written[name] = self.spark.read.schema(df.schema).parquet(path)
         return run_id, written
 
-    def publish(self, state_key: str, run_id: str, parts: list[str], run_date: dt.date | None = None,
-                dropped: Sequence[str] = ()) -> int:
-        """Make a staged run the current state: one manifest row, written last.
+    def publish(self, state_key: str, run_id: str, parts: Iterable[str] | Mapping[str, str], run_date: dt.date | None = None,
+                dropped: Sequence[str] = (), reads: Sequence[str] | None = ()) -> int:
+        """Make a staged run the current state: one entry, written last. Returns the entry's number.
 
-        Tables that this run did not write stay current as they were, except those in ``dropped``.
+        ``parts`` names the staged tables, or gives each one's folder under ``root``. Tables that this run
+        did not write stay as they are, except those in ``dropped``. ``reads`` names further tables that
+        the run built on; None stands for all. A publication of any of these since this object read the
+        state is a conflict.
         """
-        seq = self.next_seq(state_key)
-        latest = self._latest(state_key)
-        earlier = latest["parts"].split(",") if latest is not None and latest["parts"] else []
-        parts = [p for p in earlier if p.rpartition("/")[2] not in (*parts, *dropped)] + [f"{run_id}/{p}" for p in parts]
-        row = (state_key, seq, run_id, run_date, dt.datetime.now(), ",".join(parts))
-        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
-        self._seen.pop(state_key, None)
-        return seq
+        own = dict(parts) if isinstance(parts, Mapping) else {p: f"{run_id}/{folder_name(p)}" for p in parts}
+        seen = self._latest(state_key)
+        log, current = self.log(state_key), seen
+        self._seen.pop(state_key)
+        while True:
+            last = log.last(current["seq"])
+            if last > current["seq"]:
+                current = log.read(last)
+                changed = {
+                    name for name in {*seen["parts"], *current["parts"]}
+                    if seen["parts"].get(name) != current["parts"].get(name)
+                }
+                clash = changed if reads is None else changed & {*own, *dropped, *reads}
+                if clash:
+                    raise PublishConflict(f"{sorted(clash)} of {state_key} changed in publication {last} while this run was working")
+            kept = {name: path for name, path in current["parts"].items() if name not in dropped}
+            entry = {
+                "seq": last + 1,
+                "run_id": run_id,
+                "run_date": None if run_date is None else run_date.isoformat(),
+                "published_ts": dt.datetime.now().isoformat(),
+                "parts": {**kept, **own},
+            }
+            if log.create(last + 1, entry):
+                return last + 1
 
 
 class VersionedTable:
@@ -120,6 +144,74 @@ class VersionedTable:
         return written[self.PART]
 
 
+class SplitTable:
+    """A table whose versions are made of parts, one for each changed value of ``column``.
+
+    The initial table stays where it is. A change writes the rows of the changed values only; all other
+    parts, and what is left of the initial table, are carried over into the next version. Rows whose
+    ``column`` is NULL always come from the initial table.
+    """
+
+    _PART = "__part"
+
+    def __init__(self, spark: SparkSession, root: str, initial_path: str, column: str, schema: StructType | str, key: str = "current"):
+        self.state = PublishedState(spark, root)
+        self.key = key
+        self.column = column
+        self.initial_path = initial_path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read(self, values: Sequence[str] | None = None) -> DataFrame:
+        """The current version, or only its rows of ``values``."""
+        paths = self.state.paths(self.key)
+        reader = self.state.spark.read.schema(self.schema)
+        value = F.col(self.column)
+        parts = [path for name, path in paths.items() if values is None or name in values]
+        frames = []
+        if values is None or not set(values) <= set(paths):
+            kept = F.coalesce(~value.isin(list(paths)), F.lit(True)) if paths else F.lit(True)
+            frames.append(reader.parquet(self.initial_path).filter(kept if values is None else kept & value.isin(list(values))))
+        if parts:
+            frames.append(reader.parquet(*parts))
+        return reduce(DataFrame.unionByName, frames)
+
+    def stage(self, rows: DataFrame, values: Sequence[str]) -> tuple[str, dict[str, str], DataFrame]:
+        """Write the new rows of ``values`` (not yet visible), with any further columns that they carry.
+
+        Returns the run's id, each value's folder, and the rows read back.
+        """
+        spark, run_id = self.state.spark, uuid.uuid4().hex
+        folder = os.path.join(self.state.root, run_id)
+        number = F.array_position(F.array(*(F.lit(v) for v in values)), F.col(self.column)).cast("int")
+        rows.withColumn(self._PART, number).write.partitionBy(self._PART).parquet(folder)
+        parts = {v: f"{run_id}/{self._PART}={k}" for k, v in enumerate(values, 1)}
+        absent = [v for v, path in parts.items() if not path_exists(spark, os.path.join(self.state.root, path))]
+        if absent:  # values without any row share one empty part
+            rows.limit(0).write.parquet(os.path.join(folder, "empty"))
+            parts.update(dict.fromkeys(absent, f"{run_id}/empty"))
+        return run_id, parts, self._written(parts, rows.schema)
+
+    def _written(self, parts: Mapping[str, str], schema: StructType) -> DataFrame:
+        paths = sorted({os.path.join(self.state.root, path) for path in parts.values()})
+        reader = self.state.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else self.state.spark.createDataFrame([], schema)
+
+    def publications(self) -> int:
+        """How many versions have been published."""
+        return self.state.log(self.key).last()
+
+    def written_by(self, publication: int, schema: StructType) -> tuple[list[str], DataFrame]:
+        """The values that a publication wrote, and their rows as it left them, read with ``schema``."""
+        log = self.state.log(self.key)
+        before = log.read(publication - 1)["parts"] if publication > 1 else {}
+        parts = {v: path for v, path in log.read(publication)["parts"].items() if before.get(v) != path}
+        return sorted(parts), self._written(parts, schema)
+
+    def publish(self, run_id: str, parts: Mapping[str, str], run_date: dt.date | None = None) -> int:
+        """Make staged parts the current ones of their values."""
+        return self.state.publish(self.key, run_id, parts, run_date)
+
+
 class HistoryTable:
     """A table of loads, one per value of ``partition``, kept under ``root``.
 
@@ -162,10 +254,12 @@ class HistoryTable:
 
         Earlier positions stay, and one call drops at most one load. Returns it with its number of rows.
         """
-        values = self.values()
+        state = self._state()
+        values = sorted(state.paths(self.KEY))
         if len(values) <= max_loads:
             return None, 0
-        value, state = values[position - 1], self._state()
+        value = values[position - 1]
         removed = state.read(self.KEY, value, self.schema).count()
-        state.publish(self.KEY, uuid.uuid4().hex, [], dropped=[value])
+        # The choice rests on all live loads, so none of them may have changed meanwhile.
+        state.publish(self.KEY, uuid.uuid4().hex, [], dropped=[value], reads=None)
         return value, removed

@@ -7,12 +7,20 @@ table or a new version.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignflow.sinks.state import PublishedState
+
+_TABLE = "table"
+
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by :func:`replace_table`, with the writer's column order and types."""
@@ -52,16 +60,32 @@ class UnlistedPartitionValue(ValueError):
     """A row carries a partition value outside the table's declared list."""
 
 
-def write_list_partitioned(
-    df: DataFrame, path: str, column: str, allowed: Sequence[str], check: bool = True
-) -> DataFrame:
-    """Replace a table split by ``column`` into a fixed list of values.
+_NOT_LISTED = "is not one of the listed partitions"
+
+
+def write_list_partitioned(df: DataFrame, path: str, column: str, allowed: Sequence[str]) -> DataFrame:
+    """Replace a table split by ``column`` into a fixed list of values; returns it read back.
 
-    As a list-partitioned table without a default partition, any other value (NULL included) is
-    an error, raised before anything is written.
+    As in a list-partitioned table without a default partition, any other value (NULL included) is an
+    error. The write itself checks every row. Versions are kept under ``path`` and published once they
+    are complete, so after an error :func:`read_list_partitioned` still gives the old table.
     """
-    if check:
-        bad = df.filter(~F.coalesce(F.col(column).isin(list(allowed)), F.lit(False))).select(column).limit(1).collect()
-        if bad:
-            raise UnlistedPartitionValue(f"{column} value {bad[0][0]!r} is not one of the listed partitions")
-    return replace_table(df, path, [column])
+    value = F.col(column)
+    said = F.concat(F.lit(f"{column} value "), F.coalesce(value.cast("string"), F.lit("NULL")), F.lit(f" {_NOT_LISTED}"))
+    listed = F.coalesce(value.isin(list(allowed)), F.lit(False))
+    checked = df.withColumn(column, F.when(listed, value).otherwise(F.raise_error(said)))
+    state, run_id = PublishedState(df.sparkSession, path), uuid.uuid4().hex
+    try:
+        checked.write.partitionBy(column).parquet(os.path.join(path, run_id))
+    except PySparkException as error:
+        found = re.search(rf"{re.escape(column)} value .*? {_NOT_LISTED}", str(error))
+        if found:
+            raise UnlistedPartitionValue(found[0]) from error
+        raise
+    state.publish(_TABLE, run_id, {_TABLE: run_id})
+    return read_list_partitioned(df.sparkSession, path, df.schema)
+
+
+def read_list_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete version written by :func:`write_list_partitioned`."""
+    return read_back(spark, PublishedState(spark, path).paths(_TABLE)[_TABLE], schema)

@@ -21,6 +21,8 @@ CASES = [
     (weekly_snapshot.snapshot_backfill_report_job, weekly_snapshot.SNAPSHOT_BACKFILL_REPORT_SQL),
     (weekly_snapshot.weekly_snapshot_restart_job, weekly_snapshot.RESPONSE_BB_GROUP_MERGE_SQL),
     (weekly_snapshot.weekly_snapshot_all_products_job, weekly_snapshot.WEEKLY_SNAPSHOT_ALL_PRODUCTS_SQL),
+    (weekly_snapshot.weekly_merge_undo_job, weekly_snapshot.WEEKLY_MERGE_UNDO_SQL),
+    (weekly_sample.parallel_sample_runs_job, weekly_sample.PARALLEL_SAMPLE_RUNS_SQL),
     (weekly_sample.weekly_stratified_sample_job, weekly_sample.WEEKLY_STRATIFIED_SAMPLE_SQL),
     (weekly_sample.sample_quota_plan_job, weekly_sample.SAMPLE_QUOTA_PLAN_SQL),
     (weekly_sample.sample_run_state_job, weekly_sample.SAMPLE_RUN_STATE_SQL),

@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from campaignflow.plans import consent_feed, estimates, propensity, weekly_sample, weekly_snapshot
+from campaignflow.sinks.audit import read_audit
 from campaignflow.sinks.storage import path_exists
 from campaignflow.sources.tables import CONSENT_SCHEMA, RESPONSE_SCHEMA, read_table
 from campaignflow.streaming import jobs as streams
@@ -37,7 +38,7 @@ def test_sample_stop_leaves_state_and_rerun_moves_cursor_once(spark, small):
     assert state.cursor_date(weekly_sample.WEEKLY_RUN) == start + dt.timedelta(days=7)
     second = weekly_sample.run_weekly_sample(spark, small, state)
     assert second["run_date"] == start + dt.timedelta(days=7)
-    audit = spark.read.parquet(os.path.join(state.root, "audit")).orderBy("start_ts").collect()
+    audit = read_audit(spark, os.path.join(state.root, "audit")).collect()
     assert [r.status for r in audit] == ["FAILED", "SUCCESS", "SUCCESS"]  # the stopped run published nothing
 
 
@@ -45,7 +46,7 @@ def test_failed_sample_run_is_audited_and_raised(spark, small):
     state = weekly_sample.SampleState(spark, fresh("sample-fail"), small)
     with pytest.raises(ValueError):
         weekly_sample.run_weekly_sample(spark, small, state, run_date=dt.date(2030, 1, 1))
-    audit = spark.read.parquet(os.path.join(state.root, "audit")).collect()
+    audit = read_audit(spark, os.path.join(state.root, "audit")).collect()
     assert [r.status for r in audit] == ["FAILED"]
     assert state.run_date(weekly_sample.WEEKLY_RUN) is None
 
@@ -63,13 +64,13 @@ def test_consecutive_samples_never_share_accounts(spark, medium):
 
 def test_snapshot_checks_before_writing(spark, small):
     root = fresh("snapshot")
-    table = weekly_snapshot.VersionedTable(spark, os.path.join(root, "responses"), os.path.join(small, "campaign_response.parquet"))
+    table = weekly_snapshot.response_table(spark, small, root)
     with pytest.raises(weekly_snapshot.UnlistedProduct):
         weekly_snapshot.run_weekly_snapshot(spark, small, root, table, products=("Home Phone",))
     with pytest.raises(weekly_snapshot.EmptyWeek):
         weekly_snapshot.run_weekly_snapshot(spark, small, root, table, run_date=dt.date(2023, 11, 6))
     assert not path_exists(spark, os.path.join(root, "weekly_snapshot"))
-    assert table.path().endswith("campaign_response.parquet")
+    assert table.publications() == 0
 
 
 def test_feed_run_audits_each_step(spark, small):

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from campaignflow.operators.sampling import draw_sample, sample_plan
+from campaignflow.operators.sampling import draw_sample, flag_excluded, sample_plan
 from campaignflow.plans import reports, tiers, weekly_sample, weekly_snapshot
 from campaignflow.sources.tables import read_table
 
@@ -36,7 +36,8 @@ def sample_frame(spark, warehouse):
         dt.date(2024, 3, 18),
         ("Broadband",),
     )
-    plan, eligible, hist = sample_plan(tagged, rules, read_table(spark, warehouse, "sampled_accounts"), 42)
+    flagged = flag_excluded(tagged, read_table(spark, warehouse, "sampled_accounts"), 42)
+    plan, eligible, hist = sample_plan(flagged, rules)
     return draw_sample(eligible, hist, plan)
 
 
