@@ -177,14 +177,26 @@ def consent_history_load_job(spark: SparkSession, warehouse: str) -> DataFrame:
     return feed.history()
 
 
-def consent_history_retention_job(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Load dates left, with their row counts, after six weekly loads each followed by retention."""
-    feed = _feed(spark, "consent_history_retention")
+def _retained_history(spark: SparkSession, warehouse: str, job: str, load_dates: Sequence[dt.date]) -> ConsentFeed:
+    """A feed after loads of one extract, each followed by retention."""
+    feed = _feed(spark, job)
     consent = _consent(spark, warehouse)
-    feed.run(consent, RETENTION_LOAD_DATES[0], steps=("extract",))
-    for d in RETENTION_LOAD_DATES:
+    feed.run(consent, load_dates[0], steps=("extract",))
+    for d in load_dates:
         feed.run(consent, d, steps=("history", "retention"))
-    return feed.history_counts()
+    return feed
+
+
+def consent_history_retention_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Load dates left, with their row counts, after six weekly loads each followed by retention."""
+    return _retained_history(spark, warehouse, "consent_history_retention", RETENTION_LOAD_DATES).history_counts()
+
+
+def expired_history_files_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Files that the history no longer uses after six weekly loads and a second load of the last date."""
+    dates = [*RETENTION_LOAD_DATES, RETENTION_LOAD_DATES[-1]]
+    unused = _retained_history(spark, warehouse, "expired_history_files", dates).loads.unused_loads()
+    return unused.withColumn("load", F.to_date("load")).withColumnRenamed("load", HISTORY_PARTITION)
 
 
 def job_audit_log_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -216,11 +216,12 @@ class HistoryTable:
     """A table of loads, one per value of ``partition``, kept under ``root``.
 
     The list of live loads is published with the data, so every session sees the same history and an
-    expired load cannot come back. The files of replaced and expired loads are no longer read; removing
-    them is left to the storage's own clean-up.
+    expired load cannot come back. The files of replaced and expired loads are no longer read;
+    :meth:`unused_loads` lists them for the storage's own clean-up.
     """
 
     KEY = "history"
+    UNUSED = "load_no int, load string, reason string, row_count bigint, file_paths array<string>"
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partition: str):
         self.spark = spark
@@ -263,3 +264,32 @@ class HistoryTable:
         # The choice rests on all live loads, so none of them may have changed meanwhile.
         state.publish(self.KEY, uuid.uuid4().hex, [], dropped=[value], reads=None)
         return value, removed
+
+    def unused_loads(self) -> DataFrame:
+        """(load_no, load, reason, row_count, file_paths) of the loads that the history no longer reads.
+
+        ``load_no`` counts all loads in their order. A load is ``REPLACED`` by a later one of the same value,
+        or ``EXPIRED``. Nothing is deleted, and folders of runs that stopped before publishing are not listed.
+        """
+        log = self._state().log(self.KEY)
+        last = log.last()
+        if not last:
+            return self.spark.createDataFrame([], self.UNUSED)
+        entries = self.spark.read.schema("seq bigint, parts map<string, string>").json([log.file(n) for n in range(1, last + 1)])
+        named = entries.select("seq", F.explode("parts").alias("load", "path"))
+        loads = named.groupBy("load", "path").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+        by_load = Window.partitionBy("load").orderBy("first")
+        replaced = F.coalesce(F.lead("first").over(by_load) == F.col("last") + 1, F.lit(False))
+        dated = loads.select(
+            F.row_number().over(Window.orderBy("first")).alias("load_no"),  # one row per load
+            "load",
+            F.when(replaced, "REPLACED").otherwise("EXPIRED").alias("reason"),
+            "path",
+            "last",
+        )
+        unused = dated.where(F.col("last") < last).orderBy("load_no").collect()
+        rows = []
+        for load in unused:
+            stored = self.spark.read.schema(self.schema).parquet(os.path.join(self.root, load["path"]))
+            rows.append((load["load_no"], load["load"], load["reason"], stored.count(), stored.inputFiles()))
+        return self.spark.createDataFrame(rows, self.UNUSED)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignflow.operators.ranking import numeric_bucket
-from campaignflow.plans import weekly_snapshot
+from campaignflow.plans import consent_feed, weekly_snapshot
 from campaignflow.plans.weekly_sample import WEEKLY_RUN, SampleState, run_weekly_sample
 from campaignflow.sinks.audit import AuditLog
 from campaignflow.sinks.state import PublishConflict, PublishedState, SplitTable
@@ -146,3 +146,15 @@ def test_far_off_values_leave_the_buckets_even(spark):
     assert len(sizes) == 16 and max(sizes) <= 500
     out_of_order = bucketed.alias("x").groupBy("b").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("b").collect()
     assert all(a.hi < b.lo for a, b in zip(out_of_order, out_of_order[1:]))
+
+
+def test_unused_history_files_can_go(spark, small):
+    feed = consent_feed._retained_history(spark, small, "test", [*consent_feed.RETENTION_LOAD_DATES, consent_feed.RETENTION_LOAD_DATES[-1]])
+    unused = feed.loads.unused_loads().collect()
+    assert [(r.load_no, r.reason) for r in unused] == [(2, "EXPIRED"), (3, "EXPIRED"), (4, "EXPIRED"), (6, "REPLACED")]
+    live = set(feed.history().inputFiles())
+    for r in unused:
+        stored = spark.read.parquet(*r.file_paths)
+        assert stored.count() == r.row_count == spark.read.parquet(feed.extract_path).count()
+        assert {str(d[0]) for d in stored.select("load_date").distinct().collect()} == {r.load}
+        assert not live & set(r.file_paths)
