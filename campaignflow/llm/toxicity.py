@@ -2,7 +2,8 @@
 
 All words of the examples count. A word's weight is its TF-IDF, raised by how strongly the word goes
 with toxic examples, so rare toxic words are heard and the other words still tell texts apart. Every
-document is compared with all examples through an inverted index, so the search is exact.
+document is compared with the examples through a block-max inverted index: blocks of examples that cannot
+hold one of the nearest are passed over, so the search is exact without scoring them all.
 Neighbours vote by distance, and the votes are calibrated on the examples themselves.
 
 * Null and empty texts, and texts without a word of the examples, get the rate of toxic examples among
@@ -16,7 +17,7 @@ Neighbours vote by distance, and the votes are calibrated on the examples themse
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,48 +30,95 @@ from campaignflow.llm.storage import read_corpus_table, staged
 #: At most this many labelled documents, chosen by a hash of their ids, serve as examples.
 EXAMPLES = 20_000
 NEIGHBOURS = 15
-#: Terms in more than this share of the examples are unpacked to full rows, which are faster to add.
-COMMON = 0.08
+#: Terms in more than this share of the examples are common: they have a dense table instead of postings.
+COMMON = 0.12
+#: Examples in a block of the index.
+BLOCK = 64
 TOXIC_FROM = 0.3
 
 
+#: Cosines that differ by less than this count as equal.
+SAME = 1e-6
+
+
 @dataclass
 class ExampleIndex:
-    """TF-IDF unit vectors of the examples by term; full rows of common terms are unpacked on first use."""
+    """Block-max inverted index over the unit vectors of the examples.
+
+    Examples of like common words stand in one block. Rare terms have postings. Common terms have a dense
+    table, and with it the highest weight of every term in every block, which bounds what a block's
+    examples can reach.
+    """
 
     ids: np.ndarray
     toxic: np.ndarray
     starts: np.ndarray
     holders: np.ndarray
     weights: np.ndarray
-    common: dict[int, np.ndarray] = field(default_factory=dict)
+    place: np.ndarray
+    common: np.ndarray
+    highest: np.ndarray
 
     @classmethod
     def build(cls, vectors: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int) -> ExampleIndex:
         """``vectors``: (id, toxic, term numbers ascending, unit weights)."""
-        owners = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[2]) for v in vectors])
-        numbers = np.concatenate([v[2] for v in vectors]).astype(np.int32)
-        order = np.argsort(numbers, kind="stable")
-        starts = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=terms))])
-        weights = np.concatenate([v[3] for v in vectors]).astype(np.float32)[order]
-        ids, toxic = np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64)
-        return cls(ids, toxic, starts, owners[order], weights)
+        owners = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
+        numbers = np.concatenate([v[2] for v in vectors]).astype(np.int64)
+        weights = np.concatenate([v[3] for v in vectors]).astype(np.float32)
+        frequent = np.nonzero(np.bincount(numbers, minlength=terms) > COMMON * len(vectors))[0]
+        place = np.full(terms, -1, np.int32)
+        place[frequent] = np.arange(len(frequent))
+
+        dense = np.zeros((len(vectors), len(frequent)), np.float32)
+        among = place[numbers] >= 0
+        dense[owners[among], place[numbers[among]]] = weights[among]
+        order = np.lexsort(np.argsort(-dense, axis=1, kind="stable")[:, 2::-1].T) if len(frequent) else np.arange(len(vectors))
+        blocks = -(-len(vectors) // BLOCK)
+        common = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
+        common[: len(vectors)] = dense[order]
+        common = common.reshape(blocks, BLOCK, len(frequent))
+
+        moved = np.empty(len(vectors), np.int32)
+        moved[order] = np.arange(len(vectors))
+        by_term = np.nonzero(~among)[0]
+        by_term = by_term[np.argsort(numbers[by_term], kind="stable")]
+        ids, toxic = np.array([v[0] for v in vectors], np.int64)[order], np.array([v[1] for v in vectors], np.int64)[order]
+        starts = np.searchsorted(numbers[by_term], np.arange(terms + 1))
+        return cls(ids, toxic, starts, moved[owners[by_term]], weights[by_term], place, common, common.max(axis=1).T.copy())
+
+    def _rare(self, terms: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """What the rare terms add to every example's cosine, by block."""
+        first = self.starts[terms]
+        sizes = self.starts[terms + 1] - first
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        added = self.weights[at] * np.repeat(unit, sizes)
+        return np.bincount(self.holders[at], weights=added, minlength=self.common.shape[0] * BLOCK).reshape(-1, BLOCK)
 
     def nearest(self, terms: np.ndarray, unit: np.ndarray, k: int) -> list[tuple[float, int, int]]:
-        """The k examples of highest positive cosine as (cosine, id, toxic), nearest first."""
-        cosines = np.zeros(len(self.ids))
-        for term, weight, start, end in zip(*(a.tolist() for a in (terms, unit, self.starts[terms], self.starts[terms + 1])), strict=True):
-            if end - start > COMMON * len(cosines):
-                if term not in self.common:
-                    self.common[term] = np.zeros(len(cosines), np.float32)
-                    self.common[term][self.holders[start:end]] = self.weights[start:end]
-                cosines += self.common[term] * weight
-            else:
-                cosines[self.holders[start:end]] += self.weights[start:end] * weight
-        least = np.partition(cosines, -k)[-k] - 1e-12 if len(cosines) > k else 0.0
-        rows = np.nonzero((cosines > 0) & (cosines >= least))[0]
-        found = [(float(cosines[r]), int(self.ids[r]), int(self.toxic[r])) for r in rows]
-        return sorted(found, key=lambda f: (-round(f[0], 12), f[1]))[:k]
+        """The k examples of highest positive cosine as (cosine, id, toxic), nearest first.
+
+        Blocks are scored from the highest bound down, until no bound reaches the k-th best cosine.
+        """
+        place = self.place[terms]
+        rare = self._rare(terms[place < 0], unit[place < 0])
+        own = np.zeros(len(self.highest), np.float32)
+        own[place[place >= 0]] = unit[place >= 0]
+        bounds = rare.max(axis=1) + own @ self.highest + SAME
+        order = np.argsort(-bounds)
+        best, rows, least, done, step = np.zeros(0), np.zeros(0, np.int64), SAME, 0, 8
+        while done < len(order) and bounds[order[done]] >= least:
+            blocks = order[done : done + step]
+            blocks = blocks[bounds[blocks] >= least]
+            cosines = rare[blocks] + self.common[blocks] @ own
+            block, row = np.nonzero(cosines >= least)
+            best = np.concatenate([best, cosines[block, row]])
+            rows = np.concatenate([rows, blocks[block] * BLOCK + row])
+            if len(best) > k:
+                least = max(SAME, np.partition(best, -k)[-k] - SAME)
+                best, rows = best[best >= least], rows[best >= least]
+            done, step = done + step, min(2 * step, 32)
+        found = [(float(c), int(self.ids[r]), int(self.toxic[r])) for c, r in zip(best, rows, strict=True)]
+        return sorted(found, key=lambda f: (-round(f[0] / SAME), f[1]))[:k]
 
 
 def vote(neighbours: list[tuple[float, int, int]]) -> float:
@@ -118,6 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     ``labels`` (doc_id, toxic) are the rows to learn from. ``evidence`` lists the ids of the labelled
     examples that voted, nearest first.
     """
+    docs = docs.select("doc_id", "text")  # other columns may bear the labels' names
     sample = staged(
         labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(examples), "examples"
     )
