@@ -81,7 +81,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, c
     reachable by links; that one representative of each group is ``kept``.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<float>"), "label")
-    comparable = _usable(F.col("embedding")) & F.col("label").isNotNull()
+    comparable = _usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     usable = vectors.where(comparable)
     width = usable.agg(F.max(F.size("embedding"))).first()[0]
     nothing = [F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")]
@@ -110,7 +110,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, c
     )
     linked = usable.join(grouped, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     unlinked = vectors.where(~comparable).select("vec_id", *nothing)
-    return linked.unionByName(unlinked).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(unlinked).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _deal(distinct: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:

@@ -60,6 +60,8 @@ def identify_languages(texts: DataFrame, model: TextModel) -> DataFrame:
     if not model.classes:
         nothing = [F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")]
         return texts.select(*others, *nothing, F.lit(False).alias("accepted"))
+    # The other columns travel in one, so that no names clash.
+    texts = texts.select(F.struct(F.lit(0).alias("none"), *others).alias("row"), "text", "declared", "host")
     count = len(model.classes)
     rows = staged(add_fits(texts.withColumn("suffix", F.substring_index("host", ".", -1)), model), "text_fits")
     fits = [F.get("fits", F.lit(k)) * F.least("n_features", F.lit(TEXT_WEIGHT)) for k in range(count)]
@@ -89,7 +91,7 @@ def identify_languages(texts: DataFrame, model: TextModel) -> DataFrame:
     best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(n).alias("name")) for p, n in zip(_shares(scores), model.classes, strict=True))))
     found = rows.join(priors, "host", "left").withColumn("best", F.when(F.col("n_features") > 0, best))
     return found.select(
-        *others,
+        *(F.col("row")[c].alias(c) for c in others),
         F.col("best.name").alias("language"),
         F.col("best.p").alias("probability"),
         F.coalesce(F.col("best.p") >= MIN_PROBABILITY, F.lit(False)).alias("accepted"),

@@ -36,21 +36,25 @@ def domain_of(quality: Column, toxic: Column) -> Column:
 
 
 def add_memberships(docs: DataFrame, labels: DataFrame, domains: list[str], examples: int = EXAMPLES) -> DataFrame:
-    """(doc_id, tokens, m0, m1, ...): words of each document and its posterior for each of ``domains``."""
+    """(doc_id, tokens, m0, m1, ...): words of each document and its posterior for each of ``domains``.
+
+    A column ``row`` of ``docs`` passes through.
+    """
+    kept = ["doc_id", *(c for c in docs.columns if c == "row")]
     sample = labels.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "domain").limit(examples)
     sample = staged(sample.select("doc_id", F.col("domain").alias("label")), "labelled")
-    model = train(docs.join(F.broadcast(sample), "doc_id").select("label", "text"), words)
+    model = train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text"), words)
     seen = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    rows = add_fits(docs.select("doc_id", "text"), model)
+    rows = add_fits(docs.select(*kept, "text"), model)
     weight = F.least("n_features", F.lit(TEXT_WEIGHT))
     scores = {c: F.get("fits", F.lit(k)) * weight + float(np.log(seen[c])) for k, c in enumerate(model.classes)}
     if not scores:
-        return rows.select("doc_id", F.col("n_features").alias("tokens"), *(F.lit(0.0).alias(f"m{k}") for k in range(len(domains))))
+        return rows.select(*kept, F.col("n_features").alias("tokens"), *(F.lit(0.0).alias(f"m{k}") for k in range(len(domains))))
     top = F.array_max(F.array(*scores.values()))
     parts = {c: F.exp(s - top) for c, s in scores.items()}
     whole = F.aggregate(F.array(*parts.values()), F.lit(0.0), lambda a, b: a + b)
     members = [(parts[d] / whole if d in parts else F.lit(0.0)).alias(f"m{k}") for k, d in enumerate(domains)]
-    return rows.select("doc_id", F.col("n_features").alias("tokens"), *members)
+    return rows.select(*kept, F.col("n_features").alias("tokens"), *members)
 
 
 def fit_rates(members: DataFrame, weights: list[float]) -> Column:
@@ -86,7 +90,7 @@ def fit_rates(members: DataFrame, weights: list[float]) -> Column:
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """(doc_id, tokens, m0.., rate, copies) for every row of ``docs`` (doc_id, text).
+    """(doc_id, tokens, m0.., rate, copies) for every row of ``docs`` (doc_id, text, and row if it has one).
 
     ``labels`` has doc_id and domain; ``targets`` maps domains to their shares of all tokens.
     ``copies`` is the rate rounded up or down by a hash of the id, so that its mean is the rate.

@@ -7,7 +7,7 @@ already differ by more than the radius. The search is exact.
 * Null, empty and blank texts have fingerprint zero and are linked like any other.
 * Texts with fewer words than a shingle are one shingle.
 * Equal fingerprints are compared once, so exact copies cost nothing beyond their own row.
-* Repeated rows stay; an empty table gives an empty result.
+* Rows without a doc_id are linked with nothing and have no component. Repeated rows stay; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
 
     ``prints`` is what :func:`add_fingerprints` returns.
     """
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
+    distinct = staged(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
     blocks = max(MIN_BLOCKS, -(-distinct.count() // BLOCK_ROWS))
     own = F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).cast("int")
     dealt = distinct.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -139,7 +139,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     prints = staged(add_fingerprints(docs, shingle_words), "prints")
     groups = group_fingerprints(prints, max_bits)
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", F.col("component").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id")
+    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def near_duplicate_job(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKETS = 1 << 16
 _CHUNK = 1 << 20
@@ -85,7 +86,7 @@ def train(labelled: DataFrame, features: Features) -> TextModel:
 def add_fits(texts: DataFrame, model: TextModel) -> DataFrame:
     """Replace the column ``text`` by ``fits`` (mean log likelihood per class) and ``n_features``."""
     others = [c for c in texts.columns if c != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*others).schema)
+    schema = T.StructType([*texts.select(*others).schema]).add("fits", T.ArrayType(T.DoubleType())).add("n_features", T.LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,4 +95,4 @@ def add_fits(texts: DataFrame, model: TextModel) -> DataFrame:
             sizes = pa.array([n for _, n in found], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], fits, sizes], [*others, "fits", "n_features"])
 
-    return texts.select(*others, "text").mapInArrow(run, f"{schema + ', ' if others else ''}fits array<double>, n_features bigint")
+    return texts.select(*others, "text").mapInArrow(run, schema)

@@ -4,7 +4,8 @@ Pages are written as compressed WARC records, one gzip member each. The index ho
 file, offset, length, URL and digest; reading sorts the selected entries by place and fetches records
 that lie close together in one request.
 
-* A null page is an empty payload. A null URL leaves the header out; control characters are escaped.
+* A null page is an empty payload. A page without an id has a record id without a number, and is read
+  back without one; other pages never refer to it. A null URL leaves the header out; control characters are escaped.
 * Of pages with equal payloads, that with the smallest id is a response; the others are revisit
   records that refer to it. Repeats of that same row are responses too.
 * An empty table gives no archive and an empty index.
@@ -37,6 +38,8 @@ ARCHIVE_BYTES = 1 << 30
 #: Records in the same stretch of an archive are read by one task; smaller gaps are read over.
 STRETCH_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+#: A task reads several stretches when there are more than this.
+MOST_TASKS = 50_000
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
 INDEX = "page_id bigint, url string, digest string, record_type string, file string, offset bigint, length bigint"
@@ -48,11 +51,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record: the HTTP response, or a revisit with its headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
-    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>"]
+    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>"]
     if url is not None:
         headers.append(f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]')}")
     if refers_to is not None:
@@ -77,8 +80,9 @@ def parse_record(record: bytes) -> dict:
     if refers_to is None and payload_digest(payload) != digest:
         raise ValueError(f"payload of {warc['WARC-Record-ID']} does not match its digest")
 
-    def number(uri: str) -> int:
-        return int(uri.strip("<>").rpartition(":")[2])
+    def number(uri: str) -> int | None:
+        digits = uri.strip("<>").rpartition(":")[2]
+        return int(digits) if digits else None
 
     return {
         "page_id": number(warc["WARC-Record-ID"]),
@@ -97,7 +101,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = RECORD_DATE, min_r
     long_enough = F.octet_length("html") >= min_revisit_bytes
     originals = pages.where(long_enough).groupBy("sha1").agg(F.min("page_id").alias("original"))
     linked = pages.join(staged(originals, "originals"), "sha1", "left").select(
-        "page_id", "url", "html", F.when(long_enough & (F.col("original") != F.col("page_id")), F.col("original")).alias("refers_to")
+        "page_id", "url", "html", F.when(long_enough & ~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("refers_to")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +153,11 @@ def byte_ranges(places: list[tuple[int, int]], gap: int = GAP_BYTES) -> list[tup
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` (all of an archive's index, or any selection of it) points to."""
-    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    places = index.groupBy("file", stretch.alias("stretch")).agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
+    # The index is tiny beside the archives, so the number of tasks follows the bytes that they will read.
+    size = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = min(MOST_TASKS, size // STRETCH_BYTES + index.sparkSession.sparkContext.defaultParallelism)
+    placed = index.withColumn("stretch", F.floor(F.col("offset") / STRETCH_BYTES)).repartition(tasks, "file", "stretch")
+    places = placed.groupBy("file", "stretch").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)

@@ -49,3 +49,9 @@ def test_empty_and_unusable_tables(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = embeddings.near_duplicate_vectors(spark.createDataFrame([(4, None, 1, "x")], SCHEMA)).collect()
     assert [tuple(r) for r in rows] == [(4, 0, 4, True)]
+
+
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 2.0], 1, "x"), (4, [1.0, 2.0], 1, "x"), (6, [1.0, 2.0], 1, "x"), (None, None, None, None)]
+    found = [tuple(r) for r in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(found, key=str) == sorted([(None, 0, None, True)] * 2 + [(4, 1, 4, True), (6, 1, 4, False)], key=str)

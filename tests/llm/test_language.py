@@ -46,3 +46,10 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     texts = spark.createDataFrame([("a", None, None)], "text string, declared string, host string")
     assert [r.accepted for r in language.identify_languages(texts, language.train_languages(empty)).collect()] == [False]
+
+
+def test_columns_with_clashing_names_pass_through(spark):
+    docs = spark.createDataFrame([("the cat sat", "en"), ("le chat est", "fr")] * 5, "text string, lang string")
+    texts = spark.createDataFrame([("the cat", None, "a.b", 1, 2, 3)], "text string, declared string, host string, suffix int, fits int, p0 int")
+    found = language.identify_languages(texts, language.train_languages(docs)).first()
+    assert tuple(found)[:4] == (1, 2, 3, "en")

@@ -39,3 +39,20 @@ def test_stages_take_effect(spark, tmp_path):
 def test_empty_documents(spark, tmp_path):
     write(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_repeated_rows_null_ids_and_missing_marks(spark, tmp_path):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdeior", k=5)) for _ in range(500)]
+    docs = [(i, " ".join(rng.choices(words, k=60)), None, "a", 1) for i in range(20)]
+    docs += [docs[4], docs[4], (None, " ".join(rng.choices(words, k=60)), None, None, None), (30, "12 !", None, "a", 1)]
+    write(spark, tmp_path, docs)
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    lettered = corpus_pipeline.keep_known_languages(spark, table, str(tmp_path))
+    assert lettered.count() == 23  # no row is marked with a language, so only the one without letters goes
+    once = corpus_pipeline.keep_one_of_near_copies(spark, lettered, str(tmp_path))
+    assert sorted(r.doc_id for r in once.where("doc_id is not null").collect()) == list(range(20))
+    assert once.where("doc_id is null").count() == 1
+    mixed = corpus_pipeline.mix_domains(spark, once.withColumn("rate", once.n_chars), str(tmp_path))
+    assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "rate", "copies"]
+    assert mixed.where("doc_id is null").count() <= 1 and mixed.where("rate is null or copies < 1").count() == 0

@@ -83,3 +83,10 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star, "src bigint, dst bigint")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {i: 100 for i in [500, *range(101, 180)]}
+
+
+def test_rows_without_an_id_are_linked_with_nothing(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text), (3, text), (1 << 60, text), (None, "other words"), (3, text)], "doc_id bigint, text string")
+    found = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, None), (None, None), (3, 3), (3, 3), (1 << 60, 3)], key=str)

@@ -69,3 +69,10 @@ def test_held_out_quarter_of_the_corpus(spark, medium):
     caught = sum(r.predicted for r in rows if r.toxic) / max(1, sum(r.toxic for r in rows))
     false = sum(r.predicted for r in rows if not r.toxic) / max(1, sum(1 - r.toxic for r in rows))
     assert caught >= 0.8 and false <= 0.05, (caught, false)
+
+
+def test_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(i, "bad" if i % 2 else "good", "x") for i in range(40)], "doc_id bigint, text string, toxic string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert got[1] > 0.9 > 0.1 > got[2]

@@ -50,3 +50,15 @@ def test_selected_records_only(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     index = warc.write_archives(spark.createDataFrame([], SCHEMA), f"file://{tmp_path}/none")
     assert warc.read_records(index, f"file://{tmp_path}/none").collect() == []
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    folder = f"file://{tmp_path}/archives"
+    pages = [(None, "http://a/", "same", "f"), (4, "http://b/", "same", "f"), (None, "http://c/", "own", "f"), (None, "http://d/", "own", "f")]
+    found = warc.read_records(warc.write_archives(spark.createDataFrame(pages, SCHEMA), folder), folder).collect()
+    assert {r.url: (r.page_id, r.record_type, r.refers_to) for r in found} == {
+        "http://a/": (None, "revisit", 4),
+        "http://b/": (4, "response", None),
+        "http://c/": (None, "response", None),
+        "http://d/": (None, "response", None),
+    }
