@@ -23,15 +23,29 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as those without letters."""
+    """Drop documents whose language cannot be told, such as those without letters.
+
+    Where no document is marked with a language, all that have letters stay.
+    """
+    model = language.train_languages(docs)
+    if not model.classes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     texts = docs.select("doc_id", "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
-    found = language.identify_languages(texts, language.train_languages(docs))
+    found = language.identify_languages(texts, model)
     return _without(docs, found.where("not accepted"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest doc_id of every group of near copies.
+
+    Of a row that was delivered several times, one is kept. Documents without an id stay.
+    """
+    found = staged(simhash.near_duplicates(docs).select("doc_id", "component_id"), "near_copies")
+    kept = _without(docs, found.where("component_id <> doc_id"))
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = checked_broadcast(staged(repeated, "repeated"))
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
@@ -50,9 +64,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFr
 
 def mix_domains(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Add each document's rate and number of copies; documents with no copy in the mix are left out."""
-    mixed = mixing.mix(docs, mixing.read_domains(spark, warehouse), mixing.TARGETS)
-    rates = staged(mixed.where("copies > 0").select("doc_id", "rate", "copies").dropDuplicates(["doc_id"]), "rates")
-    return docs.select("doc_id", *(c for c in docs.columns if c not in ("doc_id", "rate", "copies"))).join(rates, "doc_id")
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mixing.mix(whole, mixing.read_domains(spark, warehouse), mixing.TARGETS).where("copies > 0")
+    own = (F.col("row")[c].alias(c) for c in docs.columns if c not in ("rate", "copies"))
+    return mixed.select(*own, "rate", "copies")
 
 
 STAGES = [
