@@ -16,20 +16,26 @@ Neighbours vote by distance, and the votes are calibrated on the examples themse
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignflow.llm.decontamination import words_of
+from campaignflow.llm.lexical_search import terms_of
 from campaignflow.llm.storage import read_corpus_table, staged
 
 #: At most this many labelled documents, chosen by a hash of their ids, serve as examples.
 EXAMPLES = 20_000
 NEIGHBOURS = 15
+#: At most this many examples, chosen by a hash of their ids, calibrate the votes.
+CALIBRATION = 5_000
+#: Words whose hashes a task remembers.
+REMEMBERED_WORDS = 1_000_000
 #: Terms in more than this share of the examples are common: they have a dense table instead of postings.
 COMMON = 0.12
 #: Examples in a block of the index.
@@ -143,10 +149,26 @@ def association(docs: np.ndarray, toxic: np.ndarray, all_docs: int, all_toxic: i
     return excess * excess / (docs * share * (1 - share) * (1 - docs / (all_docs + 1)))
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, remembered for the words seen last."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word) - (1 << 63)
+        return found
+
+    def count(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's distinct words, as hashes, and how often each occurs."""
+        words = Counter(terms_of(text))
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, lists of words, by the distinct words in order and their counts."""
+    """Replace the last column, texts, by their distinct words and counts."""
+    hashes = WordHashes()
     for batch in batches:
-        counted = [np.unique(w.values.to_numpy(), return_counts=True) for w in batch.columns[-1]]
+        counted = [hashes.count(text.as_py()) for text in batch.columns[-1]]
         terms = pa.array([t for t, _ in counted], pa.list_(pa.int64()))
         counts = pa.array([n for _, n in counted], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], terms, counts], [*batch.schema.names[:-1], "terms", "counts"])
@@ -166,15 +188,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     ``labels`` (doc_id, toxic) are the rows to learn from. ``evidence`` lists the ids of the labelled
     examples that voted, nearest first.
     """
-    docs = docs.select("doc_id", "text")  # other columns may bear the labels' names
+    # Other columns may bear the labels' names.
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sample = staged(
         labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(examples), "examples"
     )
-    words = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
-    worded = docs.join(F.broadcast(sample.distinct()), "doc_id").select("doc_id", "toxic", F.xxhash64("text").alias("copy"), words)
+    worded = docs.join(F.broadcast(sample.distinct()), "doc_id").select("doc_id", "toxic", F.xxhash64("text").alias("copy"), "text")
     counted = worded.mapInArrow(_count_words, "doc_id bigint, toxic int, copy bigint, terms array<bigint>, counts array<int>")
     # The examples are few bytes but much work, so they keep the session's full number of partitions.
-    spread = counted.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    spread_over = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = counted.repartition(spread_over, "doc_id")
     learned = staged(spread.dropDuplicates(["doc_id", "toxic", "copy"]), "example_words")
     table = learned.toArrow().combine_chunks()  # one row per example
     ids, toxic, copies = (table[c].to_numpy() for c in ("doc_id", "toxic", "copy"))
@@ -196,7 +219,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     held = np.bincount(numbers[np.repeat(witness, lengths)], minlength=len(vocabulary))
     held_toxic = np.bincount(numbers[np.repeat(witness & (toxic == 1), lengths)], minlength=len(vocabulary))
     witnesses = int(witness.sum())
-    idf = np.log((witnesses + 1) / (held + 1)) + 1
+    idf = np.log((witnesses + 1) / (held + 0.5))
     importance = idf * (1 + association(held, held_toxic, witnesses, int(toxic[witness].sum())))
 
     counts = table["counts"].chunk(0)
@@ -205,32 +228,34 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     shared = docs.sparkSession.sparkContext.broadcast((ExampleIndex.build(vectors, len(vocabulary)), vocabulary, importance))
     del table, lists, counts, numbers, vectors
 
-    def neighbours(batch: pa.RecordBatch, k: int) -> list[list[tuple[float, int, int]]]:
+    def neighbours(counted: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int, int]]]:
         index, *words = shared.value
-        columns = batch.column("terms"), batch.column("counts")
-        return [index.nearest(*unit_vector(w.values.to_numpy(), n.values.to_numpy(), *words), k) for w, n in zip(*columns, strict=True)]
+        return [index.nearest(*unit_vector(terms, counts, *words), k) for terms, counts in counted]
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("doc_id").to_pylist()
-            others = [[n for n in near if n[1] != i][:NEIGHBOURS] for i, near in zip(own, neighbours(batch, NEIGHBOURS + 1), strict=True)]
+            counted = ((t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(batch.column("terms"), batch.column("counts"), strict=True))
+            others = [[n for n in near if n[1] != i][:NEIGHBOURS] for i, near in zip(own, neighbours(counted, NEIGHBOURS + 1), strict=True)]
             votes = pa.array([vote(n) if n else None for n in others], pa.float64())
             yield pa.RecordBatch.from_arrays([votes, batch.column("toxic")], ["vote", "toxic"])
 
-    own = learned.mapInArrow(leave_one_out, "vote double, toxic int").toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
+    some = learned.orderBy(F.xxhash64("doc_id", F.lit("calibration"))).limit(CALIBRATION) if total > CALIBRATION else learned
+    own = some.repartition(spread_over, "doc_id").mapInArrow(leave_one_out, "vote double, toxic int").toArrow().sort_by([("vote", "ascending"), ("toxic", "ascending")])
     voted = own.filter(own["vote"].is_valid())
     steps = calibrate(voted["vote"].to_pylist(), voted["toxic"].to_pylist(), prior) if voted.num_rows else ([0.0], [prior])
     alone = own.filter(own["vote"].is_null())["toxic"].to_pylist()
     without_neighbours = (sum(alone) + prior) / (len(alone) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _count_words(batches):
-            near = neighbours(batch, NEIGHBOURS)
+        hashes = WordHashes()
+        for batch in batches:
+            near = neighbours((hashes.count(text.as_py()) for text in batch.column("text")), NEIGHBOURS)
             scores = [float(np.interp(vote(n), *steps)) if n else without_neighbours for n in near]
             evidence = pa.array([[i for _, i, _ in n] for n in near], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), evidence], ["doc_id", "score", "evidence"])
 
-    return docs.select("doc_id", words).mapInArrow(run, "doc_id bigint, score double, evidence array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, score double, evidence array<bigint>")
 
 
 def held_out(doc_id: Column) -> Column:
