@@ -43,6 +43,7 @@ BLOCK = 64
 TOXIC_FROM = 0.3
 
 
+_PART = 1 << 20
 #: Cosines that differ by less than this count as equal.
 SAME = 1e-6
 
@@ -67,30 +68,36 @@ class ExampleIndex:
 
     @classmethod
     def build(cls, vectors: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int) -> ExampleIndex:
-        """``vectors``: (id, toxic, term numbers ascending, unit weights)."""
-        owners = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        numbers = np.concatenate([v[2] for v in vectors]).astype(np.int64)
-        weights = np.concatenate([v[3] for v in vectors]).astype(np.float32)
-        frequent = np.nonzero(np.bincount(numbers, minlength=terms) > COMMON * len(vectors))[0]
+        """``vectors``: (id, toxic, term numbers, unit weights)."""
+        ids, toxic = np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64)
+        sizes = np.array([len(v[2]) for v in vectors])
+        numbers, weights = (np.concatenate([v[k] for v in vectors]) for k in (2, 3))
+        return cls.of_rows(ids, toxic, sizes, numbers.astype(np.int32), weights.astype(np.float32), terms)
+
+    @classmethod
+    def of_rows(cls, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, numbers: np.ndarray, weights: np.ndarray, terms: int) -> ExampleIndex:
+        """All examples' term numbers and unit weights in a row, ``sizes`` of them for each example."""
+        count = len(ids)
+        owners = np.repeat(np.arange(count, dtype=np.int32), sizes)
+        frequent = np.nonzero(np.bincount(numbers, minlength=terms) > COMMON * count)[0]
         place = np.full(terms, -1, np.int32)
         place[frequent] = np.arange(len(frequent))
 
-        dense = np.zeros((len(vectors), len(frequent)), np.float32)
+        dense = np.zeros((count, len(frequent)), np.float32)
         among = place[numbers] >= 0
         dense[owners[among], place[numbers[among]]] = weights[among]
-        order = np.lexsort(np.argsort(-dense, axis=1, kind="stable")[:, 2::-1].T) if len(frequent) else np.arange(len(vectors))
-        blocks = -(-len(vectors) // BLOCK)
+        order = np.lexsort(np.argsort(-dense, axis=1, kind="stable")[:, 2::-1].T) if len(frequent) else np.arange(count)
+        blocks = -(-count // BLOCK)
         common = np.zeros((blocks * BLOCK, len(frequent)), np.float32)
-        common[: len(vectors)] = dense[order]
+        common[:count] = dense[order]
         common = common.reshape(blocks, BLOCK, len(frequent))
 
-        moved = np.empty(len(vectors), np.int32)
-        moved[order] = np.arange(len(vectors))
+        moved = np.empty(count, np.int32)
+        moved[order] = np.arange(count)
         by_term = np.nonzero(~among)[0]
         by_term = by_term[np.argsort(numbers[by_term], kind="stable")]
-        ids, toxic = np.array([v[0] for v in vectors], np.int64)[order], np.array([v[1] for v in vectors], np.int64)[order]
         starts = np.searchsorted(numbers[by_term], np.arange(terms + 1))
-        return cls(ids, toxic, starts, moved[owners[by_term]], weights[by_term], place, common, common.max(axis=1).T.copy())
+        return cls(ids[order], toxic[order], starts, moved[owners[by_term]], weights[by_term], place, common, common.max(axis=1).T.copy())
 
     def _rare(self, terms: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """What the rare terms add to every example's cosine, by block."""
@@ -208,25 +215,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
         return docs.select("doc_id", F.lit(prior).alias("score"), nothing)
 
     lists = table["terms"].chunk(0)
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    vocabulary, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    lengths = lists.value_lengths().to_numpy()
+    terms = lists.flatten().to_numpy()
+    vocabulary = np.unique(terms)
+    # In parts, as the driver holds all words of the examples at once.
+    parts = np.array_split(terms, len(terms) // _PART + 1)
+    numbers = np.concatenate([np.searchsorted(vocabulary, part).astype(np.int32) for part in parts])
     if not len(vocabulary):
         return docs.select("doc_id", F.lit(prior).alias("score"), nothing)
     # A text with many copies is one witness for its words.
     witness = np.zeros(total, bool)
     witness[np.unique(np.stack([copies, toxic]), axis=1, return_index=True)[1]] = True
-    lengths = np.diff(ends, prepend=0)
     held = np.bincount(numbers[np.repeat(witness, lengths)], minlength=len(vocabulary))
     held_toxic = np.bincount(numbers[np.repeat(witness & (toxic == 1), lengths)], minlength=len(vocabulary))
     witnesses = int(witness.sum())
     idf = np.log((witnesses + 1) / (held + 0.5))
     importance = idf * (1 + association(held, held_toxic, witnesses, int(toxic[witness].sum())))
 
-    counts = table["counts"].chunk(0)
-    vectors = [(i, t, *unit_vector(w.values.to_numpy(), n.values.to_numpy(), vocabulary, importance)) for i, t, w, n in zip(ids, toxic, lists, counts, strict=True)]
+    weights = (1 + np.log(table["counts"].chunk(0).flatten().to_numpy().astype(np.float32))) * importance[numbers].astype(np.float32)
+    norms = np.sqrt(np.bincount(np.repeat(np.arange(total), lengths), weights=weights.astype(np.float64) ** 2, minlength=total))
+    weights /= np.repeat(np.maximum(norms, 1e-30), lengths).astype(np.float32)
+    del table, lists, terms, parts
+    index = ExampleIndex.of_rows(ids, toxic, lengths, numbers, weights, len(vocabulary))
+    del numbers, weights
     # Both searches share one copy per executor.
-    shared = docs.sparkSession.sparkContext.broadcast((ExampleIndex.build(vectors, len(vocabulary)), vocabulary, importance))
-    del table, lists, counts, numbers, vectors
+    shared = docs.sparkSession.sparkContext.broadcast((index, vocabulary, importance))
 
     def neighbours(counted: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int, int]]]:
         index, *words = shared.value
