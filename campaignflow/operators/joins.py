@@ -19,6 +19,15 @@ BROADCAST_MAX_ROWS = 250_000
 # Shuffle partitions that rows with a NULL join key are spread over.
 NULL_KEY_SPREAD = 64
 
+# A key with at least this share of all rows is heavy: one task would do the work of many. Keys of few rows
+# are never worth spreading.
+HEAVY_SHARE = 0.01
+HEAVY_ROWS = 5_000
+# Shuffle partitions that the rows of a heavy key are spread over.
+HEAVY_KEY_SPREAD = 64
+# Keys that the sketch for heavy ones keeps track of.
+_TRACKED_KEYS = 4096
+
 _SPREAD = "__null_spread"
 
 
@@ -52,22 +61,42 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn(_SPREAD, F.lit(0))
 
 
+def heavy_keys(df: DataFrame, key: str, share: float = HEAVY_SHARE) -> tuple[int, list]:
+    """Number of rows, and the non-NULL keys that hold at least ``share`` of them (and ``HEAVY_ROWS``).
+
+    One pass over the key column with a frequency sketch of fixed size, which combines before the shuffle.
+    The sketch never misses a key of that share, as it tracks far more keys than there can be.
+    """
+    most = int(1 / share)
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {max(_TRACKED_KEYS, 4 * most)})")
+    rows, found = df.agg(F.count(F.lit(1)), top).first()
+    return rows, [f["item"] for f in found or [] if f["item"] is not None and f["count"] >= max(HEAVY_ROWS, share * rows)]
+
+
 def enrich_left(
     facts: DataFrame,
     attributes: DataFrame,
     fact_key: str,
     attribute_key: str,
     spread_by: Sequence[str] | None = None,
+    heavy: Sequence = (),
 ) -> DataFrame:
     """Left equi-join of facts to attributes (one row per key); unmatched facts get NULLs.
 
-    A column name present on both sides is an error, as in an unqualified select list.
+    A column name present on both sides is an error, as in an unqualified select list. Facts of the
+    ``heavy`` keys (see :func:`heavy_keys`) are spread over many partitions, each with its own copy of the
+    key's attributes.
     """
     clash = set(facts.columns) & set(attributes.columns)
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
     left = _with_spread(facts, [fact_key], spread_by)
     right = _keyed(attributes)
+    if heavy:
+        part = F.pmod(F.xxhash64(*(spread_by or facts.columns)), F.lit(HEAVY_KEY_SPREAD))
+        left = left.withColumn(_SPREAD, F.when(F.col(fact_key).isin(list(heavy)), part).otherwise(F.col(_SPREAD)))
+        last = F.when(F.col(attribute_key).isin(list(heavy)), HEAVY_KEY_SPREAD - 1).otherwise(0)
+        right = right.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0).cast("bigint"), last.cast("bigint"))))
     cond = _salted_match(left[fact_key], left[_SPREAD], right[attribute_key], right[_SPREAD])
     joined = left.join(right, cond, "left")
     return joined.select(*[left[c] for c in facts.columns], *[right[c] for c in attributes.columns])
@@ -207,6 +236,7 @@ def suffix_of(day: dt.date) -> str:
 __all__ = [
     "checked_broadcast",
     "enrich_left",
+    "heavy_keys",
     "exclude_keys",
     "fits_broadcast",
     "flag_keys",

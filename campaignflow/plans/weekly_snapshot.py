@@ -28,7 +28,7 @@ from campaignflow.functions.dates import within_days
 from campaignflow.functions.text import backfill_when
 from campaignflow.operators.changes import merge_update
 from campaignflow.operators.columns import select_by_pattern
-from campaignflow.operators.joins import enrich_left, suffix_of, tag_snapshot, week_window
+from campaignflow.operators.joins import enrich_left, heavy_keys, suffix_of, tag_snapshot, week_window
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.audit import AuditLog
 from campaignflow.sinks.state import SplitTable
@@ -91,11 +91,18 @@ def weekly_snapshot(
     run_date: dt.date,
     products: Sequence[str] = (DEFAULT_PRODUCT,),
 ) -> tuple[DataFrame, dt.date, dt.date]:
-    """The week's staged responses widened with account attributes, and the week's bounds."""
+    """The week's staged responses widened with account attributes, and the week's bounds.
+
+    Raises :class:`EmptyWeek` when nothing was launched.
+    """
     first, last = week_window(calendar, run_date)
     staged = stage_week(responses, catalog, first, last, products)
+    # One pass over the staged account keys shows an empty week and the accounts that would fill a task.
+    rows, heavy = heavy_keys(staged, "account_key")
+    if not rows:
+        raise EmptyWeek(f"no responses for {list(products)} launched {first} to {last} (archive {suffix_of(last)})")
     attributes = select_by_pattern(extract, ATTRIBUTE_EXCLUDE)
-    snapshot = enrich_left(staged, attributes, "account_key", "ext_account_key", spread_by=["response_id"])
+    snapshot = enrich_left(staged, attributes, "account_key", "ext_account_key", spread_by=["response_id"], heavy=heavy)
     return snapshot, first, last
 
 
@@ -194,18 +201,14 @@ def run_weekly_snapshot(
         if run_date is None:
             run_date = read_cursor(spark, warehouse)
         current = responses.read(products)
-        catalog = read_table(spark, warehouse, "snapshot_catalog")
         snapshot, first, last = weekly_snapshot(
             current,
             read_table(spark, warehouse, "account_extract"),
-            catalog,
+            read_table(spark, warehouse, "snapshot_catalog"),
             read_table(spark, warehouse, "day_calendar"),
             run_date,
             products,
         )
-        # The staged rows show an empty week without the join to the account attributes.
-        if stage_week(current, catalog, first, last, products).isEmpty():
-            raise EmptyWeek(f"no responses for {list(products)} launched {first} to {last} (archive {suffix_of(last)})")
         written = write_list_partitioned(snapshot, snapshot_path, "product_name", LISTED_PRODUCTS)
         counts = written.agg(
             F.count(F.lit(1)).alias("rows"),

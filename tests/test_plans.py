@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from campaignflow.operators.joins import enrich_left, heavy_keys
 from campaignflow.operators.sampling import draw_sample, flag_excluded, sample_plan
 from campaignflow.plans import reports, tiers, weekly_sample, weekly_snapshot
 from campaignflow.sources.tables import read_table
@@ -70,3 +72,21 @@ def test_reports_read_only_their_columns(spark, small):
     scan = next(line for line in text.splitlines() if "campaign_response.parquet" in line)
     schema = scan.split("ReadSchema:")[1]
     assert "offer_description" not in schema and "x_attr_1" not in schema
+
+
+def test_an_account_with_a_third_of_the_rows_is_spread(spark):
+    responses = spark.range(30_000).select(F.col("id").alias("response_id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("account_key"))
+    accounts = spark.range(30_000).select(F.col("id").alias("ext_account_key"), (F.col("id") * 2).alias("value"))
+    rows, heavy = heavy_keys(responses, "account_key")
+    assert (rows, heavy) == (30_000, [7])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = enrich_left(responses, accounts, "account_key", "ext_account_key", ["response_id"], heavy).withColumn("task", F.spark_partition_id())
+        plain = enrich_left(responses, accounts, "account_key", "ext_account_key", ["response_id"])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        largest = joined.groupBy("task").count().agg(F.max("count")).first()[0]
+        assert largest < 2 * rows / 8
+        assert joined.drop("task").exceptAll(plain).isEmpty() and joined.count() == rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from campaignflow.plans.archives import SnapshotArchive, UnknownArchive
 from campaignflow.plans.consent_feed import consent_periods
 from campaignflow.plans.reports import contact_pressure
-from campaignflow.plans.restatement import adding_run
+from campaignflow.plans.restatement import adding_run, catch_up, snapshot_additions
 from campaignflow.plans.stored_samples import refresh_stored_plan, replay_positions, store_plan
 from campaignflow.plans.tiers import merge_tiers
 from campaignflow.plans.weekly_cycle import weekly_cycle_run_job
 from campaignflow.plans.weekly_sample import WEEKLY_RUN, SampleState, all_products_weekly_sample_job, run_weekly_sample
 from campaignflow.sinks.state import VersionedTable
+from campaignflow.sources.tables import read_table
 
 
 def at(day: int, hour: int = 0) -> dt.datetime:
@@ -99,3 +100,21 @@ def test_weekly_cycle_changes_only_the_merged_group(spark, medium):
     cycle, alone = weekly_cycle_run_job(spark, medium), all_products_weekly_sample_job(spark, medium)
     assert cycle.columns == alone.columns and cycle.count() > 0
     assert cycle.drop("x_attr_5").exceptAll(alone.drop("x_attr_5")).isEmpty() and cycle.count() == alone.count()
+    # The samples come from the merged responses: live accounts' missing groups are filled in.
+    extract = read_table(spark, medium, "account_extract").select(F.col("ext_account_key").alias("account_key"), "bb_status", "bb_group_curr")
+    fillable = (F.col("bb_status") == "L") & F.col("bb_group_curr").isNotNull() & F.col("x_attr_5").isNull()
+    assert alone.join(extract, "account_key").where(fillable).count() > 0
+    assert cycle.join(extract, "account_key").where(fillable).count() == 0
+
+
+def test_second_catch_up_leaves_untouched_weeks_alone(spark, small, tmp_path):
+    additions = snapshot_additions(read_table(spark, small, "campaign_response"), read_table(spark, small, "snapshot_catalog"))
+    extract = read_table(spark, small, "account_extract")
+    middle, last = dt.date(2024, 4, 1), additions.agg(F.max("added_on")).first()[0]
+    once = catch_up(additions, extract, str(tmp_path / "once"), last).read().drop("stored_by")
+    stored = catch_up(additions, extract, str(tmp_path / "twice"), middle)
+    files = set(stored.read().inputFiles())
+    stored = catch_up(additions, extract, str(tmp_path / "twice"), last, after=middle)
+    assert files < set(stored.read().inputFiles())  # what was stored first is still read as it was
+    twice = stored.read().drop("stored_by")
+    assert twice.count() == once.count() > 0 and once.exceptAll(twice).isEmpty()
