@@ -53,6 +53,15 @@ def export_feed(
     return path
 
 
+def export_daily_feeds(df: DataFrame, directory: str, day: str) -> str:
+    """Write one feed per value of the date column ``day``, each in a folder named for its day; returns ``directory``.
+
+    All days are written at once. A day without rows has no folder.
+    """
+    df.write.partitionBy(day).options(**_CSV_OPTIONS).csv(directory)
+    return directory
+
+
 def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The feed read back: one row per data line, every field a string, empty fields NULL."""
     schema = ", ".join(f"`{c}` string" for c in columns)
