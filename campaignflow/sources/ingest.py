@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignflow.functions.dates import archive_date_from_name
+from campaignflow.operators.joins import split_by_keys
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.tables import replace_table
 from campaignflow.sources.tables import SNAPSHOT_SCHEMA, column_names, read_table
@@ -21,8 +22,13 @@ REPORT_SCHEMA = "table_name string, input_rows bigint, output_rows bigint, remov
 
 
 def collapse_repeats(responses: DataFrame, key: str = "response_id") -> DataFrame:
-    """One row per ``key``: repeated deliveries are identical copies, so any one of them is kept."""
-    return responses.dropDuplicates([key])
+    """One row per ``key``: repeated deliveries are identical copies, so any one of them is kept.
+
+    Only the keys of all rows are shuffled, and the whole rows of those that were delivered repeatedly.
+    """
+    repeated = responses.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies, single = split_by_keys(responses, repeated, [key])
+    return copies.dropDuplicates([key]).unionByName(single)
 
 
 def ingest_responses(spark: SparkSession, warehouse: str, out_root: str) -> tuple[DataFrame, int]:

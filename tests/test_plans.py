@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from campaignflow.operators.joins import enrich_left, heavy_keys
+from campaignflow.operators.joins import enrich_left, hashed_side, heavy_keys, split_by_keys
 from campaignflow.operators.sampling import draw_sample, flag_excluded, sample_plan
 from campaignflow.plans import reports, tiers, weekly_sample, weekly_snapshot
+from campaignflow.sources.ingest import collapse_repeats
 from campaignflow.sources.tables import read_table
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -90,3 +91,33 @@ def test_an_account_with_a_third_of_the_rows_is_spread(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_without_the_keys_stay_in_place(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") > 0, 1000 - F.col("id")).alias("k"), F.col("id").alias("n")).coalesce(1)
+    keyed = spark.createDataFrame([(5,), (7,), (None,), (5000,)], "k bigint")
+    touched, others = split_by_keys(rows, keyed, ["k"])
+    assert {(r.k, r.n) for r in touched.collect()} >= {(5, 995), (7, 993), (None, 0)}
+    kept = [r.n for r in others.collect()]
+    assert kept == sorted(kept) and len(kept) + touched.count() == 1000 and len(kept) > 980
+    assert "Exchange hashpartitioning(k" not in plan_text(others)
+    touched, others = split_by_keys(rows, keyed.select(F.col("k").cast("string")), ["k"])
+    assert touched.count() == 1000 and others.isEmpty()
+
+
+def test_single_deliveries_are_not_shuffled(spark):
+    rows = spark.range(1000).select((1000 - F.col("id")).alias("response_id"), F.lit("é ").alias("v"))
+    again = rows.where("response_id in (3, 4)")
+    once = collapse_repeats(rows.unionByName(again).unionByName(again).coalesce(1))
+    ids = [r.response_id for r in once.collect()]
+    assert sorted(ids) == list(range(1, 1001))
+    in_order = [i for i in ids if i not in (3, 4)]
+    assert in_order == sorted(in_order, reverse=True)
+
+
+def test_large_attributes_are_joined_without_a_sort(spark):
+    facts = spark.range(100).select(F.col("id").alias("n"), (F.col("id") % 7).alias("k"))
+    attributes = spark.range(5).select(F.col("id").alias("ak"), F.lit("a").alias("v"))
+    joined = enrich_left(facts, hashed_side(attributes, max_rows=4), "k", "ak", ["n"])
+    assert "ShuffledHashJoin" in plan_text(joined) and "Sort" not in plan_text(joined)
+    assert joined.where("v is not null").count() == facts.where("k < 5").count() and joined.count() == 100
