@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructType
 
 from campaignflow.functions.dates import archive_suffix, week_end_sunday
 from campaignflow.operators.columns import select_by_pattern
-from campaignflow.operators.joins import checked_broadcast, enrich_left
+from campaignflow.operators.joins import checked_broadcast, enrich_left, hashed_side
 from campaignflow.plans.archives import name_suffix
 from campaignflow.plans.weekly_snapshot import ATTRIBUTE_EXCLUDE, LISTED_PRODUCTS
 from campaignflow.session import new_run_dir
@@ -59,7 +59,7 @@ def catch_up(
     due = additions.where(F.col("added_on") <= F.lit(until))
     if after is not None:
         due = due.where(F.col("added_on") > F.lit(after))
-    attributes = select_by_pattern(extract, ATTRIBUTE_EXCLUDE)
+    attributes = hashed_side(select_by_pattern(extract, ATTRIBUTE_EXCLUDE))
     snapshot = enrich_left(due, attributes, "account_key", "ext_account_key", spread_by=["response_id"])
     schema = StructType([*snapshot.schema.fields]).add(STORED_BY, DateType())
     stored = HistoryTable(spark, os.path.join(root, "weekly_snapshots"), schema, STORED_BY)
