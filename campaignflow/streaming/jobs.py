@@ -9,7 +9,10 @@ Exactly-once output comes from two patterns:
 * ``foreachBatch`` writers that put each batch in a folder named by its batch id and overwrite
   that folder on a replay, so a batch rerun after a failure replaces its own earlier output.
 
-Repeated deliveries are removed with ``dropDuplicates`` on the response id, whose state is kept
+The cleaned response table is its own memory of the response ids seen: each batch is compared with the ids
+that earlier batches stored, so whole rows are shuffled only where an id repeats.
+
+The counts remove repeated deliveries with ``dropDuplicates`` on the response id, whose state is kept
 in the checkpoint. No watermark bounds that state, because no response may be dropped for
 arriving late; large deployments should use the RocksDB state store provider.
 """
@@ -24,13 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignflow.functions.dates import week_end_sunday
-from campaignflow.operators.joins import checked_broadcast
+from campaignflow.operators.joins import checked_broadcast, split_by_keys
 from campaignflow.plans.consent_feed import DEFAULT_OUTCOME, FEED_LAYOUT, consent_extract
 from campaignflow.plans.reports import CONVERTED
 from campaignflow.plans.tiers import MOBILE_LINE, promo_tier_backfill
 from campaignflow.session import new_run_dir
 from campaignflow.sinks.state import VersionedTable
 from campaignflow.sinks.storage import is_folder, path_exists
+from campaignflow.sources.ingest import collapse_repeats
 from campaignflow.sources.tables import (
     CONSENT_SCHEMA,
     RESPONSE_SCHEMA,
@@ -90,11 +94,27 @@ def dedupe_responses(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["response_id"])
 
 
+def new_responses(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each response of ``batch`` whose id is not among the ``stored`` ones."""
+    again = batch.select("response_id").distinct().join(stored.select("response_id"), "response_id", "left_semi")
+    known, fresh = split_by_keys(batch, again, ["response_id"])
+    return collapse_repeats(known.join(again, "response_id", "left_anti").unionByName(fresh))
+
+
 def stream_dedupe(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Append the first copy of every response to a cleaned table; returns that table."""
     out = os.path.join(root, "responses")
-    run_to_end(dedupe_responses(stream).writeStream.format("parquet").option("path", out), os.path.join(root, "_checkpoint"))
-    return spark.read.schema(StructType.fromDDL(RESPONSE_SCHEMA)).parquet(out)
+    write = batch_writer(out)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and path_exists(batch.sparkSession, out):
+            stored = read_batches(batch.sparkSession, out, "response_id bigint").where(F.col("batch_id") < batch_id)
+            write(new_responses(batch, stored), batch_id)
+        else:
+            write(collapse_repeats(batch), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(append), os.path.join(root, "_checkpoint"))
+    return read_batches(spark, out, RESPONSE_SCHEMA).drop("batch_id")
 
 
 WEEKLY_GROUP_SCHEMA = "product_name string, week_end date, account_key bigint, responses bigint, converted bigint"

@@ -12,6 +12,7 @@ from campaignflow.operators.sampling import draw_sample, flag_excluded, sample_p
 from campaignflow.plans import reports, tiers, weekly_sample, weekly_snapshot
 from campaignflow.sources.ingest import collapse_repeats
 from campaignflow.sources.tables import read_table
+from campaignflow.streaming.jobs import new_responses
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -121,3 +122,13 @@ def test_large_attributes_are_joined_without_a_sort(spark):
     joined = enrich_left(facts, hashed_side(attributes, max_rows=4), "k", "ak", ["n"])
     assert "ShuffledHashJoin" in plan_text(joined) and "Sort" not in plan_text(joined)
     assert joined.where("v is not null").count() == facts.where("k < 5").count() and joined.count() == 100
+
+
+def test_first_deliveries_in_a_stream_are_not_shuffled(spark):
+    rows = spark.range(1000).select((1000 - F.col("id")).alias("response_id"), F.lit("v").alias("v"))
+    batch = rows.unionByName(rows.where("response_id in (3, 4)")).coalesce(1)
+    stored = spark.createDataFrame([(4,), (7,), (5000,)], "response_id bigint")
+    ids = [r.response_id for r in new_responses(batch, stored).collect()]
+    assert sorted(ids) == [i for i in range(1, 1001) if i not in (4, 7)]
+    in_order = [i for i in ids if i != 3]
+    assert in_order == sorted(in_order, reverse=True)
