@@ -39,10 +39,10 @@ NO_LANGUAGE = "und"
 
 #: Size of the table of frequent groups: 2^26 bits are 8 MB.
 SIEVE_BITS = 26
-#: Distinct words that a task counts, and word numbers that it remembers, before it starts anew.
-TASK_WORDS = 1_000_000
-#: Occurrences joined at once.
-SLICE = 1 << 21
+#: Distinct words of all languages that a task counts, and word numbers that it remembers, before it starts anew.
+TASK_WORDS = 300_000
+#: Occurrences joined at once; a join takes about a hundred bytes for each.
+SLICE = 1 << 18
 
 #: Ends of pieces become a byte that UTF-8 never holds.
 _BREAK = b"\xff"
@@ -74,10 +74,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, id, n): all words of the corpus."""
+    """(lang, phrase, n): all words of the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter[bytes]] = defaultdict(Counter)
+        held = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, own in counts.items():
@@ -87,22 +88,37 @@ def count_words(docs: DataFrame) -> DataFrame:
                     [
                         pa.array([lang] * len(words), pa.string()),
                         pa.array(words, pa.binary()).cast(pa.string()),
-                        pa.array([word_key(lang, w) for w in words], pa.int64()),
                         pa.array(own.values(), pa.int64()),
                     ],
-                    ["lang", "phrase", "id", "n"],
+                    ["lang", "phrase", "n"],
                 )
             counts.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                counts[lang].update(words_of(text.as_py()))
-                if len(counts[lang]) > TASK_WORDS:
+                own = counts[lang]
+                held -= len(own)
+                own.update(words_of(text.as_py()))
+                held += len(own)
+                if held > TASK_WORDS:
                     yield from counted()
+                    held = 0
         yield from counted()
 
-    words = _texts(docs).mapInArrow(run, "lang string, phrase string, id bigint, n bigint")
-    return words.groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n"))
+    words = _texts(docs).mapInArrow(run, "lang string, phrase string, n bigint")
+    return words.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _numbered(words: DataFrame) -> DataFrame:
+    """Add the id of every word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, own, n = batch.columns
+            keys = [word_key(lang, w) for lang, w in zip(langs.to_pylist(), own.cast(pa.binary()).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([langs, own, pa.array(keys, pa.int64()), n], ["lang", "phrase", "id", "n"])
+
+    return words.select("lang", "phrase", "n").mapInArrow(run, "lang string, phrase string, id bigint, n bigint")
 
 
 def sieve(ids: DataFrame) -> np.ndarray:
@@ -132,17 +148,21 @@ def word_occurrences(docs: DataFrame, frequent: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, int]] = defaultdict(dict)
+        held = 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words, numbers = words_of(text.as_py()), known[lang]
-                for word in set(words).difference(numbers):
+                new = set(words).difference(numbers)
+                for word in new:
                     numbers[word] = word_key(lang, word)
+                held += len(new)
                 ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 at = np.nonzero(passes(shared.value, ids) & (ids != word_key(lang, _BREAK)))[0]
                 if len(at):
                     yield _relation(at.astype(np.int32), ids[at], np.array([0, len(at)]))
-                if len(numbers) > TASK_WORDS:
-                    numbers.clear()
+                if held > TASK_WORDS:
+                    known.clear()
+                    held = 0
 
     return _texts(docs).mapInArrow(run, _RELATION)
 
@@ -152,58 +172,77 @@ def _relation(at: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays(lists, ["at", "id"])
 
 
-def _joined(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text, position, first, second) of neighbours in the relation, for some texts at a time."""
-    ends = np.concatenate([[0], np.cumsum(batch.column("at").value_lengths().to_numpy())])
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE, "right")) - 1)
-        part = batch.slice(start, stop - start)
-        at, ids = (part.column(c).flatten().to_numpy() for c in ("at", "id"))
-        text = np.repeat(np.arange(stop - start), np.diff(ends[start : stop + 1]))
-        next_to = np.nonzero((at[1:] == at[:-1] + 1) & (text[1:] == text[:-1]))[0]
-        yield text[next_to], at[next_to], ids[next_to], ids[next_to + 1]
-        start = stop
+def _starts(batch: pa.RecordBatch) -> np.ndarray:
+    """Where each text's occurrences start among those of the batch, and where the last one's end."""
+    return np.concatenate([[0], np.cumsum(batch.column("at").value_lengths().to_numpy())])
+
+
+def _joined(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(place, first, second) of neighbours in the relation, from ``SLICE`` occurrences at a time.
+
+    ``place`` is the first one's place among the occurrences of the batch.
+    """
+    at, ids = (batch.column(c).flatten().to_numpy() for c in ("at", "id"))
+    starts = _starts(batch)
+    for low in range(0, len(at) - 1, SLICE):
+        high = min(low + SLICE, len(at) - 1)
+        next_to = at[low + 1 : high + 1] == at[low:high] + 1
+        first_of_text = starts[np.searchsorted(starts, low + 1) : np.searchsorted(starts, high, "right")]
+        next_to[first_of_text - low - 1] = False
+        place = np.nonzero(next_to)[0] + low
+        yield place, ids[place], ids[place + 1]
 
 
 def count_pairs(relation: DataFrame) -> DataFrame:
-    """(first, second, n): phrases one word longer than those of ``relation``."""
+    """(id, n): phrases one word longer than those of ``relation``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, first, second in _joined(batch):
-                _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["first", "second", "n"])
+            for _, first, second in _joined(batch):
+                ids, n = np.unique(pair_keys(first, second), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], ["id", "n"])
 
-    pairs = relation.mapInArrow(run, "first bigint, second bigint, n bigint")
-    return pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    return relation.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(at, id): where the frequent phrases one word longer than those of ``relation`` stand."""
+def with_parts(frequent: DataFrame, relation: DataFrame) -> DataFrame:
+    """Add to the phrases ``frequent`` (id, n) the phrases of ``relation`` that they join: (first, second).
+
+    Most pairs are rare, so only the frequent ones' parts are gathered, once these are known.
+    """
     shared = relation.sparkSession.sparkContext.broadcast(sieve(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, at, first, second in _joined(batch):
+            for _, first, second in _joined(batch):
                 ids = pair_keys(first, second)
-                kept = passes(shared.value, ids)
-                ends = np.concatenate([[0], np.nonzero(np.diff(text[kept]))[0] + 1, [kept.sum()]])
-                if ends[-1]:
-                    yield _relation(at[kept], ids[kept], ends)
+                kept = np.nonzero(passes(shared.value, ids))[0]
+                ids, at = np.unique(ids[kept], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first[kept[at]]), pa.array(second[kept[at]])], ["id", "first", "second"])
 
-    return relation.mapInArrow(run, _RELATION)
+    parts = relation.mapInArrow(run, "id bigint, first bigint, second bigint").distinct()
+    return frequent.join(parts, "id")
 
 
-def _numbered(pairs: DataFrame) -> DataFrame:
-    """Add the id of every phrase."""
+def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(at, id): where the frequent phrases one word longer than those of ``relation`` stand."""
+    shared = relation.sparkSession.sparkContext.broadcast(sieve(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pair_keys(batch.column("first").to_numpy(), batch.column("second").to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids)], [*batch.schema.names, "id"])
+            places, longer = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for place, first, second in _joined(batch):
+                ids = pair_keys(first, second)
+                kept = passes(shared.value, ids)
+                places.append(place[kept])
+                longer.append(ids[kept])
+            # A text stays in one row, so that its phrases can grow further.
+            place = np.concatenate(places)
+            if len(place):
+                ends = np.unique(np.searchsorted(place, _starts(batch)))
+                yield _relation(batch.column("at").flatten().to_numpy()[place], np.concatenate(longer), ends)
 
-    return pairs.mapInArrow(run, "first bigint, second bigint, n bigint, id bigint")
+    return relation.mapInArrow(run, _RELATION)
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, least: int, longest: int) -> list[DataFrame]:
@@ -212,11 +251,11 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int, longest: int
     ``heads`` and ``tails`` hold the counts of the phrase's first and last 1, 2, ... words.
     """
     count = F.array("n")
-    single = words.where(F.col("n") >= least)
+    single = _numbered(words.where(F.col("n") >= least))
     levels = [staged(single.select("lang", "phrase", "id", "n", count.alias("heads"), count.alias("tails"), F.col("phrase").alias("last")), "words")]
     relation = staged(word_occurrences(docs, levels[0]), "occurrences")
     while len(levels) < longest:
-        pairs = staged(_numbered(count_pairs(relation).where(F.col("n") >= least)), "pairs")
+        pairs = staged(with_parts(staged(count_pairs(relation).where(F.col("n") >= least), "pair_counts"), relation), "pairs")
         shorter = levels[-1]
         front = shorter.select("lang", F.col("phrase").alias("front"), F.col("id").alias("first"), "heads")
         back = shorter.select(F.col("id").alias("second"), "tails", "last")

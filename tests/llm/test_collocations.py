@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from campaignflow.llm import collocations
 
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -61,3 +64,21 @@ def test_equals_a_plain_count(spark):
 def test_empty_and_rare(spark):
     assert mined(spark, []) == []
     assert mined(spark, [("en", "too few words here"), ("en", None)]) == []
+
+
+def test_one_long_text_is_joined_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE", 7)
+    docs = [("en", "to be or not to be " * 9), ("en", "be or"), ("en", "not to be, or not to"), (None, "to be or not")] * 2
+    assert mined(spark, docs, least=2) == plain_collocations(docs, 2, 2000)
+
+
+def test_joining_a_large_batch_takes_little_memory():
+    count = 2_000_000
+    places = np.arange(count, dtype=np.int32) % 200
+    batch = collocations._relation(places, np.arange(count) % 1000, np.arange(0, count + 1, 200))
+    tracemalloc.start()
+    pairs = sum(len(collocations.pair_keys(first, second)) for _, first, second in collocations._joined(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == count - count // 200
+    assert peak < 40e6
