@@ -132,3 +132,19 @@ def test_first_deliveries_in_a_stream_are_not_shuffled(spark):
     assert sorted(ids) == [i for i in range(1, 1001) if i not in (4, 7)]
     in_order = [i for i in ids if i != 3]
     assert in_order == sorted(in_order, reverse=True)
+
+
+def test_snapshot_joins_only_accounts_of_the_week(spark, medium, monkeypatch):
+    joined = []
+
+    def noted(facts, attributes, *args, **kwargs):
+        joined.append((facts, attributes))
+        return enrich_left(facts, attributes, *args, **kwargs)
+
+    monkeypatch.setattr(weekly_snapshot, "enrich_left", noted)
+    snapshot_frame(spark, medium)
+    [(week, accounts)] = joined
+    known = read_table(spark, medium, "account_extract").join(week, F.col("ext_account_key") == F.col("account_key"), "left_semi").count()
+    # A few others pass the bit table.
+    assert known <= accounts.count() <= known + 5
+    assert known < read_table(spark, medium, "account_extract").count() / 2
