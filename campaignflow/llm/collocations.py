@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ SIEVE_BITS = 26
 TASK_WORDS = 300_000
 #: Occurrences joined at once; a join takes about a hundred bytes for each.
 SLICE = 1 << 18
+#: Phrases whose parts a task remembers to have sent.
+REMEMBERED = 1 << 20
 
 #: Ends of pieces become a byte that UTF-8 never holds.
 _BREAK = b"\xff"
@@ -139,16 +142,17 @@ def passes(found: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (found[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
-_RELATION = "at array<int>, id array<bigint>"
+#: ``share`` is a number that rows written together have in common.
+_RELATION = "share int, at array<int>, id array<bigint>"
 
 
 def word_occurrences(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(at, id): for every text, where its frequent words stand. Ends of pieces take a position too."""
+    """(share, at, id): for every text, where its frequent words stand. Ends of pieces take a position too."""
     shared = docs.sparkSession.sparkContext.broadcast(sieve(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, int]] = defaultdict(dict)
-        held = 0
+        held, share = 0, TaskContext.get().partitionId()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words, numbers = words_of(text.as_py()), known[lang]
@@ -159,7 +163,7 @@ def word_occurrences(docs: DataFrame, frequent: DataFrame) -> DataFrame:
                 ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 at = np.nonzero(passes(shared.value, ids) & (ids != word_key(lang, _BREAK)))[0]
                 if len(at):
-                    yield _relation(at.astype(np.int32), ids[at], np.array([0, len(at)]))
+                    yield _relation(at.astype(np.int32), ids[at], np.array([0, len(at)]), share)
                 if held > TASK_WORDS:
                     known.clear()
                     held = 0
@@ -167,9 +171,19 @@ def word_occurrences(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(run, _RELATION)
 
 
-def _relation(at: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _relation(at: np.ndarray, ids: np.ndarray, ends: np.ndarray, share: int = 0) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)) for values in (at, ids)]
-    return pa.RecordBatch.from_arrays(lists, ["at", "id"])
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(ends) - 1, share, np.int32)), *lists], ["share", "at", "id"])
+
+
+def _by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches, cut where the share changes."""
+    for batch in batches:
+        shares = batch.column("share").to_numpy()
+        cuts = [0, *(np.nonzero(np.diff(shares))[0] + 1).tolist(), len(shares)]
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                yield int(shares[low]), batch.slice(low, high - low)
 
 
 def _starts(batch: pa.RecordBatch) -> np.ndarray:
@@ -194,42 +208,74 @@ def _joined(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 
 
 def count_pairs(relation: DataFrame) -> DataFrame:
-    """(id, n): phrases one word longer than those of ``relation``."""
+    """(id, n, share): phrases one word longer than those of ``relation``, and the first share that has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for share, batch in _by_share(batches):
             for _, first, second in _joined(batch):
                 ids, n = np.unique(pair_keys(first, second), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], ["id", "n"])
+                shares = pa.array(np.full(len(ids), share, np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), shares], ["id", "n", "share"])
 
-    return relation.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = relation.mapInArrow(run, "id bigint, n bigint, share int")
+    return counted.groupBy("id").agg(F.sum("n").alias("n"), F.min("share").alias("share"))
 
 
-def with_parts(frequent: DataFrame, relation: DataFrame) -> DataFrame:
-    """Add to the phrases ``frequent`` (id, n) the phrases of ``relation`` that they join: (first, second).
+def _in_share(ids: np.ndarray, share: int) -> np.ndarray:
+    """Numbers for phrases in one share of a relation."""
+    return pair_keys(ids, np.full(1, share, np.int64))
 
-    Most pairs are rare, so only the frequent ones' parts are gathered, once these are known.
-    """
-    shared = relation.sparkSession.sparkContext.broadcast(sieve(frequent))
+
+def _with_share(frequent: DataFrame) -> DataFrame:
+    """(id): the number of each phrase in its first share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, shares = (c.to_numpy() for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(ids, shares.astype(np.int64)))], ["id"])
+
+    return frequent.select("id", "share").mapInArrow(run, "id bigint")
+
+
+def phrase_parts(frequent: DataFrame, relation: DataFrame) -> DataFrame:
+    """(id, first, second): the phrases of ``relation`` that the phrases ``frequent`` (id, n, share) join.
+
+    Each one's parts are read in its first share only, not wherever the phrase stands. A few rows are
+    repeated, or belong to other phrases.
+    """
+    shared = relation.sparkSession.sparkContext.broadcast(sieve(_with_share(frequent)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sent = None, np.zeros(0, np.int64)
+        for share, batch in _by_share(batches):
+            if share != last:
+                last, sent = share, np.zeros(0, np.int64)
             for _, first, second in _joined(batch):
                 ids = pair_keys(first, second)
-                kept = np.nonzero(passes(shared.value, ids))[0]
+                kept = np.nonzero(passes(shared.value, _in_share(ids, share)))[0]
                 ids, at = np.unique(ids[kept], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first[kept[at]]), pa.array(second[kept[at]])], ["id", "first", "second"])
+                new = ~np.isin(ids, sent, assume_unique=True)
+                ids, at = ids[new], kept[at[new]]
+                sent = np.concatenate([sent, ids])[-REMEMBERED:]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first[at]), pa.array(second[at])], ["id", "first", "second"])
+
+    return relation.mapInArrow(run, "id bigint, first bigint, second bigint")
 
-    parts = relation.mapInArrow(run, "id bigint, first bigint, second bigint").distinct()
-    return frequent.join(parts, "id")
+
+def with_parts(frequent: DataFrame, relation: DataFrame) -> DataFrame:
+    """Add to the phrases ``frequent`` (id, n, share) their parts: (first, second).
+
+    Most pairs are rare, so only the frequent ones' parts are gathered, once these are known.
+    """
+    return frequent.select("id", "n").join(phrase_parts(frequent, relation).distinct(), "id")
 
 
 def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(at, id): where the frequent phrases one word longer than those of ``relation`` stand."""
+    """(share, at, id): where the frequent phrases one word longer than those of ``relation`` stand."""
     shared = relation.sparkSession.sparkContext.broadcast(sieve(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for share, batch in _by_share(batches):
             places, longer = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for place, first, second in _joined(batch):
                 ids = pair_keys(first, second)
@@ -240,7 +286,7 @@ def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
             place = np.concatenate(places)
             if len(place):
                 ends = np.unique(np.searchsorted(place, _starts(batch)))
-                yield _relation(batch.column("at").flatten().to_numpy()[place], np.concatenate(longer), ends)
+                yield _relation(batch.column("at").flatten().to_numpy()[place], np.concatenate(longer), ends, share)
 
     return relation.mapInArrow(run, _RELATION)
 

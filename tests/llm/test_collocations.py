@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from campaignflow.llm import collocations
+from campaignflow.llm.storage import staged
 
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -82,3 +83,12 @@ def test_joining_a_large_batch_takes_little_memory():
     tracemalloc.stop()
     assert pairs == count - count // 200
     assert peak < 40e6
+
+
+def test_parts_of_a_phrase_are_sent_once(spark):
+    docs = spark.createDataFrame([("en", "to be or not to be")] * 400, "lang string, text string").repartition(8)
+    words = collocations._numbered(collocations.count_words(docs))
+    relation = staged(collocations.word_occurrences(docs, words), "occurrences")
+    pairs = collocations.count_pairs(relation)
+    assert relation.select("share").distinct().count() > 1
+    assert pairs.count() == collocations.phrase_parts(pairs, relation).count() == 4
