@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,13 @@ CALIBRATION = 5_000
 #: Words whose hashes a task remembers.
 REMEMBERED_WORDS = 1_000_000
 #: Terms in more than this share of the examples are common: they have a dense table instead of postings.
-COMMON = 0.12
+COMMON = 0.06
 #: Examples in a block of the index.
 BLOCK = 64
+#: Blocks that are scored for every text, to learn which others can matter.
+FIRST_BLOCKS = 6
+#: Texts that are compared with the examples at once.
+TEXTS = 64
 TOXIC_FROM = 0.3
 
 
@@ -92,7 +97,7 @@ class ExampleIndex:
         common[:count] = dense[order]
         common = common.reshape(blocks, BLOCK, len(frequent))
 
-        moved = np.empty(count, np.int32)
+        moved = np.empty(count, np.int64)
         moved[order] = np.arange(count)
         by_term = np.nonzero(~among)[0]
         by_term = by_term[np.argsort(numbers[by_term], kind="stable")]
@@ -101,36 +106,55 @@ class ExampleIndex:
 
     def _rare(self, terms: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """What the rare terms add to every example's cosine, by block."""
-        first = self.starts[terms]
-        sizes = self.starts[terms + 1] - first
-        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        added = self.weights[at] * np.repeat(unit, sizes)
-        return np.bincount(self.holders[at], weights=added, minlength=self.common.shape[0] * BLOCK).reshape(-1, BLOCK)
+        count = self.common.shape[0] * BLOCK
+        if not len(terms):
+            return np.zeros((count // BLOCK, BLOCK))
+        first, last = self.starts[terms], self.starts[terms + 1]
+        runs = [slice(*ends) for ends in zip(first.tolist(), last.tolist(), strict=True)]
+        added = np.concatenate([self.weights[run] for run in runs]) * np.repeat(unit, last - first)
+        return np.bincount(np.concatenate([self.holders[run] for run in runs]), weights=added, minlength=count).reshape(-1, BLOCK)
+
+    def _add_common(self, cosines: np.ndarray, own: np.ndarray, wanted: np.ndarray) -> None:
+        """Add what the common terms give, in the ``wanted`` blocks of every text."""
+        for block in np.nonzero(wanted.any(axis=0))[0]:
+            texts = np.nonzero(wanted[:, block])[0]
+            cosines[texts, block] += own[texts] @ self.common[block].T
 
     def nearest(self, terms: np.ndarray, unit: np.ndarray, k: int) -> list[tuple[float, int, int]]:
-        """The k examples of highest positive cosine as (cosine, id, toxic), nearest first.
+        """The k examples nearest to one text, see :meth:`nearest_to_all`."""
+        return self.nearest_to_all([(terms, unit)], k)[0]
 
-        Blocks are scored from the highest bound down, until no bound reaches the k-th best cosine.
+    def nearest_to_all(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int, int]]]:
+        """For each text, given by term numbers and unit weights: the k examples of highest positive cosine.
+
+        They are (cosine, id, toxic), nearest first. The blocks of highest bound are scored first, then those
+        whose bound reaches the k-th best cosine. A block is scored for all texts that need it at once.
         """
-        place = self.place[terms]
-        rare = self._rare(terms[place < 0], unit[place < 0])
-        own = np.zeros(len(self.highest), np.float32)
-        own[place[place >= 0]] = unit[place >= 0]
-        bounds = rare.max(axis=1) + own @ self.highest + SAME
-        order = np.argsort(-bounds)
-        best, rows, least, done, step = np.zeros(0), np.zeros(0, np.int64), SAME, 0, 8
-        while done < len(order) and bounds[order[done]] >= least:
-            blocks = order[done : done + step]
-            blocks = blocks[bounds[blocks] >= least]
-            cosines = rare[blocks] + self.common[blocks] @ own
-            block, row = np.nonzero(cosines >= least)
-            best = np.concatenate([best, cosines[block, row]])
-            rows = np.concatenate([rows, blocks[block] * BLOCK + row])
-            if len(best) > k:
-                least = max(SAME, np.partition(best, -k)[-k] - SAME)
-                best, rows = best[best >= least], rows[best >= least]
-            done, step = done + step, min(2 * step, 32)
-        found = [(float(c), int(self.ids[r]), int(self.toxic[r])) for c, r in zip(best, rows, strict=True)]
+        cosines = np.empty((len(texts), len(self.common), BLOCK))
+        own = np.zeros((len(texts), len(self.highest)), np.float32)
+        for text, (terms, unit) in enumerate(texts):
+            place = self.place[terms]
+            cosines[text] = self._rare(terms[place < 0], unit[place < 0])
+            own[text, place[place >= 0]] = unit[place >= 0]
+        bounds = cosines.max(axis=2) + own @ self.highest + SAME
+        first = min(max(FIRST_BLOCKS, -(-k // BLOCK)), len(self.common))
+        best = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
+        scored = np.zeros(bounds.shape, bool)
+        np.put_along_axis(scored, best, True, axis=1)
+        self._add_common(cosines, own, scored)
+        reached = np.take_along_axis(cosines, best[:, :, None], axis=1).reshape(len(texts), -1)
+        enough = min(k, reached.shape[1])
+        least = np.maximum(np.partition(reached, -enough, axis=1)[:, -enough] - SAME, SAME)
+        self._add_common(cosines, own, (bounds >= least[:, None]) & ~scored)
+        return [self._first(of_text.ravel(), bar, k) for of_text, bar in zip(cosines, least, strict=True)]
+
+    def _first(self, cosines: np.ndarray, least: float, k: int) -> list[tuple[float, int, int]]:
+        """The k examples of highest cosine among those that reach ``least``."""
+        rows = np.nonzero(cosines >= least)[0]
+        if len(rows) > k:
+            own = cosines[rows]
+            rows = rows[own >= np.partition(own, -k)[-k] - SAME]
+        found = zip(cosines[rows].tolist(), self.ids[rows].tolist(), self.toxic[rows].tolist(), strict=True)
         return sorted(found, key=lambda f: (-round(f[0] / SAME), f[1]))[:k]
 
 
@@ -243,7 +267,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
     def neighbours(counted: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int, int]]]:
         index, *words = shared.value
-        return [index.nearest(*unit_vector(terms, counts, *words), k) for terms, counts in counted]
+        vectors = (unit_vector(terms, counts, *words) for terms, counts in counted)
+        return [near for texts in batched(vectors, TEXTS) for near in index.nearest_to_all(list(texts), k)]
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

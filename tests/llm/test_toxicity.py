@@ -29,6 +29,20 @@ def test_block_search_equals_full_search():
         assert np.allclose(others[:15], want)
 
 
+def test_texts_searched_together_find_the_same_as_alone():
+    rng = np.random.default_rng(4)
+    vectors = []
+    for i in range(1500):
+        terms = np.sort(rng.choice(90, rng.integers(1, 12), False))
+        weights = rng.random(len(terms)) + 0.1
+        vectors.append((i, int(i % 5 == 0), terms, weights / np.linalg.norm(weights)))
+    index = toxicity.ExampleIndex.build(vectors, 90)
+    texts = [(terms, unit) for _, _, terms, unit in vectors[:70]] + [(np.zeros(0, np.int64), np.zeros(0))]
+    together = index.nearest_to_all(texts, 15)
+    assert [[i for _, i, _ in near] for near in together] == [[i for _, i, _ in index.nearest(*text, 15)] for text in texts]
+    assert together[-1] == [] and all(len(near) == 15 for near in together[:-1])
+
+
 def test_held_out_documents_are_told_apart(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(2000)]
